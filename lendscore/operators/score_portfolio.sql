@@ -1,0 +1,110 @@
+-- Borrower-grain scores of the serviced book under the default card,
+-- written directly from the rule text: exclusion of repeated borrowers,
+-- the three point stages as plain joins, exact decimal weighting, grades.
+WITH bad AS (
+    SELECT member_id FROM borrowers GROUP BY member_id HAVING count(*) > 1
+),
+c AS (SELECT * FROM borrowers WHERE member_id NOT IN (SELECT member_id FROM bad)),
+l AS (SELECT * FROM loan_book WHERE member_id NOT IN (SELECT member_id FROM bad)),
+dq AS (SELECT * FROM delinquency_records WHERE member_id NOT IN (SELECT member_id FROM bad)),
+dt AS (SELECT * FROM public_record_details WHERE member_id NOT IN (SELECT member_id FROM bad)),
+subgrade AS (
+    SELECT * FROM (VALUES
+        ('A', 'A1', 800.00), ('A', 'A2', 760.00), ('A', 'A3', 720.00), ('A', 'A4', 680.00), ('A', 'A5', 640.00),
+        ('B', 'B1', 650.00), ('B', 'B2', 585.00), ('B', 'B3', 585.00), ('B', 'B4', 585.00), ('B', 'B5', 585.00),
+        ('C', 'C1', 500.00), ('C', 'C2', 450.00), ('C', 'C3', 450.00), ('C', 'C4', 450.00), ('C', 'C5', 450.00),
+        ('D', 'D1', 250.00), ('D', 'D2', 225.00), ('D', 'D3', 225.00), ('D', 'D4', 225.00), ('D', 'D5', 225.00),
+        ('E', 'E1', 100.00), ('E', 'E2', 90.00), ('E', 'E3', 90.00), ('E', 'E4', 90.00), ('E', 'E5', 90.00)
+    ) AS t(g, sg, pts)
+),
+ph AS (
+    SELECT
+        l.member_id,
+        CASE
+            WHEN r.last_payment_amount IS NULL OR l.monthly_installment IS NULL THEN 0
+            WHEN CAST(r.last_payment_amount AS DECIMAL(18,2)) < CAST(l.monthly_installment AS DECIMAL(18,2)) THEN 100
+            WHEN CAST(r.last_payment_amount AS DECIMAL(18,2)) = CAST(l.monthly_installment AS DECIMAL(18,2)) THEN 500
+            WHEN CAST(r.last_payment_amount AS DECIMAL(18,2)) <= CAST(l.monthly_installment AS DECIMAL(18,2)) * 1.5 THEN 650
+            ELSE 800
+        END AS last_payment_pts,
+        CASE
+            WHEN CAST(r.total_payment_received AS DECIMAL(18,2)) >= CAST(l.funded_amount AS DECIMAL(18,2)) * 0.5 THEN 650
+            WHEN CAST(r.total_payment_received AS DECIMAL(18,2)) < CAST(l.funded_amount AS DECIMAL(18,2)) * 0.5
+                 AND r.total_payment_received > 0 THEN 500
+            WHEN r.total_payment_received IS NULL OR r.total_payment_received = 0 THEN 0
+        END AS total_payment_pts
+    FROM repayment_totals r JOIN l ON r.loan_id = l.loan_id
+),
+dh AS (
+    SELECT
+        ph.*,
+        CASE WHEN dq.delinq_2yrs IS NULL OR dq.delinq_2yrs > 5 THEN 750
+             WHEN dq.delinq_2yrs = 0 THEN 800
+             WHEN dq.delinq_2yrs IN (1, 2) THEN 250
+             WHEN dq.delinq_2yrs IN (3, 4, 5) THEN 100 END AS delinq_pts,
+        CASE WHEN dt.pub_rec IS NULL OR dt.pub_rec > 5 THEN 100
+             WHEN dt.pub_rec = 0 THEN 800
+             WHEN dt.pub_rec IN (1, 2) THEN 250
+             WHEN dt.pub_rec IN (3, 4, 5) THEN 100 END AS public_records_pts,
+        CASE WHEN dt.pub_rec_bankruptcies IS NULL OR dt.pub_rec_bankruptcies > 5 THEN 100
+             WHEN dt.pub_rec_bankruptcies = 0 THEN 800
+             WHEN dt.pub_rec_bankruptcies IN (1, 2) THEN 250
+             WHEN dt.pub_rec_bankruptcies IN (3, 4, 5) THEN 100 END AS bankruptcies_pts,
+        CASE WHEN dt.inq_last_6mths IS NULL OR dt.inq_last_6mths > 5 THEN 0
+             WHEN dt.inq_last_6mths = 0 THEN 800
+             WHEN dt.inq_last_6mths IN (1, 2) THEN 250
+             WHEN dt.inq_last_6mths IN (3, 4, 5) THEN 100 END AS enq_pts
+    FROM dt JOIN dq ON dq.member_id = dt.member_id JOIN ph ON ph.member_id = dt.member_id
+),
+fh AS (
+    SELECT
+        dh.*,
+        CASE
+            WHEN lower(l.loan_status) LIKE '%fully paid%' THEN 800
+            WHEN lower(l.loan_status) LIKE '%current%' THEN 500
+            WHEN lower(l.loan_status) LIKE '%in grace period%' THEN 250
+            WHEN lower(l.loan_status) LIKE '%late (16-30 days)%' OR lower(l.loan_status) LIKE '%late (31-120 days)%' THEN 100
+            ELSE 0
+        END AS loan_status_pts,
+        CASE
+            WHEN c.home_ownership IS NULL THEN 100
+            WHEN lower(c.home_ownership) LIKE '%own%' THEN 800
+            WHEN lower(c.home_ownership) LIKE '%rent%' THEN 500
+            WHEN lower(c.home_ownership) LIKE '%mortgage%' THEN 250
+            WHEN lower(c.home_ownership) LIKE '%any%' THEN 100
+        END AS home_pts,
+        CASE
+            WHEN l.funded_amount IS NULL OR c.total_high_credit_limit IS NULL THEN 0
+            WHEN CAST(l.funded_amount AS DECIMAL(18,2)) <= CAST(c.total_high_credit_limit AS DECIMAL(18,2)) * 0.10 THEN 800
+            WHEN CAST(l.funded_amount AS DECIMAL(18,2)) <= CAST(c.total_high_credit_limit AS DECIMAL(18,2)) * 0.20 THEN 650
+            WHEN CAST(l.funded_amount AS DECIMAL(18,2)) <= CAST(c.total_high_credit_limit AS DECIMAL(18,2)) * 0.30 THEN 500
+            WHEN CAST(l.funded_amount AS DECIMAL(18,2)) <= CAST(c.total_high_credit_limit AS DECIMAL(18,2)) * 0.50 THEN 250
+            WHEN CAST(l.funded_amount AS DECIMAL(18,2)) <= CAST(c.total_high_credit_limit AS DECIMAL(18,2)) * 0.70 THEN 100
+            ELSE 0
+        END AS credit_limit_pts,
+        COALESCE(
+            (SELECT s.pts FROM subgrade s WHERE s.g = c.grade AND s.sg = c.sub_grade),
+            CAST(0 AS DECIMAL(10,2))
+        ) AS grade_pts
+    FROM dh JOIN l ON l.member_id = dh.member_id JOIN c ON c.member_id = dh.member_id
+),
+parts AS (
+    SELECT
+        member_id,
+        CAST(0.20 * (last_payment_pts + total_payment_pts) AS DECIMAL(18,4)) AS payment_history_pts,
+        CAST(0.45 * (delinq_pts + public_records_pts + bankruptcies_pts + enq_pts) AS DECIMAL(18,4)) AS defaulters_history_pts,
+        CAST(0.35 * (loan_status_pts + home_pts + credit_limit_pts + grade_pts) AS DECIMAL(18,4)) AS financial_health_pts
+    FROM fh
+)
+SELECT
+    member_id, payment_history_pts, defaulters_history_pts, financial_health_pts,
+    CAST(payment_history_pts + defaulters_history_pts + financial_health_pts AS DECIMAL(18,4)) AS loan_score,
+    CASE
+        WHEN payment_history_pts + defaulters_history_pts + financial_health_pts > 2500 THEN 'A'
+        WHEN payment_history_pts + defaulters_history_pts + financial_health_pts > 2000 THEN 'B'
+        WHEN payment_history_pts + defaulters_history_pts + financial_health_pts > 1500 THEN 'C'
+        WHEN payment_history_pts + defaulters_history_pts + financial_health_pts > 1000 THEN 'D'
+        WHEN payment_history_pts + defaulters_history_pts + financial_health_pts > 750 THEN 'E'
+        WHEN payment_history_pts + defaulters_history_pts + financial_health_pts IS NOT NULL THEN 'F'
+    END AS loan_final_grade
+FROM parts
