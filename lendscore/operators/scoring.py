@@ -19,11 +19,11 @@ replicated back at the end by a narrow generator.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscore.functions import rules as R
-from lendscore.functions.scorecard import FLAT, resolve
+from lendscore.functions.scorecard import FLAT, card_params_from_struct, resolve
 from lendscore.operators.keys import (
     duplicate_keys,
     exclude_keys,
@@ -59,12 +59,17 @@ POINT_COLUMNS = (
 
 # ---------------------------------------------------------------- per-input points
 
+def repayment_inputs(repayments: DataFrame, loans: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each (repayment row, loan row) pair with equal loan_id, with the payment rule inputs."""
+    r = repayments.select("loan_id", "last_payment_amount", "total_payment_received")
+    lo = loans.select("loan_id", "member_id", "monthly_installment", "funded_amount", *keep)
+    return r.join(lo, "loan_id")
+
+
 def repayment_points(repayments: DataFrame, loans: DataFrame, card=FLAT, keep: tuple[str, ...] = ()) -> DataFrame:
     """Payment-history points of each (repayment row, loan row) pair with equal loan_id."""
     p = resolve(card)
-    r = repayments.select("loan_id", "last_payment_amount", "total_payment_received")
-    lo = loans.select("loan_id", "member_id", "monthly_installment", "funded_amount", *keep)
-    j = r.join(lo, "loan_id")
+    j = repayment_inputs(repayments, loans, keep)
     return j.select(
         "member_id",
         "loan_id",
@@ -202,13 +207,16 @@ def financial_health(book: ServicedBook, card=FLAT, exclude: bool = True) -> Dat
 
 # ---------------------------------------------------------------- borrower-grain scores
 
-def _multiset(df: DataFrame, cols: list[str], weight: str | None = None) -> DataFrame:
-    """(member_id, cols, __n): how many rows carry each value combination."""
+CARD_COL = "__card"
+
+
+def _multiset(df: DataFrame, keys: list[str], cols: list[str], weight: str | None = None) -> DataFrame:
+    """(keys, cols, __n): how many rows carry each value combination."""
     n = F.sum(weight) if weight else F.count(F.lit(1))
-    return df.groupBy("member_id", *cols).agg(n.cast("bigint").alias("__n"))
+    return df.groupBy(*keys, *cols).agg(n.cast("bigint").alias("__n"))
 
 
-def score_rows(book: ServicedBook, card=FLAT, spotless: bool = False) -> DataFrame:
+def score_rows(book: ServicedBook, card=FLAT, spotless: bool = False, cards: Column | None = None) -> DataFrame:
     """Borrower-grain scores: one row per financial-health combination.
 
     Borrowers repeated in the borrower table are excluded first.  Each part is
@@ -220,58 +228,102 @@ def score_rows(book: ServicedBook, card=FLAT, spotless: bool = False) -> DataFra
 
     With ``spotless=True`` a borrower without delinquency rows is scored as if
     it had one row with no delinquencies, instead of being dropped.
+
+    ``cards`` (an array of scorecards-table structs) scores under every card at
+    once: each input row is paired with each card by a generator, the card
+    becomes part of every grouping and join key, and the output gains a
+    ``card`` column.
     """
-    p = resolve(card)
+    if cards is not None:
+        p = card_params_from_struct(F.col(CARD_COL))
+        keys = [CARD_COL, "member_id"]
+
+        def attach(df: DataFrame) -> DataFrame:
+            return df.withColumn(CARD_COL, F.explode(cards))
+    else:
+        p = resolve(card)
+        keys = ["member_id"]
+
+        def attach(df: DataFrame) -> DataFrame:
+            return df
+
     good = single_row_keys(
         book.customers, "member_id",
         ["home_ownership", "total_high_credit_limit", "grade", "sub_grade"],
     )
-    keys = good.select("member_id")
-    loans = book.loans.join(keys, "member_id", "left_semi")
+    good_keys = good.select("member_id")
+    loans = book.loans.join(good_keys, "member_id", "left_semi")
 
-    pay = repayment_points(book.repayments, loans, p).select(
-        "member_id",
-        R.weighted(p["payment_weight"], F.col("last_payment_pts"), F.col("total_payment_pts")).alias("payment_history_pts"),
+    ph_in = attach(repayment_inputs(book.repayments, loans))
+    pay = ph_in.select(
+        *keys,
+        R.weighted(
+            p["payment_weight"],
+            R.last_payment_pts(F.col("last_payment_amount"), F.col("monthly_installment"), p),
+            R.total_payment_pts(F.col("total_payment_received"), F.col("funded_amount"), p),
+        ).alias("payment_history_pts"),
     )
-    pay_ms = _multiset(pay, ["payment_history_pts"])
+    pay_ms = _multiset(pay, keys, ["payment_history_pts"])
 
+    det = attach(book.details.join(good_keys, "member_id", "left_semi"))
     det_ms = _multiset(
-        detail_points(book.details.join(keys, "member_id", "left_semi"), p),
-        ["public_records_pts", "bankruptcies_pts", "enq_pts"],
+        det.select(
+            *keys,
+            R.public_records_pts(F.col("pub_rec"), p).cast("int").alias("public_records_pts"),
+            R.bankruptcies_pts(F.col("pub_rec_bankruptcies"), p).cast("int").alias("bankruptcies_pts"),
+            R.enq_pts(F.col("inq_last_6mths"), p).cast("int").alias("enq_pts"),
+        ),
+        keys, ["public_records_pts", "bankruptcies_pts", "enq_pts"],
     ).withColumnRenamed("__n", "__n_det")
-    dq = delinquency_points(book.delinquencies.join(keys, "member_id", "left_semi"), p)
+    dq_rows = book.delinquencies.join(good_keys, "member_id", "left_semi").select("member_id", "delinq_2yrs")
     if spotless:
-        missing = keys.join(book.delinquencies.select("member_id"), "member_id", "left_anti")
-        dq = dq.unionByName(missing.select("member_id", R.delinq_pts(F.lit(0), p).cast("int").alias("delinq_pts")))
-    dq_ms = _multiset(dq, ["delinq_pts"]).withColumnRenamed("__n", "__n_dq")
-    dflt = det_ms.join(dq_ms, "member_id").select(
-        "member_id",
+        missing = good_keys.join(book.delinquencies.select("member_id"), "member_id", "left_anti")
+        dq_rows = dq_rows.unionByName(missing.select("member_id", F.lit(0).alias("delinq_2yrs")))
+    dq = attach(dq_rows)
+    dq_ms = _multiset(
+        dq.select(*keys, R.delinq_pts(F.col("delinq_2yrs"), p).cast("int").alias("delinq_pts")),
+        keys, ["delinq_pts"],
+    ).withColumnRenamed("__n", "__n_dq")
+    dflt = det_ms.join(dq_ms, keys).select(
+        *keys,
         R.weighted(
             p["default_weight"], F.col("delinq_pts"), F.col("public_records_pts"),
             F.col("bankruptcies_pts"), F.col("enq_pts"),
         ).alias("defaulters_history_pts"),
         (F.col("__n_det") * F.col("__n_dq")).alias("__w"),
     )
-    dflt_ms = _multiset(dflt, ["defaulters_history_pts"], weight="__w")
-
-    loan_ms = _multiset(loan_points(loans, p), ["funded_amount", "loan_status_pts"])
-    fin = with_credit_limit(loan_ms.join(borrower_points(good, p), "member_id"), p).select(
-        "member_id",
+    dflt_ms = _multiset(dflt, keys, ["defaulters_history_pts"], weight="__w")
+
+    loan_ms = _multiset(
+        attach(loans).select(
+            *keys, "funded_amount",
+            R.loan_status_pts(F.col("loan_status"), p).cast("int").alias("loan_status_pts"),
+        ),
+        keys, ["funded_amount", "loan_status_pts"],
+    )
+    fin = attach(good).join(loan_ms, keys).select(
+        *keys,
         R.weighted(
-            p["financial_weight"], F.col("loan_status_pts"), F.col("home_pts"),
-            F.col("credit_limit_pts"), F.col("grade_pts"),
+            p["financial_weight"],
+            F.col("loan_status_pts"),
+            R.home_pts(F.col("home_ownership"), p),
+            R.credit_limit_pts(F.col("funded_amount"), F.col("total_high_credit_limit"), p),
+            R.grade_pts(F.col("grade"), F.col("sub_grade"), p),
         ).alias("financial_health_pts"),
         F.col("__n").alias("__w"),
     )
-    fin_ms = _multiset(fin, ["financial_health_pts"], weight="__w")
+    fin_ms = _multiset(fin, keys, ["financial_health_pts"], weight="__w")
 
     combos = (
         pay_ms.withColumnRenamed("__n", "__n_pay")
-        .join(dflt_ms.withColumnRenamed("__n", "__n_dflt"), "member_id")
-        .join(fin_ms.withColumnRenamed("__n", "__n_fin"), "member_id")
+        .join(dflt_ms.withColumnRenamed("__n", "__n_dflt"), keys)
+        .join(fin_ms.withColumnRenamed("__n", "__n_fin"), keys)
         .withColumn("__count", F.col("__n_pay") * F.col("__n_dflt") * F.col("__n_fin"))
     )
-    return replicate(grade_scores(combos, p), "__count").select(*SCORE_COLUMNS)
+    scored = replicate(grade_scores(combos, p), "__count")
+    if cards is not None:
+        return scored.select(F.col(CARD_COL).getField("card").alias("card"), *SCORE_COLUMNS)
+    return scored.select(*SCORE_COLUMNS)
 
 
 # ---------------------------------------------------------------- loan-grain scores

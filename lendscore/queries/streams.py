@@ -1,0 +1 @@
+"""Streaming queries (filled in below)."""
