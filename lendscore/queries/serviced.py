@@ -217,3 +217,20 @@ def grade_by_issue_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_quantiles(portfolio_scores(spark, data_dir), "loan_score")
+
+
+def repayment_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the latest status messages into the stored repayment table and return it."""
+    from lendscore.plans import upsert
+    from lendscore.queries.common import database_name
+
+    db = database_name(data_dir)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    return upsert.upsert_repayments(
+        spark,
+        f"{db}.repayments_upserted",
+        run_root(spark, data_dir, "repayments_upserted"),
+        table(spark, data_dir, "repayment_totals"),
+        table(spark, data_dir, "status_updates"),
+        table(spark, data_dir, "loan_book"),
+    )
