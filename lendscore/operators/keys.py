@@ -91,6 +91,20 @@ def _is_time(df: DataFrame, name: str) -> bool:
     return df.schema[name].dataType.typeName() in ("timestamp", "timestamp_ntz", "date")
 
 
+def first_delivery(df: DataFrame, key: str, arrival: str) -> DataFrame:
+    """One row per key: the earliest by ``arrival``, ties broken by the row's other values.
+
+    A repeated delivery therefore never changes anything, and the choice does
+    not depend on partitioning or processing order.  One partial aggregation.
+    """
+    rest = [c for c in df.columns if c not in (key, arrival)]
+    row = F.struct(F.col(arrival).alias(arrival), *[F.col(c) for c in rest])
+    first = df.groupBy(key).agg(F.min(row).alias("__first"))
+    return first.select(*[
+        F.col(key) if c == key else F.col("__first")[c].alias(c) for c in df.columns
+    ])
+
+
 def replicate(df: DataFrame, count: Column | str, block: int = 1024) -> DataFrame:
     """Repeat each row ``count`` times, without building one huge array per row.
 

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscore.operators.keys import latest_distinct_row
+from lendscore.operators.keys import first_delivery, latest_distinct_row
 from lendscore.sources import catalog
 
 REPAYMENT_COLUMNS = (
@@ -31,9 +31,14 @@ UPSERTED_DDL = (
 SUMMARY_COLUMNS = ("loan_id", "latest", "latest_payment")
 
 
+def distinct_messages(updates: DataFrame) -> DataFrame:
+    """Each update_id once: its first delivery (earliest received_at) counts, repeats change nothing."""
+    return first_delivery(updates, "update_id", "received_at")
+
+
 def known_messages(updates: DataFrame, loans: DataFrame) -> DataFrame:
     """Messages about loans of the loan book, each update_id once."""
-    return updates.dropDuplicates(["update_id"]).join(loans.select("loan_id"), "loan_id", "left_semi")
+    return distinct_messages(updates).join(loans.select("loan_id"), "loan_id", "left_semi")
 
 
 def _order() -> F.Column:
@@ -125,7 +130,7 @@ def upsert_repayments(
     yields the same rows.
     """
     if table_exists(spark, table_name):
-        base = spark.table(table_name)
+        base = catalog.read_current(spark, table_name)
     else:
         base = base_repayments(repayments)
     merged = apply_summary(base, message_summary(known_messages(updates, loans)))

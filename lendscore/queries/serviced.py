@@ -98,7 +98,9 @@ def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forward_fill_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's payment amount, carried forward from the loan's latest earlier message that has one."""
-    msgs = table(spark, data_dir, "status_updates").dropDuplicates(["update_id"])
+    from lendscore.plans.upsert import distinct_messages
+
+    msgs = distinct_messages(table(spark, data_dir, "status_updates"))
     filled = forward_fill(
         msgs.select("update_id", "loan_id", "reported_at", "payment_amount"),
         ["payment_amount"], ["loan_id"], ["reported_at", "update_id"], flag="filled",

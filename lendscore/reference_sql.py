@@ -15,10 +15,11 @@ from importlib import resources
 _INCLUDE = re.compile(r"\{\{\s*([a-z_0-9]+)\s*\}\}")
 
 
-def _raw_files() -> dict[str, str]:
-    folder = resources.files("lendscore") / "queries"
+def _raw_files(extra_folders=()) -> dict[str, str]:
+    folders = [resources.files("lendscore") / "queries", *extra_folders]
     return {
         f.name[: -len(".sql")]: f.read_text()
+        for folder in folders
         for f in folder.iterdir()
         if f.name.endswith(".sql")
     }
@@ -40,10 +41,11 @@ def _strip_comments(sql: str) -> str:
     return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--"))
 
 
-def all_reference_sql() -> dict[str, str]:
-    raw = _raw_files()
+def all_reference_sql(extra_folders=()) -> dict[str, str]:
+    """Every reference statement, includes expanded; ``extra_folders`` adds more ``.sql`` files."""
+    raw = _raw_files(extra_folders)
     return {name: _expand(name, raw) for name in sorted(raw)}
 
 
-def reference_sql(name: str) -> str:
-    return _expand(name, _raw_files())
+def reference_sql(name: str, extra_folders=()) -> str:
+    return _expand(name, _raw_files(extra_folders))

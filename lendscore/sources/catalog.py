@@ -44,11 +44,17 @@ def _is_view(spark: SparkSession, name: str) -> bool:
         return False
 
 
+def read_current(spark: SparkSession, name: str) -> DataFrame:
+    """Read a table as it is now, even if another session re-pointed it since this one last looked."""
+    spark.catalog.refreshTable(_check(name))
+    return spark.table(name)
+
+
 def register_external_table(spark: SparkSession, name: str, path: str, ddl: str) -> DataFrame:
     """(Re)register ``name`` as a typed Parquet table over ``path`` without copying data."""
     drop_table(spark, name)
     spark.sql(f"CREATE TABLE {_check(name)} ({ddl}) USING parquet LOCATION {_quote_path(path)}")
-    return spark.table(name)
+    return read_current(spark, name)
 
 
 def publish_view(spark: SparkSession, name: str, select_sql: str) -> DataFrame:

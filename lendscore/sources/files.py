@@ -1,8 +1,9 @@
 """File sources and sinks: CSV and Parquet, read and written whole-folder.
 
 CSV options are chosen so that a write followed by a read returns the same
-values: no trimming of leading or trailing blanks, NULL written as an empty
-field and empty text as a quoted empty field, and multi-line values allowed.
+values: no trimming of leading or trailing blanks, NULL written as ``\\N``
+and empty text as a quoted empty field (so the two stay apart), and
+multi-line values allowed.
 """
 
 from __future__ import annotations
@@ -12,11 +13,13 @@ from pyspark.sql.types import StructType
 
 FORMATS = ("parquet", "csv")
 
+NULL_MARKER = "\\N"
+
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": NULL_MARKER,
     "emptyValue": '""',
     "escape": '"',
 }
@@ -25,7 +28,7 @@ CSV_READ_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": NULL_MARKER,
     "emptyValue": "",
     "escape": '"',
     "multiLine": "true",

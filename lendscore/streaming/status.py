@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendscore.operators.keys import first_delivery
 from lendscore.operators.scoring import score_rows
 from lendscore.plans import upsert as U
+from lendscore.sources import catalog
 from lendscore.sources.tables import ServicedBook
 
 LATEST_STATUS_DDL = (
@@ -14,26 +16,59 @@ LATEST_STATUS_DDL = (
 )
 
 
-def latest_status_updates(stream: DataFrame) -> DataFrame:
-    """Per loan, a running (latest status, its reported_at and update_id, distinct messages).
+MESSAGE_DDL = (
+    "update_id bigint, loan_id string, reported_at timestamp_ntz, received_at timestamp_ntz, "
+    "loan_status string, payment_amount double, total_payment_received double, next_payment_date string"
+)
+
 
-    Repeated deliveries are dropped by a stateful de-duplication on
-    update_id; the per-loan aggregate keeps only the running maximum and a
-    count, so a loan with many messages holds constant state.
+def fold_messages(batch: DataFrame, store_name: str, store_root: str) -> DataFrame:
+    """Fold a micro-batch into the message store; return the loan_ids whose messages changed.
+
+    The store keeps one row per update_id, its first delivery.  A batch can
+    only add new ids or replace a stored row by an earlier delivery, so the
+    result does not depend on how deliveries are cut into batches, and
+    replaying a batch changes nothing.
     """
+    spark = batch.sparkSession
+    first = first_delivery(batch.select(*MESSAGE_COLUMNS), "update_id", "received_at")
+    if not U.table_exists(spark, store_name):
+        U.replace_table(first, store_name, store_root, MESSAGE_DDL)
+        return first.select("loan_id").distinct()
+    old = catalog.read_current(spark, store_name)
+    ids = first.select("update_id")
+    touched = old.join(ids, "update_id", "left_semi")
+    merged = first_delivery(touched.unionByName(first), "update_id", "received_at")
+    was = touched.select("update_id", F.struct(*MESSAGE_COLUMNS).alias("__old"))
+    now = merged.select("update_id", F.struct(*MESSAGE_COLUMNS).alias("__new"))
+    changed = now.join(was, "update_id", "left").where(~F.col("__new").eqNullSafe(F.col("__old")))
+    affected = changed.select(F.col("__new.loan_id").alias("loan_id")).unionByName(
+        changed.where(F.col("__old").isNotNull()).select(F.col("__old.loan_id").alias("loan_id"))
+    ).distinct()
+    affected = affected.cache()
+    affected.count()
+    U.replace_table(old.join(ids, "update_id", "left_anti").unionByName(merged), store_name, store_root, MESSAGE_DDL)
+    return affected
+
+
+MESSAGE_COLUMNS = (
+    "update_id", "loan_id", "reported_at", "received_at", "loan_status", "payment_amount",
+    "total_payment_received", "next_payment_date",
+)
+
+
+def latest_status(messages: DataFrame) -> DataFrame:
+    """Per loan: the latest message's status, reported_at and update_id, and the distinct messages."""
     order = F.struct(F.col("reported_at"), F.col("update_id"))
     latest = F.struct(order.alias("key"), F.col("loan_status"))
-    return (
-        stream.dropDuplicates(["update_id"])
-        .groupBy("loan_id")
-        .agg(F.max_by(latest, order).alias("latest"), F.count(F.lit(1)).alias("messages"))
-        .select(
-            "loan_id",
-            F.col("latest.loan_status").alias("loan_status"),
-            F.col("latest.key.reported_at").alias("reported_at"),
-            F.col("latest.key.update_id").alias("update_id"),
-            "messages",
-        )
+    return messages.groupBy("loan_id").agg(
+        F.max_by(latest, order).alias("latest"), F.count(F.lit(1)).alias("messages")
+    ).select(
+        "loan_id",
+        F.col("latest.loan_status").alias("loan_status"),
+        F.col("latest.key.reported_at").alias("reported_at"),
+        F.col("latest.key.update_id").alias("update_id"),
+        "messages",
     )
 
 
@@ -41,28 +76,36 @@ def upsert_by_key(batch: DataFrame, table_name: str, root: str, key: str, ddl: s
     """Replace the rows of ``batch``'s keys in a stored table and insert new keys."""
     spark = batch.sparkSession
     if U.table_exists(spark, table_name):
-        kept = spark.table(table_name).join(batch.select(key), key, "left_anti")
-        merged = kept.unionByName(batch.select(*spark.table(table_name).columns))
+        kept = catalog.read_current(spark, table_name).join(batch.select(key), key, "left_anti")
+        merged = kept.unionByName(batch.select(*catalog.read_current(spark, table_name).columns))
     else:
         merged = batch
     return U.replace_table(merged, table_name, root, ddl)
 
 
 def run_latest_status(
-    stream: DataFrame, table_name: str, table_root: str, checkpoint: str, available_now: bool = True
+    stream: DataFrame,
+    names: dict[str, str],
+    roots: dict[str, str],
+    checkpoint: str,
+    available_now: bool = True,
 ):
-    """Maintain ``table_name`` (one row per loan) from a status stream; returns the started query.
+    """Maintain table ``names['status']`` (one row per loan) from a status stream.
 
-    Changed loans arrive in update mode and are upserted per micro-batch.
-    The checkpoint holds the source offsets and the operator state, so a
-    restart neither loses nor double-counts messages.
+    Each micro-batch is folded into the message store (``names['messages']``);
+    the loans it touched are recomputed from the store and upserted.  The
+    checkpoint records which input files were processed, and every step is
+    idempotent, so a restart neither loses nor double-counts messages.
+    Returns the started query.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch, table_name, table_root, "loan_id", LATEST_STATUS_DDL)
+        affected = fold_messages(batch, names["messages"], roots["messages"])
+        store = catalog.read_current(batch.sparkSession, names["messages"])
+        fresh = latest_status(store.join(affected, "loan_id", "left_semi"))
+        upsert_by_key(fresh, names["status"], roots["status"], "loan_id", LATEST_STATUS_DDL)
+        affected.unpersist()
 
-    writer = latest_status_updates(stream).writeStream.outputMode("update").foreachBatch(sink).option(
-        "checkpointLocation", checkpoint
-    )
+    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -148,25 +191,28 @@ def refresh_scores_batch(
     names: dict[str, str],
     roots: dict[str, str],
 ) -> None:
-    """Fold one batch of messages into the summary and rescore only the borrowers it touches.
+    """Fold one batch of messages in and rescore only the borrowers it touches.
 
-    A borrower's scores depend on that borrower's rows only, so replacing the
-    affected borrowers' rows keeps the stored scores equal to a full rescore.
+    The message store keeps each update_id's first delivery; the summaries of
+    the touched loans are recomputed from it.  A borrower's scores depend on
+    that borrower's rows only, so replacing the affected borrowers' rows
+    keeps the stored scores equal to a full rescore.
     """
     spark = batch.sparkSession
-    new = U.message_summary(U.known_messages(batch, book.loans))
+    touched = fold_messages(batch, names["messages"], roots["messages"])
+    store = catalog.read_current(spark, names["messages"]).join(touched, "loan_id", "left_semi")
+    fresh = U.message_summary(store.join(book.loans.select("loan_id"), "loan_id", "left_semi"))
     if U.table_exists(spark, names["summary"]):
-        old = spark.table(names["summary"])
-        touched = new.select("loan_id")
-        merged = U.merge_summaries(old.join(touched, "loan_id", "left_semi"), new)
-        summary = old.join(touched, "loan_id", "left_anti").unionByName(merged)
+        kept = catalog.read_current(spark, names["summary"]).join(touched, "loan_id", "left_anti")
+        summary = kept.unionByName(fresh)
     else:
-        summary = new
+        summary = fresh
     summary = U.replace_table(summary, names["summary"], roots["summary"], SUMMARY_DDL)
-    affected = book.loans.join(new.select("loan_id"), "loan_id", "left_semi").select("member_id").distinct()
+    affected = book.loans.join(touched, "loan_id", "left_semi").select("member_id").distinct()
     rescored = score_rows(_restrict(current_book(book, summary), affected))
-    stored = spark.table(names["scores"]).join(affected, "member_id", "left_anti")
+    stored = catalog.read_current(spark, names["scores"]).join(affected, "member_id", "left_anti")
     U.replace_table(stored.unionByName(rescored), names["scores"], roots["scores"], SCORES_DDL)
+    touched.unpersist()
 
 
 def run_score_refresh(
@@ -178,13 +224,16 @@ def run_score_refresh(
 ):
     """Keep stored portfolio scores current as status messages arrive.
 
-    The scores table is seeded with a full scoring of the book the first
-    time; afterwards each micro-batch rescoring touches only the borrowers
+    The scores table is seeded the first time with a full scoring of the book
+    whose repayments are already reduced to the stored repayment table (one
+    latest row per loan); afterwards each micro-batch rescoring touches only the borrowers
     whose loans received messages.
     """
     spark = book.customers.sparkSession
     if not U.table_exists(spark, names["scores"]):
-        U.replace_table(score_rows(book), names["scores"], roots["scores"], SCORES_DDL)
+        no_messages = spark.createDataFrame([], SUMMARY_DDL)
+        seed = score_rows(current_book(book, no_messages))
+        U.replace_table(seed, names["scores"], roots["scores"], SCORES_DDL)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         refresh_scores_batch(batch, book, names, roots)
