@@ -199,21 +199,52 @@ def forward_fill(
     partition_by: Iterable[str],
     order_by: Iterable[str],
     flag: str | None = None,
+    split_by: Column | None = None,
 ) -> DataFrame:
     """Carry the last non-NULL value of each column forward within a partition.
 
     ``flag`` names an optional boolean column that is true where the first
     listed column was filled from an earlier row.
+
+    ``split_by`` (a Column that never decreases along ``order_by``, such as
+    the day of a timestamp) cuts each partition into ordered segments, so a
+    hot partition no longer lands in one task: every segment is filled on its
+    own, each segment's last non-NULL value is found with one aggregation,
+    and a window over those few per-segment rows carries values across
+    segments.  The result is the same as without splitting.
     """
     cols = list(cols)
-    w = Window.partitionBy(*partition_by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
-    out = df
+    partition_by = list(partition_by)
+    order_by = list(order_by)
+    if split_by is None:
+        w = Window.partitionBy(*partition_by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+        out = df
+        for c in cols:
+            prev = F.last(F.col(c), ignorenulls=True).over(w)
+            if flag and c == cols[0]:
+                out = out.withColumn(flag, F.col(c).isNull() & prev.isNotNull())
+            out = out.withColumn(c, F.coalesce(F.col(c), prev))
+        return out
+
+    seg = "__segment"
+    keyed = df.withColumn(seg, split_by)
+    inner = Window.partitionBy(*partition_by, seg).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+    order_key = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order_by])
+    ends = keyed.groupBy(*partition_by, seg).agg(
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order_key)).alias(f"__end_{c}") for c in cols]
+    )
+    across = Window.partitionBy(*partition_by).orderBy(seg).rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(
+        *partition_by, seg,
+        *[F.last(F.col(f"__end_{c}"), ignorenulls=True).over(across).alias(f"__in_{c}") for c in cols],
+    )
+    out = keyed.join(carried, [*partition_by, seg], "left")
     for c in cols:
-        prev = F.last(F.col(c), ignorenulls=True).over(w)
+        prev = F.coalesce(F.last(F.col(c), ignorenulls=True).over(inner), F.col(f"__in_{c}"))
         if flag and c == cols[0]:
             out = out.withColumn(flag, F.col(c).isNull() & prev.isNotNull())
         out = out.withColumn(c, F.coalesce(F.col(c), prev))
-    return out
+    return out.drop(seg, *[f"__in_{c}" for c in cols])
 
 
 def handle_missing_values(df: DataFrame, strategy: str = "drop", subset: Iterable[str] | None = None, **kw) -> DataFrame:

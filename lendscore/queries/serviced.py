@@ -104,6 +104,7 @@ def forward_fill_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     filled = forward_fill(
         msgs.select("update_id", "loan_id", "reported_at", "payment_amount"),
         ["payment_amount"], ["loan_id"], ["reported_at", "update_id"], flag="filled",
+        split_by=F.to_date("reported_at"),
     )
     return filled.select("update_id", "loan_id", "reported_at", "payment_amount", "filled")
 
