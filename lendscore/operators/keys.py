@@ -51,9 +51,14 @@ def split_good_bad(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
 
 
 def single_row_keys(df: DataFrame, key: str, cols: Iterable[str] | None = None) -> DataFrame:
-    """The rows of keys that occur exactly once, found with one aggregation and no join."""
+    """The rows of keys that occur exactly once, found with one aggregation and no join.
+
+    With one row per kept key, ``min`` returns that row's value; unlike
+    ``any_value`` it is deterministic, so plans that repeat this step can
+    share one shuffle.
+    """
     cols = [c for c in (cols if cols is not None else df.columns) if c != key]
-    agg = [F.count(F.lit(1)).alias("__n")] + [F.any_value(c).alias(c) for c in cols]
+    agg = [F.count(F.lit(1)).alias("__n")] + [F.min(c).alias(c) for c in cols]
     return df.groupBy(key).agg(*agg).where(F.col("__n") == 1).select(key, *cols)
 
 

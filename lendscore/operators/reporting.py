@@ -153,42 +153,60 @@ def _metric(section: str, grp: Column | str, metric: str, value: Column) -> Colu
     )
 
 
+def _in_grades(grades):
+    wanted = list(grades)
+    return lambda x: x["loan_final_grade"].isin(wanted)
+
+
 def evaluation_report(scores: DataFrame) -> DataFrame:
     """The evaluation report as (section, grp, metric, value).
 
     Sections: summary (row total), grades (count and percent per grade),
     statistics (mean, min and max score), risk (count and percent per band)
-    and criteria (per-grade averages).  Everything derives from one grade
-    rollup of the scores.
+    and criteria (per-grade averages).  The scores are scanned once: the
+    grade rollup (at most seven rows) is gathered into one row and every
+    section is derived from it with array functions, so no part of the
+    scoring plan runs twice.
     """
     r = grade_rollup(scores)
-    total = F.sum("row_count").over(Window.partitionBy())
-    per_grade = r.withColumn("__total", total)
-    grades = per_grade.select(F.inline(F.array(
-        _metric("grades", F.col("loan_final_grade"), "count", F.col("row_count")),
-        _metric("grades", F.col("loan_final_grade"), "percent", _percent(F.col("row_count"), F.col("__total"))),
-    )))
-    crit = _criteria_from(r)
-    criteria = crit.select(F.inline(F.array(
-        _metric("criteria", F.col("loan_final_grade"), "row_count", F.col("row_count")),
-        *[_metric("criteria", F.col("loan_final_grade"), name, F.col(name)) for name in PARTS],
-    )))
-    stats = r.agg(
-        F.coalesce(F.sum("row_count"), F.lit(0)).alias("rows"),
-        (F.sum("sum_loan_score") / F.sum("n_loan_score")).alias("mean_score"),
-        F.min("min_score").alias("min_score"),
-        F.max("max_score").alias("max_score"),
-    ).select(F.inline(F.array(
-        _metric("summary", "all", "rows", F.col("rows")),
-        _metric("statistics", "all", "mean_score", F.col("mean_score")),
-        _metric("statistics", "all", "min_score", F.col("min_score")),
-        _metric("statistics", "all", "max_score", F.col("max_score")),
+    g = F.col("g")
+    one = r.agg(F.sort_array(F.collect_list(F.struct(*r.columns))).alias("g"))
+
+    def total_of(field: str, dtype: str, arr: Column = g) -> Column:
+        return F.aggregate(
+            arr, F.lit(0).cast(dtype), lambda acc, x: (acc + F.coalesce(x[field], F.lit(0))).cast(dtype)
+        )
+
+    rows = total_of("row_count", "bigint")
+    scored = total_of("n_loan_score", "bigint")
+    score_sum = total_of("sum_loan_score", "decimal(38,4)")
+    summary = F.array(_metric("summary", "all", "rows", rows))
+    grades = F.flatten(F.transform(g, lambda x: F.array(
+        _metric("grades", x["loan_final_grade"], "count", x["row_count"]),
+        _metric("grades", x["loan_final_grade"], "percent", _percent(x["row_count"], rows)),
     )))
-    risk = _bands_from(r).select(F.inline(F.array(
-        _metric("risk", F.col("risk_band"), "count", F.col("row_count")),
-        _metric("risk", F.col("risk_band"), "percent", F.col("percent")),
+    stats = F.array(
+        _metric("statistics", "all", "mean_score", F.when(scored > 0, score_sum / scored.cast("decimal(20,0)"))),
+        _metric("statistics", "all", "min_score", F.array_min(F.transform(g, lambda x: x["min_score"]))),
+        _metric("statistics", "all", "max_score", F.array_max(F.transform(g, lambda x: x["max_score"]))),
+    )
+    risk_parts = []
+    for band, members in [*RISK_BANDS, (UNSCORED, (UNSCORED,))]:
+        in_band = F.filter(g, _in_grades(members))
+        count = total_of("row_count", "bigint", in_band)
+        risk_parts += [
+            _metric("risk", band, "count", count),
+            _metric("risk", band, "percent", _percent(count, rows)),
+        ]
+    risk = F.array(*risk_parts)
+    criteria = F.flatten(F.transform(g, lambda x: F.array(
+        _metric("criteria", x["loan_final_grade"], "row_count", x["row_count"]),
+        *[
+            _metric("criteria", x["loan_final_grade"], name, _exact_avg(x[f"sum_{col}"], x[f"n_{col}"]))
+            for name, col in PARTS.items()
+        ],
     )))
-    return stats.unionByName(grades).unionByName(risk).unionByName(criteria)
+    return one.select(F.inline(F.concat(summary, grades, stats, risk, criteria)))
 
 
 HEADLINE_SECTIONS = ("summary", "statistics", "grades")

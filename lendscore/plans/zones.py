@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -133,13 +134,15 @@ def clean_repayments_zone(spark: SparkSession, zones: Zones, at=None) -> DataFra
 
 def clean_defaulters_zone(spark: SparkSession, zones: Zones) -> dict[str, DataFrame]:
     """Write delinquencies, record details and flagged members beside each other."""
-    raw = read_raw(spark, zones, "defaulters")
+    raw = read_raw(spark, zones, "defaulters").persist(StorageLevel.MEMORY_AND_DISK)
     delinq, flagged, details = C.clean_defaulters(raw)
-    return {
+    out = {
         "delinquencies": _write_cleaned(delinq, zones, "delinquencies"),
         "record_details": _write_cleaned(details, zones, "record_details"),
         "flagged_members": _write_cleaned(flagged, zones, "flagged_members"),
     }
+    raw.unpersist()
+    return out
 
 
 def clean_all(spark: SparkSession, zones: Zones, at=None) -> dict[str, DataFrame]:
