@@ -44,6 +44,13 @@ def grade_rollup(scores: DataFrame) -> DataFrame:
     return scores.groupBy(grade_label(F.col("loan_final_grade")).alias("loan_final_grade")).agg(*aggs)
 
 
+def grade_counts(scores: DataFrame) -> DataFrame:
+    """Rows per final grade, NULL as 'unscored' (needs only the grade column)."""
+    return scores.groupBy(grade_label(F.col("loan_final_grade")).alias("loan_final_grade")).agg(
+        F.count(F.lit(1)).alias("row_count")
+    )
+
+
 def _percent(count: Column, total: Column) -> Column:
     """100 x count / total, rounded half-to-even to 2 places; NULL when total is 0."""
     exact = count.cast("decimal(20,0)") * F.lit(100) / total.cast("decimal(20,0)")
@@ -57,7 +64,7 @@ def _exact_avg(total: Column, n: Column) -> Column:
 
 def grade_distribution(scores: DataFrame) -> DataFrame:
     """Rows per final grade with the share of all rows."""
-    r = grade_rollup(scores).select("loan_final_grade", "row_count")
+    r = grade_counts(scores)
     total = F.sum("row_count").over(Window.partitionBy())
     return r.select("loan_final_grade", "row_count", _percent(F.col("row_count"), total).alias("percent"))
 
@@ -131,7 +138,7 @@ def _bands_from(r: DataFrame) -> DataFrame:
 
 def risk_bands(scores: DataFrame) -> DataFrame:
     """Always four rows: low (A, B), medium (C), high (D-F) and unscored, with count and share."""
-    return _bands_from(grade_rollup(scores))
+    return _bands_from(grade_counts(scores))
 
 
 def member_summary(scores: DataFrame) -> DataFrame:
