@@ -78,6 +78,14 @@ STATUS_UPDATES_DDL = (
     "next_payment_date string"
 )
 
+SCORECARDS_DDL = (
+    "card string, unacceptable_pts int, very_bad_pts int, bad_pts int, good_pts int, very_good_pts int, "
+    "excellent_pts int, heavy_delinq_pts int, subgrade_style string, home_match string, "
+    "payment_weight decimal(6,4), default_weight decimal(6,4), financial_weight decimal(6,4), "
+    "grade_a_above decimal(8,2), grade_b_above decimal(8,2), grade_c_above decimal(8,2), "
+    "grade_d_above decimal(8,2), grade_e_above decimal(8,2)"
+)
+
 # The five serviced tables that scoring reads, by role.
 SERVICED_TABLES = {
     "customers": "borrowers",
@@ -121,6 +129,19 @@ MEMBER_KEY_COLUMNS = (
 )
 
 
+# Declared schemas of the data set's tables, so reads need no footer inference pass.
+DATASET_DDL = {
+    "loan_extract": EXTRACT_DDL,
+    "borrowers": BORROWERS_DDL,
+    "loan_book": LOAN_BOOK_DDL,
+    "repayment_totals": REPAYMENT_TOTALS_DDL,
+    "delinquency_records": DELINQUENCY_DDL,
+    "public_record_details": RECORD_DETAILS_DDL,
+    "status_updates": STATUS_UPDATES_DDL,
+    "scorecards": SCORECARDS_DDL,
+}
+
+
 def struct_of(ddl: str) -> StructType:
     return StructType.fromDDL(ddl)
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscore.schemas import SERVICED_DDL, SERVICED_TABLES, struct_of
+from lendscore.schemas import DATASET_DDL, SERVICED_DDL, SERVICED_TABLES, struct_of
 from lendscore.sources.files import read_table
 
 
@@ -49,8 +49,15 @@ def conform(df: DataFrame, ddl: str) -> DataFrame:
 
 
 def read_dataset_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder laid out as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """One table of a data folder laid out as ``<data_dir>/<name>.parquet``.
+
+    Known tables are read with their declared schema, which skips the job
+    that would otherwise read every file footer to infer it.
+    """
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    ddl = DATASET_DDL.get(name)
+    reader = spark.read.schema(ddl) if ddl else spark.read
+    return reader.parquet(path)
 
 
 def load_serviced_book(spark: SparkSession, data_dir: str) -> ServicedBook:
