@@ -71,6 +71,15 @@ def _customer_steps(raw: DataFrame, at=None) -> DataFrame:
     return kept.withColumn("emp_length", digits_to_int(F.col("emp_length")))
 
 
+def impute_floor_mean(df: DataFrame, col: str) -> DataFrame:
+    """Fill NULLs of ``col`` with the floor of its mean; a column without values stays NULL.
+
+    The mean is a scalar subquery, evaluated inside the plan.
+    """
+    mean_floor = df.select(F.floor(F.avg(col)).cast(df.schema[col].dataType)).scalar()
+    return df.withColumn(col, F.coalesce(F.col(col), mean_floor))
+
+
 def clean_customers(raw: DataFrame, at=None) -> DataFrame:
     """Clean the raw borrower table.
 
@@ -78,9 +87,7 @@ def clean_customers(raw: DataFrame, at=None) -> DataFrame:
     length keeps its digits only and missing values take the floor of the
     mean of the kept rows; states longer than two characters become 'NA'.
     """
-    parsed = _customer_steps(raw, at)
-    mean_floor = parsed.select(F.floor(F.avg("emp_length")).cast("int")).scalar()
-    out = parsed.withColumn("emp_length", F.coalesce(F.col("emp_length"), mean_floor)).withColumn(
+    out = impute_floor_mean(_customer_steps(raw, at), "emp_length").withColumn(
         "address_state", replace_overlong(F.col("address_state"))
     )
     return out.select(

@@ -194,6 +194,19 @@ def lookup_prefix(df: DataFrame, key: str, prefix: str) -> DataFrame:
     return df.where(F.col(key).startswith(prefix))
 
 
+def lookup_rows(df: DataFrame, predicate: Column) -> DataFrame:
+    """Rows matching a predicate, e.g. one key or one violated rule (pushed down to the scan when it can be)."""
+    return df.where(predicate)
+
+
+def first_rows(df: DataFrame, key: str, n: int = 5) -> DataFrame:
+    """The first ``n`` rows by ``key`` (ties by the remaining columns), a repeatable preview.
+
+    Spark keeps a bounded top-n per partition and merges them once.
+    """
+    return df.orderBy(F.asc_nulls_first(key), *[F.asc_nulls_first(c) for c in df.columns if c != key]).limit(n)
+
+
 def describe_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     """Count, mean, sample standard deviation, min and max per column, in one aggregation."""
     cols = list(cols)

@@ -229,7 +229,7 @@ ISSUE_MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
 
 def issue_year(c: Column) -> Column:
     """The year of a 'Mon-YYYY' issue date; NULL when the text is not of that form."""
-    pattern = rf"^({ISSUE_MONTHS})-([0-9]{{4}})$"
+    pattern = rf"^({ISSUE_MONTHS})-([0-9]{{4}})\z"
     return F.when(c.rlike(pattern), F.regexp_extract(c, pattern, 2).cast("int"))
 
 
@@ -240,3 +240,25 @@ def grade_mix(scores: DataFrame, by: Column | str) -> DataFrame:
         F.count(F.lit(1)).alias("loans"),
         F.avg("loan_score").cast("double").alias("avg_score"),
     )
+
+
+def vintage_performance(loans: DataFrame) -> DataFrame:
+    """Per issue-year cohort: loans, funded amount, average rate and the charged-off or defaulted share.
+
+    A loan counts as bad when its lower-cased status mentions 'charged off' or
+    'default'; the share is a percent rounded half-to-even to 2 places and
+    NULL for a cohort without loans with a known status.
+    """
+    status = F.lower(F.col("loan_status"))
+    bad = status.contains("charged off") | status.contains("default")
+    by_year = loans.groupBy(issue_year(F.col("issue_date")).alias("issue_year")).agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.sum("funded_amount").alias("funded_amount"),
+        F.avg("intrest_rate").alias("avg_interest_rate"),
+        F.count_if(F.coalesce(bad, F.lit(False))).alias("bad_loans"),
+        F.count("loan_status").alias("__known"),
+    )
+    return by_year.select(
+        "issue_year", "loans", "funded_amount", "avg_interest_rate", "bad_loans",
+        _percent(F.col("bad_loans"), F.col("__known")).alias("bad_share"),
+    )

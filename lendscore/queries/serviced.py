@@ -237,3 +237,8 @@ def repayment_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         table(spark, data_dir, "status_updates"),
         table(spark, data_dir, "loan_book"),
     )
+
+
+def vintage_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort performance of the serviced loans by issue year."""
+    return reporting.vintage_performance(table(spark, data_dir, "loan_book"))

@@ -111,20 +111,21 @@ def run_latest_status(
 
 
 def daily_status_counts(stream: DataFrame, lateness: str = "3 days") -> DataFrame:
-    """Messages per reporting day and status, each window closed once the watermark passes it.
+    """Messages per reporting day and status, each day closed once the watermark passes it.
 
-    Repeated deliveries inside the lateness allowance count once; messages
-    arriving after their day's window has closed are left out.
+    Days are calendar days of the reported wall-clock time whatever the
+    session time zone.  Repeated deliveries inside the lateness allowance
+    count once; messages arriving after their day has closed are left out.
     """
-    timed = stream.withColumn("event_time", F.col("reported_at").cast("timestamp"))
+    tz = F.current_timezone()
+    timed = stream.withColumn("event_time", F.from_utc_timestamp(F.col("reported_at").cast("timestamp"), tz))
     return (
         timed.withWatermark("event_time", lateness)
         .dropDuplicatesWithinWatermark(["update_id"])
         .groupBy(F.window("event_time", "1 day").alias("day"), F.col("loan_status"))
         .agg(F.count(F.lit(1)).alias("messages"))
         .select(
-            F.col("day.start").alias("day_start"),
-            F.col("day.end").alias("day_end"),
+            F.to_date(F.to_utc_timestamp(F.col("day.start"), tz)).alias("report_day"),
             "loan_status",
             "messages",
         )
