@@ -12,8 +12,7 @@ from lendscore.sources.tables import ServicedBook
 MAX_CARDS = 256
 
 
-def validate_scorecards(cards: DataFrame) -> DataFrame:
-    """Per card: exact weight sum, weights within 0.99-1.01, cut-offs not ascending, valid."""
+def _checks() -> dict[str, F.Column]:
     weight_sum = (
         F.col("payment_weight").cast("decimal(8,4)")
         + F.col("default_weight").cast("decimal(8,4)")
@@ -21,13 +20,19 @@ def validate_scorecards(cards: DataFrame) -> DataFrame:
     ).cast("decimal(8,4)")
     cut = [F.col(f"grade_{g}_above") for g in "abcde"]
     cutoffs_ok = (cut[0] >= cut[1]) & (cut[1] >= cut[2]) & (cut[2] >= cut[3]) & (cut[3] >= cut[4])
-    out = cards.select(
-        "card",
-        weight_sum.alias("weight_sum"),
-        F.coalesce(weight_sum.between(0.99, 1.01), F.lit(False)).alias("weights_ok"),
-        F.coalesce(cutoffs_ok, F.lit(False)).alias("cutoffs_ok"),
-    )
-    return out.withColumn("valid", F.col("weights_ok") & F.col("cutoffs_ok"))
+    weights_ok = F.coalesce(weight_sum.between(0.99, 1.01), F.lit(False))
+    cutoffs_ok = F.coalesce(cutoffs_ok, F.lit(False))
+    return {
+        "weight_sum": weight_sum,
+        "weights_ok": weights_ok,
+        "cutoffs_ok": cutoffs_ok,
+        "valid": weights_ok & cutoffs_ok,
+    }
+
+
+def validate_scorecards(cards: DataFrame) -> DataFrame:
+    """Per card: exact weight sum, weights within 0.99-1.01, cut-offs not ascending, valid."""
+    return cards.select("card", *[c.alias(n) for n, c in _checks().items()])
 
 
 def score_custom_cards(book: ServicedBook, cards: DataFrame) -> DataFrame:
@@ -37,7 +42,7 @@ def score_custom_cards(book: ServicedBook, cards: DataFrame) -> DataFrame:
     that each input row is paired with by a generator; the scoring joins
     then run once for all cards, keyed by card and borrower.
     """
-    valid = cards.join(validate_scorecards(cards).where("valid").select("card"), "card", "left_semi")
+    valid = cards.where(_checks()["valid"])
     rows = valid.limit(MAX_CARDS + 1).collect()
     if len(rows) > MAX_CARDS:
         raise ValueError(f"more than {MAX_CARDS} valid cards; score them in batches")

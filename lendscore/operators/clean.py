@@ -64,11 +64,15 @@ def drop_missing(df: DataFrame, subset: Iterable[str] | None = None) -> DataFram
 # ---------------------------------------------------------------- customers
 
 def _customer_steps(raw: DataFrame, at=None) -> DataFrame:
-    """Rename, stamp, de-duplicate, require income and parse employment length."""
-    renamed = raw.withColumnsRenamed(CUSTOMER_RENAMES).withColumn("ingest_date", ingest_time(at))
+    """Rename, de-duplicate, require income, parse employment length and stamp.
+
+    The stamp is one constant per run, so adding it after de-duplication
+    gives the same rows while keeping it out of the shuffle key.
+    """
+    renamed = raw.withColumnsRenamed(CUSTOMER_RENAMES)
     deduped = renamed.distinct()
     kept = drop_missing(deduped, ["annual_income"])
-    return kept.withColumn("emp_length", digits_to_int(F.col("emp_length")))
+    return kept.withColumn("emp_length", digits_to_int(F.col("emp_length"))).withColumn("ingest_date", ingest_time(at))
 
 
 def impute_floor_mean(df: DataFrame, col: str) -> DataFrame:
