@@ -111,13 +111,40 @@ def first_delivery(df: DataFrame, key: str, arrival: str) -> DataFrame:
 
 
 def replicate(df: DataFrame, count: Column | str, block: int = 1024) -> DataFrame:
-    """Repeat each row ``count`` times, without building one huge array per row.
+    """Repeat each row ``count`` times without one huge array and without one hot task.
 
-    Rows are emitted in blocks of at most ``block`` copies, so a row standing
-    for a very large multiplicity never materialises a giant array.
+    Rows are emitted in blocks of at most ``block`` copies.  Rows whose count
+    fits in one block are expanded where they are; larger counts are first cut
+    into blocks, and the blocks are spread over the cluster by a small shuffle
+    (one row per block) before they are expanded, so a key standing for a
+    very large multiplicity is generated by many tasks.
     """
-    n = F.col(count) if isinstance(count, str) else count
-    blocks = F.sequence(F.lit(0).cast("bigint"), F.ceil(n / F.lit(block)).cast("bigint") - 1)
-    with_block = df.withColumn("__n", n.cast("bigint")).withColumn("__b", F.explode(blocks))
-    size = F.least(F.lit(block).cast("bigint"), F.col("__n") - F.col("__b") * block).cast("int")
-    return with_block.withColumn("__r", F.explode(F.array_repeat(F.lit(1), size))).drop("__n", "__b", "__r")
+    n = (F.col(count) if isinstance(count, str) else count).cast("bigint")
+    tagged = df.withColumn("__n", n)
+    small = tagged.where(F.col("__n") <= block).withColumn("__size", F.col("__n").cast("int"))
+    big = tagged.where(F.col("__n") > block)
+    blocks = F.sequence(F.lit(0).cast("bigint"), F.ceil(F.col("__n") / F.lit(block)).cast("bigint") - 1)
+    spread = (
+        big.withColumn("__b", F.explode(blocks))
+        .repartition(F.xxhash64(*[F.col(c) for c in df.columns], F.col("__b")))
+        .withColumn("__size", F.least(F.lit(block).cast("bigint"), F.col("__n") - F.col("__b") * block).cast("int"))
+        .drop("__b")
+    )
+    both = small.unionByName(spread)
+    return both.withColumn("__r", F.explode(F.array_repeat(F.lit(1), F.col("__size")))).drop("__n", "__size", "__r")
+
+
+def left_join_split_hot(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``left`` left-outer-joined to ``right`` on ``key``, safe when a key is hot on the right.
+
+    Adaptive execution can split a skewed partition on either side of an
+    inner join but not the non-preserved side of an outer join.  So the
+    matches come from an inner join, and the left rows without a match from
+    an anti join against the right's distinct keys (partially aggregated, so
+    a hot key collapses before the shuffle), padded with NULLs.
+    """
+    matched = left.join(right, key, "inner")
+    right_keys = right.select(key).where(F.col(key).isNotNull()).distinct()
+    pad = [F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right.columns if c != key]
+    unmatched = left.join(right_keys, key, "left_anti").select(*left.columns, *pad)
+    return matched.unionByName(unmatched.select(*matched.columns))

@@ -156,3 +156,18 @@ def test_member_summary_counts_distinct_scores(spark):
     )
     got = {r.member_id: (r.total_loan_scores, r.grades) for r in reporting.member_summary(scores).collect()}
     assert got == {"m1": (1, ["D"]), "m2": (0, [])}
+
+
+def test_left_join_split_hot_matches_left_outer_join(spark):
+    left = spark.createDataFrame([("a", 1), ("b", 2), (None, 3), ("a", 4)], "k string, x int")
+    right = spark.createDataFrame([("a", "p"), ("a", "q"), ("c", "r"), (None, "s")], "k string, y string")
+    got = sorted(map(tuple, keys.left_join_split_hot(left, right, "k").select("k", "x", "y").collect()),
+                 key=repr)
+    want = sorted(map(tuple, left.join(right, "k", "left").select("k", "x", "y").collect()), key=repr)
+    assert got == want
+
+
+def test_replicate_spreads_large_counts(spark):
+    df = spark.createDataFrame([("hot", 10_000), ("cold", 2), ("zero", 0)], "k string, n bigint")
+    out = keys.replicate(df, "n", block=100)
+    assert {r.k: r["count"] for r in out.groupBy("k").count().collect()} == {"hot": 10_000, "cold": 2}
