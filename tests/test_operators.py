@@ -171,3 +171,13 @@ def test_replicate_spreads_large_counts(spark):
     df = spark.createDataFrame([("hot", 10_000), ("cold", 2), ("zero", 0)], "k string, n bigint")
     out = keys.replicate(df, "n", block=100)
     assert {r.k: r["count"] for r in out.groupBy("k").count().collect()} == {"hot": 10_000, "cold": 2}
+
+
+def test_wide_join_split_hot_gives_same_rows(spark, data_root):
+    from lendscore.queries.extract import cleaned_tables
+
+    c = cleaned_tables(spark, f"{data_root}/odd")
+    args = (c["customers"], c["loans"], c["repayments"], c["delinquencies"], c["record_details"])
+    plain = customer_loan_wide(*args)
+    split = customer_loan_wide(*args, split_hot=True)
+    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
