@@ -25,7 +25,7 @@ class Scorecard:
     """Points per band, weights of the three score parts and grade cut-offs.
 
     ``heavy_delinq`` is what more than five (or unknown) delinquencies earn;
-    the production rules give it 750, the documented intent 0.
+    the default card gives it 750, the ``DOCUMENTED`` card 0.
     ``subgrade_style`` is 'flat' or 'stepped', ``home_match`` 'contains' or
     'suffix'.  ``cutoffs`` are the scores a loan must exceed for A..E.
     """
@@ -86,9 +86,9 @@ class Scorecard:
         return p
 
 
-# The package's production card: flat sub-grade points, substring home matching.
+# The default card: flat sub-grade points, substring home matching.
 FLAT = Scorecard()
-# The notebook card: 5% sub-grade steps, suffix home matching.
+# The stepped card: 5% sub-grade steps, suffix home matching.
 STEPPED = replace(FLAT, name="stepped", subgrade_style="stepped", home_match="suffix")
 # The documented intent: more than five delinquencies earn nothing.
 DOCUMENTED = replace(FLAT, name="documented", heavy_delinq=0)

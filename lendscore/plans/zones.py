@@ -243,7 +243,7 @@ def raw_to_scores(
 ) -> DataFrame:
     """Raw extract to cleaned, quarantined tables to scores, writing every zone.
 
-    Scores use ``card`` (the stepped notebook card by default) on the
+    Scores use ``card`` (the stepped card by default) on the
     quarantined customers, delinquencies and record details, the cleaned loans
     without quarantined borrowers and the cleaned repayments.
     """

@@ -15,9 +15,6 @@ from lendscore.queries.common import run_root, table
 from lendscore.schemas import SERVICED_TABLES
 from lendscore.sources.tables import ServicedBook, load_serviced_book
 
-SERVICED_ROLES = {name: role for role, name in SERVICED_TABLES.items()}
-
-
 def book(spark: SparkSession, data_dir: str) -> ServicedBook:
     return load_serviced_book(spark, data_dir)
 

@@ -79,3 +79,23 @@ def test_wide_view_sql_names_every_column():
     select = WIDE_VIEW_SQL.split("FROM")[0]
     for c in WIDE_COLUMNS:
         assert f".{c}" in select
+
+
+def test_catalog_input_wins_over_paths(spark, data_root, tmp_path):
+    from lendscore.schemas import SERVICED_TABLES
+
+    data_dir = f"{data_root}/sf0.001"
+    paths = {name: f"{data_dir}/{name}.parquet" for name in SERVICED_TABLES.values()}
+    catalog.ensure_database(spark, "wins_test")
+    tables = {}
+    for name, path in paths.items():
+        df = read_table(spark, path, "parquet")
+        if name == "borrowers":
+            df = df.limit(3)
+        write_table(df, str(tmp_path / name), "parquet")
+        spark.sql(f"DROP TABLE IF EXISTS wins_test.{name}")
+        spark.sql(f"CREATE TABLE wins_test.{name} USING parquet LOCATION '{tmp_path / name}'")
+        tables[name] = f"wins_test.{name}"
+    book = load_table_set(spark, paths=paths, tables=tables)
+    assert book.customers.count() == 3
+    assert load_table_set(spark, paths=paths).customers.count() > 3
