@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,52 +12,83 @@ from lendscore.operators.keys import first_delivery
 from lendscore.operators.scoring import score_rows
 from lendscore.plans import upsert as U
 from lendscore.sources import catalog
+from lendscore.sources.bucketed import BUCKET, bucket_of, create_bucketed_table, replace_keys
 from lendscore.sources.tables import ServicedBook
+from lendscore.session import shared_root
 
 LATEST_STATUS_DDL = (
     "loan_id string, loan_status string, reported_at timestamp_ntz, update_id bigint, messages bigint"
 )
 
 
+MESSAGE_COLUMNS = (
+    "update_id", "loan_id", "reported_at", "received_at", "loan_status", "payment_amount",
+    "total_payment_received", "next_payment_date",
+)
+
 MESSAGE_DDL = (
     "update_id bigint, loan_id string, reported_at timestamp_ntz, received_at timestamp_ntz, "
     "loan_status string, payment_amount double, total_payment_received double, next_payment_date string"
 )
 
+# Hash buckets of the stored tables; an update rewrites only the buckets it touches.
+DEFAULT_BUCKETS = 16
+
 
-def fold_messages(batch: DataFrame, store_name: str, store_root: str) -> DataFrame:
-    """Fold a micro-batch into the message store; return the loan_ids whose messages changed.
+@dataclass(frozen=True)
+class Fold:
+    """What a micro-batch changed in the message store.
 
-    The store keeps one row per update_id, its first delivery.  A batch can
-    only add new ids or replace a stored row by an earlier delivery, so the
-    result does not depend on how deliveries are cut into batches, and
-    replaying a batch changes nothing.
+    ``new`` holds messages whose update_id had never been stored; ``redo``
+    the loan_ids whose stored message was replaced by an earlier delivery of
+    the same update_id (rare: it needs deliveries arriving out of order), for
+    which per-loan results are recomputed from the store.
+    """
+
+    new: DataFrame
+    redo: DataFrame
+
+
+def fold_messages(batch: DataFrame, store_name: str, store_root: str, buckets: int = DEFAULT_BUCKETS) -> Fold:
+    """Fold a micro-batch into the message store (one row per update_id, its first delivery).
+
+    Only the store buckets of the batch's update_ids are read and rewritten.
+    The comparison of old and new rows is checkpointed before the store
+    changes, so a lost executor recomputes it from the same inputs, and a
+    replayed batch finds its messages already stored and changes nothing.
     """
     spark = batch.sparkSession
+    create_bucketed_table(spark, store_name, store_root, MESSAGE_DDL)
     first = first_delivery(batch.select(*MESSAGE_COLUMNS), "update_id", "received_at")
-    if not U.table_exists(spark, store_name):
-        U.replace_table(first, store_name, store_root, MESSAGE_DDL)
-        return first.select("loan_id").distinct()
-    old = catalog.read_current(spark, store_name)
-    ids = first.select("update_id")
-    touched = old.join(ids, "update_id", "left_semi")
-    merged = first_delivery(touched.unionByName(first), "update_id", "received_at")
-    was = touched.select("update_id", F.struct(*MESSAGE_COLUMNS).alias("__old"))
-    now = merged.select("update_id", F.struct(*MESSAGE_COLUMNS).alias("__new"))
-    changed = now.join(was, "update_id", "left").where(~F.col("__new").eqNullSafe(F.col("__old")))
-    affected = changed.select(F.col("__new.loan_id").alias("loan_id")).unionByName(
-        changed.where(F.col("__old").isNotNull()).select(F.col("__old.loan_id").alias("loan_id"))
+    ids = first.select("update_id").withColumn(BUCKET, bucket_of("update_id", buckets))
+    stored = catalog.read_current(spark, store_name).join(ids, [BUCKET, "update_id"], "left_semi").drop(BUCKET)
+    merged = first_delivery(stored.unionByName(first), "update_id", "received_at")
+    was = stored.select("update_id", F.struct(*MESSAGE_COLUMNS).alias("__old"))
+    delta = _materialize(
+        merged.select("update_id", F.struct(*MESSAGE_COLUMNS).alias("__new"))
+        .join(was, "update_id", "left")
+        .where(~F.col("__new").eqNullSafe(F.col("__old"))),
+        store_root,
+    )
+    changed = delta.select("__new.*")
+    replace_keys(spark, store_name, store_root, "update_id", changed.select("update_id"), changed, buckets)
+    new = delta.where(F.col("__old").isNull()).select("__new.*")
+    replaced = delta.where(F.col("__old").isNotNull())
+    redo = replaced.select(F.col("__new.loan_id").alias("loan_id")).unionByName(
+        replaced.select(F.col("__old.loan_id").alias("loan_id"))
     ).distinct()
-    affected = affected.cache()
-    affected.count()
-    U.replace_table(old.join(ids, "update_id", "left_anti").unionByName(merged), store_name, store_root, MESSAGE_DDL)
-    return affected
+    return Fold(new=new, redo=redo)
 
 
-MESSAGE_COLUMNS = (
-    "update_id", "loan_id", "reported_at", "received_at", "loan_status", "payment_amount",
-    "total_payment_received", "next_payment_date",
-)
+def _materialize(df: DataFrame, root: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under ``root`` and read it back, cutting its lineage.
+
+    Later steps then see the same rows even after the tables it was computed
+    from change, and even if an executor holding cached blocks is lost.
+    """
+    path = f"{root.rstrip('/')}/scratch/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def latest_status(messages: DataFrame) -> DataFrame:
@@ -72,15 +106,32 @@ def latest_status(messages: DataFrame) -> DataFrame:
     )
 
 
-def upsert_by_key(batch: DataFrame, table_name: str, root: str, key: str, ddl: str) -> DataFrame:
-    """Replace the rows of ``batch``'s keys in a stored table and insert new keys."""
-    spark = batch.sparkSession
-    if U.table_exists(spark, table_name):
-        kept = catalog.read_current(spark, table_name).join(batch.select(key), key, "left_anti")
-        merged = kept.unionByName(batch.select(*catalog.read_current(spark, table_name).columns))
-    else:
-        merged = batch
-    return U.replace_table(merged, table_name, root, ddl)
+def _stored_rows(spark, name: str, keys: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Stored rows of the given keys, reading only their buckets."""
+    k = keys.select(key).distinct().withColumn(BUCKET, bucket_of(key, buckets))
+    return catalog.read_current(spark, name).join(k, [BUCKET, key], "left_semi").drop(BUCKET)
+
+
+def update_latest_status(
+    fold: Fold, names: dict[str, str], roots: dict[str, str], buckets: int = DEFAULT_BUCKETS
+) -> None:
+    """Fold new messages into the per-loan status table; recompute loans listed for redo."""
+    spark = fold.new.sparkSession
+    create_bucketed_table(spark, names["status"], roots["status"], LATEST_STATUS_DDL)
+    delta = latest_status(fold.new).join(fold.redo, "loan_id", "left_anti")
+    old = _stored_rows(spark, names["status"], delta, "loan_id", buckets)
+    both = old.unionByName(delta)
+    order = F.struct(F.col("reported_at"), F.col("update_id"))
+    rows = both.groupBy("loan_id").agg(
+        F.max_by(F.struct("loan_status", "reported_at", "update_id"), order).alias("l"),
+        F.sum("messages").alias("messages"),
+    ).select("loan_id", "l.loan_status", "l.reported_at", "l.update_id", "messages")
+    keys = delta.select("loan_id")
+    if not fold.redo.isEmpty():
+        store = catalog.read_current(spark, names["messages"]).drop(BUCKET)
+        rows = rows.unionByName(latest_status(store.join(fold.redo, "loan_id", "left_semi")))
+        keys = keys.unionByName(fold.redo)
+    replace_keys(spark, names["status"], roots["status"], "loan_id", keys, rows, buckets)
 
 
 def run_latest_status(
@@ -89,21 +140,21 @@ def run_latest_status(
     roots: dict[str, str],
     checkpoint: str,
     available_now: bool = True,
+    buckets: int = DEFAULT_BUCKETS,
 ):
     """Maintain table ``names['status']`` (one row per loan) from a status stream.
 
-    Each micro-batch is folded into the message store (``names['messages']``);
-    the loans it touched are recomputed from the store and upserted.  The
-    checkpoint records which input files were processed, and every step is
-    idempotent, so a restart neither loses nor double-counts messages.
-    Returns the started query.
+    Each micro-batch is folded into the message store (``names['messages']``)
+    and the per-loan rows it changes are merged into the status table; both
+    tables are rewritten only in the buckets a batch touches.  The checkpoint
+    records which input files were processed, and every step is idempotent,
+    so a restart neither loses nor double-counts messages.  Returns the
+    started query.
     """
+    shared_root(stream.sparkSession)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        affected = fold_messages(batch, names["messages"], roots["messages"])
-        store = catalog.read_current(batch.sparkSession, names["messages"])
-        fresh = latest_status(store.join(affected, "loan_id", "left_semi"))
-        upsert_by_key(fresh, names["status"], roots["status"], "loan_id", LATEST_STATUS_DDL)
-        affected.unpersist()
+        update_latest_status(fold_messages(batch, names["messages"], roots["messages"], buckets), names, roots, buckets)
 
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -191,29 +242,37 @@ def refresh_scores_batch(
     book: ServicedBook,
     names: dict[str, str],
     roots: dict[str, str],
+    buckets: int = DEFAULT_BUCKETS,
 ) -> None:
     """Fold one batch of messages in and rescore only the borrowers it touches.
 
-    The message store keeps each update_id's first delivery; the summaries of
-    the touched loans are recomputed from it.  A borrower's scores depend on
-    that borrower's rows only, so replacing the affected borrowers' rows
-    keeps the stored scores equal to a full rescore.
+    New messages merge into the per-loan summaries of their loans; loans
+    listed for redo are summarised again from the store.  A borrower's
+    scores depend on that borrower's rows only, so replacing the affected
+    borrowers' rows keeps the stored scores equal to a full rescore.  Every
+    stored table is rewritten only in the buckets the batch touches.
     """
     spark = batch.sparkSession
-    touched = fold_messages(batch, names["messages"], roots["messages"])
-    store = catalog.read_current(spark, names["messages"]).join(touched, "loan_id", "left_semi")
-    fresh = U.message_summary(store.join(book.loans.select("loan_id"), "loan_id", "left_semi"))
-    if U.table_exists(spark, names["summary"]):
-        kept = catalog.read_current(spark, names["summary"]).join(touched, "loan_id", "left_anti")
-        summary = kept.unionByName(fresh)
-    else:
-        summary = fresh
-    summary = U.replace_table(summary, names["summary"], roots["summary"], SUMMARY_DDL)
+    fold = fold_messages(batch, names["messages"], roots["messages"], buckets)
+    known = book.loans.select("loan_id")
+    create_bucketed_table(spark, names["summary"], roots["summary"], SUMMARY_DDL)
+    delta = U.message_summary(fold.new.join(known, "loan_id", "left_semi")).join(fold.redo, "loan_id", "left_anti")
+    old = _stored_rows(spark, names["summary"], delta, "loan_id", buckets)
+    summaries = U.merge_summaries(old, delta)
+    keys = delta.select("loan_id")
+    if not fold.redo.isEmpty():
+        store = catalog.read_current(spark, names["messages"]).drop(BUCKET)
+        redo_rows = store.join(fold.redo, "loan_id", "left_semi").join(known, "loan_id", "left_semi")
+        summaries = summaries.unionByName(U.message_summary(redo_rows))
+        keys = keys.unionByName(fold.redo)
+    touched = _materialize(keys.distinct(), roots["summary"])
+    replace_keys(spark, names["summary"], roots["summary"], "loan_id", touched, summaries, buckets)
+
     affected = book.loans.join(touched, "loan_id", "left_semi").select("member_id").distinct()
-    rescored = score_rows(_restrict(current_book(book, summary), affected))
-    stored = catalog.read_current(spark, names["scores"]).join(affected, "member_id", "left_anti")
-    U.replace_table(stored.unionByName(rescored), names["scores"], roots["scores"], SCORES_DDL)
-    touched.unpersist()
+    part = _restrict(book, affected)
+    summary = _stored_rows(spark, names["summary"], part.loans, "loan_id", buckets)
+    rescored = score_rows(current_book(part, summary))
+    replace_keys(spark, names["scores"], roots["scores"], "member_id", affected, rescored, buckets)
 
 
 def run_score_refresh(
@@ -222,22 +281,26 @@ def run_score_refresh(
     names: dict[str, str],
     roots: dict[str, str],
     checkpoint: str,
+    buckets: int = DEFAULT_BUCKETS,
 ):
     """Keep stored portfolio scores current as status messages arrive.
 
     The scores table is seeded the first time with a full scoring of the book
     whose repayments are already reduced to the stored repayment table (one
-    latest row per loan); afterwards each micro-batch rescoring touches only the borrowers
-    whose loans received messages.
+    latest row per loan); afterwards each micro-batch rescoring touches only
+    the borrowers whose loans received messages.
     """
     spark = book.customers.sparkSession
+    shared_root(spark)
     if not U.table_exists(spark, names["scores"]):
+        create_bucketed_table(spark, names["scores"], roots["scores"], SCORES_DDL)
         no_messages = spark.createDataFrame([], SUMMARY_DDL)
         seed = score_rows(current_book(book, no_messages))
-        U.replace_table(seed, names["scores"], roots["scores"], SCORES_DDL)
+        members = book.customers.select("member_id")
+        replace_keys(spark, names["scores"], roots["scores"], "member_id", members, seed, buckets)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        refresh_scores_batch(batch, book, names, roots)
+        refresh_scores_batch(batch, book, names, roots, buckets)
 
     return (
         stream.writeStream.foreachBatch(sink)
@@ -245,5 +308,3 @@ def run_score_refresh(
         .trigger(availableNow=True)
         .start()
     )
-
-
