@@ -258,6 +258,44 @@ def forward_fill(
     return out.drop(seg, *[f"__in_{c}" for c in cols])
 
 
+def previous_value(
+    df: DataFrame,
+    col: str,
+    partition_by: Iterable[str],
+    order_by: Iterable[str],
+    split_by: Column,
+    name: str = "previous",
+) -> DataFrame:
+    """Add the value of ``col`` on the previous row of the same partition, and ``has_<name>``.
+
+    ``has_<name>`` is false on a partition's first row, where the value is
+    NULL; a NULL value with ``has_<name>`` true is a real NULL.
+
+    As in :func:`forward_fill`, ``split_by`` (never decreasing along
+    ``order_by``) cuts each partition into ordered segments: rows take their
+    predecessor within the segment, and a segment's first row takes the last
+    row of the nearest earlier segment, found from one row per segment.  A
+    hot partition is thus spread over many tasks.
+    """
+    partition_by, order_by = list(partition_by), list(order_by)
+    seg = "__segment"
+    keyed = df.withColumn(seg, split_by)
+    inner = Window.partitionBy(*partition_by, seg).orderBy(*order_by)
+    order_key = F.struct(*[F.col(o) for o in order_by])
+    ends = keyed.groupBy(*partition_by, seg).agg(F.max_by(F.struct(F.col(col).alias("v")), order_key).alias("__end"))
+    across = Window.partitionBy(*partition_by).orderBy(seg)
+    carried = ends.select(*partition_by, seg, F.lag(F.col("__end"), 1).over(across).alias("__before"))
+    out = keyed.join(carried, [*partition_by, seg], "left")
+    first_in_segment = F.row_number().over(inner) == 1
+    return (
+        out.withColumn(
+            name, F.when(first_in_segment, F.col("__before.v")).otherwise(F.lag(F.col(col), 1).over(inner))
+        )
+        .withColumn(f"has_{name}", ~first_in_segment | F.col("__before").isNotNull())
+        .drop(seg, "__before")
+    )
+
+
 def handle_missing_values(df: DataFrame, strategy: str = "drop", subset: Iterable[str] | None = None, **kw) -> DataFrame:
     """Dispatch a missing-value strategy: 'drop', 'default' (zero), 'mean' or 'forward_fill'."""
     if strategy == "drop":

@@ -262,3 +262,24 @@ def vintage_performance(loans: DataFrame) -> DataFrame:
         "issue_year", "loans", "funded_amount", "avg_interest_rate", "bad_loans",
         _percent(F.col("bad_loans"), F.col("__known")).alias("bad_share"),
     )
+
+
+def status_transitions(messages: DataFrame, split_by: Column | None = None) -> DataFrame:
+    """How often loans moved from one status to another between consecutive messages.
+
+    ``messages`` holds one row per message (update_id, loan_id, reported_at,
+    loan_status); consecutive means ordered by reported_at, then update_id,
+    within a loan.  One row per (from_status, to_status) that differ (NULL
+    being a value), with the number of such moves and of loans making them.
+    """
+    from lendscore.operators.clean import previous_value
+
+    split = split_by if split_by is not None else F.to_date("reported_at")
+    paired = previous_value(
+        messages.select("update_id", "loan_id", "reported_at", "loan_status"),
+        "loan_status", ["loan_id"], ["reported_at", "update_id"], split, name="from_status",
+    )
+    moves = paired.where(F.col("has_from_status") & ~F.col("from_status").eqNullSafe(F.col("loan_status")))
+    return moves.groupBy("from_status", F.col("loan_status").alias("to_status")).agg(
+        F.count(F.lit(1)).alias("transitions"), F.count_distinct("loan_id").alias("loans")
+    )

@@ -239,3 +239,10 @@ def repayment_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def vintage_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort performance of the serviced loans by issue year."""
     return reporting.vintage_performance(table(spark, data_dir, "loan_book"))
+
+
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves between consecutive statuses of the same loan in the status feed (repeats count once)."""
+    from lendscore.plans.upsert import distinct_messages
+
+    return reporting.status_transitions(distinct_messages(table(spark, data_dir, "status_updates")))

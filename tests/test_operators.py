@@ -181,3 +181,19 @@ def test_wide_join_split_hot_gives_same_rows(spark, data_root):
     plain = customer_loan_wide(*args)
     split = customer_loan_wide(*args, split_hot=True)
     assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
+
+
+def test_previous_value_across_segments(spark):
+    import datetime as dt
+
+    from lendscore.operators.clean import previous_value
+
+    def day(d, h):
+        return dt.datetime(2019, 1, d, h)
+
+    rows = [(1, "L", day(1, 1), "a"), (2, "L", day(1, 2), None), (3, "L", day(3, 1), "b"),
+            (4, "L", day(3, 2), "c"), (5, "M", day(2, 1), "x")]
+    df = spark.createDataFrame(rows, "id int, loan string, at timestamp_ntz, s string")
+    out = previous_value(df, "s", ["loan"], ["at", "id"], F.to_date("at"), name="prev")
+    got = {r.id: (r.prev, r.has_prev) for r in out.collect()}
+    assert got == {1: (None, False), 2: ("a", True), 3: (None, True), 4: ("b", True), 5: (None, False)}
