@@ -8,6 +8,8 @@ zone, so steps can run separately, and every write replaces earlier output.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -91,6 +93,18 @@ class Zones:
 
 # ---------------------------------------------------------------- split
 
+def run_together(tasks: dict[str, Callable[[], object]], max_parallel: int = 4) -> dict[str, object]:
+    """Run independent Spark jobs concurrently from driver threads and return their results.
+
+    Each task submits its own job; the scheduler interleaves their tasks, so
+    jobs that each use a few cores share the cluster instead of waiting in
+    line.  A failure in any task is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def write_raw_zone(extract: DataFrame, zones: Zones, num_files: int | None = None) -> dict[str, DataFrame]:
     """Split the extract and write the four raw tables as CSV with a header.
 
@@ -99,8 +113,10 @@ def write_raw_zone(extract: DataFrame, zones: Zones, num_files: int | None = Non
     extracts parallel.
     """
     parts = split_extract(extract)
-    for name, df in parts.items():
-        write_table(df, zones.raw(name), "csv", num_files=num_files)
+    run_together({
+        name: (lambda df=df, name=name: write_table(df, zones.raw(name), "csv", num_files=num_files))
+        for name, df in parts.items()
+    })
     return parts
 
 
@@ -146,12 +162,15 @@ def clean_defaulters_zone(spark: SparkSession, zones: Zones) -> dict[str, DataFr
 
 
 def clean_all(spark: SparkSession, zones: Zones, at=None) -> dict[str, DataFrame]:
-    out = {
-        "customers": clean_customers_zone(spark, zones, at),
-        "loans": clean_loans_zone(spark, zones, at),
-        "repayments": clean_repayments_zone(spark, zones, at),
-    }
-    out.update(clean_defaulters_zone(spark, zones))
+    """The four cleaning jobs, run concurrently; they read different raw tables."""
+    done = run_together({
+        "customers": lambda: clean_customers_zone(spark, zones, at),
+        "loans": lambda: clean_loans_zone(spark, zones, at),
+        "repayments": lambda: clean_repayments_zone(spark, zones, at),
+        "defaulters": lambda: clean_defaulters_zone(spark, zones),
+    })
+    out = {name: done[name] for name in ("customers", "loans", "repayments")}
+    out.update(done["defaulters"])
     return out
 
 
@@ -184,12 +203,16 @@ def quarantine_zone(
     catalog tables.  Returns the union as saved.
     """
     dups, bad, _ = quarantine(cleaned)
-    for name, df in dups.items():
-        write_table(df, zones.bad(name), "csv", num_files=num_files)
-    write_table(bad, zones.bad("all"), "csv", num_files=num_files)
+    lists = {name: (lambda df=df, name=name: write_table(df, zones.bad(name), "csv", num_files=num_files))
+             for name, df in dups.items()}
+    lists["all"] = lambda: write_table(bad, zones.bad("all"), "csv", num_files=num_files)
+    run_together(lists)
     saved_bad = read_csv_typed(spark, zones.bad("all"), "member_id string")
-    for name in QUARANTINED:
-        write_table(exclude_keys(cleaned[name], saved_bad, "member_id"), zones.cleaned_new(name), "parquet")
+    run_together({
+        name: (lambda name=name: write_table(
+            exclude_keys(cleaned[name], saved_bad, "member_id"), zones.cleaned_new(name), "parquet"))
+        for name in QUARANTINED
+    })
     catalog.ensure_database(spark, database)
     for table, zone, folder, ddl in EXTERNAL_TABLES:
         if zone == "cleaned_new":
