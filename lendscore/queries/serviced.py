@@ -15,6 +15,7 @@ from lendscore.queries.common import run_root, table
 from lendscore.schemas import SERVICED_TABLES
 from lendscore.sources.tables import ServicedBook, load_serviced_book
 
+
 def book(spark: SparkSession, data_dir: str) -> ServicedBook:
     return load_serviced_book(spark, data_dir)
 
