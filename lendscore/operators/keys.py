@@ -113,25 +113,21 @@ def first_delivery(df: DataFrame, key: str, arrival: str) -> DataFrame:
 def replicate(df: DataFrame, count: Column | str, block: int = 1024) -> DataFrame:
     """Repeat each row ``count`` times without one huge array and without one hot task.
 
-    Rows are emitted in blocks of at most ``block`` copies.  Rows whose count
-    fits in one block are expanded where they are; larger counts are first cut
-    into blocks, and the blocks are spread over the cluster by a small shuffle
-    (one row per block) before they are expanded, so a key standing for a
-    very large multiplicity is generated by many tasks.
+    Each row is cut into blocks of at most ``block`` copies; the block rows
+    (one per block, so far fewer than the output) are spread over the
+    cluster by one shuffle and only then expanded.  A key standing for a
+    very large multiplicity is therefore generated by many tasks.
     """
     n = (F.col(count) if isinstance(count, str) else count).cast("bigint")
-    tagged = df.withColumn("__n", n)
-    small = tagged.where(F.col("__n") <= block).withColumn("__size", F.col("__n").cast("int"))
-    big = tagged.where(F.col("__n") > block)
-    blocks = F.sequence(F.lit(0).cast("bigint"), F.ceil(F.col("__n") / F.lit(block)).cast("bigint") - 1)
+    blocks = F.sequence(F.lit(0).cast("bigint"), F.ceil(n / F.lit(block)).cast("bigint") - 1)
     spread = (
-        big.withColumn("__b", F.explode(blocks))
+        df.withColumn("__n", n)
+        .where(F.col("__n") > 0)
+        .withColumn("__b", F.explode(blocks))
         .repartition(F.xxhash64(*[F.col(c) for c in df.columns], F.col("__b")))
-        .withColumn("__size", F.least(F.lit(block).cast("bigint"), F.col("__n") - F.col("__b") * block).cast("int"))
-        .drop("__b")
     )
-    both = small.unionByName(spread)
-    return both.withColumn("__r", F.explode(F.array_repeat(F.lit(1), F.col("__size")))).drop("__n", "__size", "__r")
+    size = F.least(F.lit(block).cast("bigint"), F.col("__n") - F.col("__b") * block).cast("int")
+    return spread.withColumn("__r", F.explode(F.array_repeat(F.lit(1), size))).drop("__n", "__b", "__r")
 
 
 def left_join_split_hot(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
