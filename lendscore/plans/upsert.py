@@ -122,16 +122,25 @@ def upsert_repayments(
     repayments: DataFrame,
     updates: DataFrame,
     loans: DataFrame,
+    buckets: int = 64,
 ) -> DataFrame:
     """Merge the latest messages into the stored repayment table ``table_name``.
 
-    On first use the table is seeded from ``repayments`` (latest row per
-    loan).  The merge is idempotent: running it again with the same messages
-    yields the same rows.
+    The table is bucketed by loan_id.  On first use it is seeded from
+    ``repayments`` (latest row per loan); afterwards an upsert reads and
+    rewrites only the buckets of loans that have messages.  The merge is
+    idempotent: running it again with the same messages yields the same rows.
     """
-    if table_exists(spark, table_name):
-        base = catalog.read_current(spark, table_name)
-    else:
-        base = base_repayments(repayments)
-    merged = apply_summary(base, message_summary(known_messages(updates, loans)))
-    return replace_table(merged, table_name, root, UPSERTED_DDL)
+    from lendscore.sources.bucketed import BUCKET, bucket_of, create_bucketed_table, read_bucketed, replace_keys
+
+    if not table_exists(spark, table_name):
+        create_bucketed_table(spark, table_name, root, UPSERTED_DDL)
+        seed = base_repayments(repayments)
+        replace_keys(spark, table_name, root, "loan_id", seed.select("loan_id"), seed, buckets)
+    summary = message_summary(known_messages(updates, loans))
+    touched = summary.select("loan_id")
+    keyed = touched.withColumn(BUCKET, bucket_of("loan_id", buckets))
+    base = catalog.read_current(spark, table_name).join(keyed, [BUCKET, "loan_id"], "left_semi").drop(BUCKET)
+    merged = apply_summary(base, summary)
+    replace_keys(spark, table_name, root, "loan_id", touched, merged, buckets)
+    return read_bucketed(spark, table_name)

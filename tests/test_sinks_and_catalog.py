@@ -99,3 +99,15 @@ def test_catalog_input_wins_over_paths(spark, data_root, tmp_path):
     book = load_table_set(spark, paths=paths, tables=tables)
     assert book.customers.count() == 3
     assert load_table_set(spark, paths=paths).customers.count() > 3
+
+
+def test_repayment_upsert_rerun_changes_nothing(spark, data_root):
+    from lendscore.queries import serviced
+    from tests.compare import rows_of_spark, same_rows
+
+    data_dir = f"{data_root}/sf0.001"
+    first = rows_of_spark(serviced.repayment_upsert(spark, data_dir))
+    again = rows_of_spark(serviced.repayment_upsert(spark, data_dir))
+    ok, msg = same_rows(first, again)
+    assert ok, msg
+    assert len({r[0] for r in first}) == len(first)
