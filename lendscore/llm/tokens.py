@@ -12,6 +12,10 @@ import re
 from array import array
 from functools import lru_cache
 
+#: ASCII punctuation but the signs of special tokens.
+_MARKS = "!\"#$%&'()*+,-./:;=?@[\\]^_`{}~"
+#: Latin letters below this one have a single form and a single lower case.
+_SIMPLE = "\u0130"
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -29,6 +33,13 @@ class _Memory(dict):
         return value
 
 
+def _byte_letters() -> list[str]:
+    """The character that byte-level vocabularies write for each byte: itself if it prints, else the next from 256 on."""
+    prints = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = iter(range(256, 512))
+    return [chr(b) if b in prints else chr(next(others)) for b in range(256)]
+
+
 class TextEncoder:
     """Encodes texts exactly as the tokenizer file does, without added begin or end tokens."""
 
@@ -37,6 +48,11 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
+        self._letters = _byte_letters()
+        self._space = self._letters[32] if self._tokenizer.encode(" a", add_special_tokens=False).tokens[0][0] == self._letters[32] else ""
+        self._lower = self._encode("A") == self._encode("a")
+        self._marks = _Memory(lambda marks: array("I", self._encode(marks)).tobytes(), capacity // 10)
         self._after_space = _Memory(self._ids_after_space, capacity)
         self._lengths = _Memory(self._length_after_space, capacity)
 
@@ -46,8 +62,19 @@ class TextEncoder:
     def _ids_after_space(self, stretch: str) -> bytes | None:
         if not stretch or stretch[0].isspace() or stretch[-1].isspace():
             return None  # this space touches other white space: not a place to cut
+        word = stretch.rstrip(_MARKS)
+        if word.isalpha() and max(word) < _SIMPLE:
+            if len(word) < len(stretch):
+                return self._word(word) + self._marks[stretch[len(word) :]]
+            return self._word(word)
         return array("I", self._encode(" " + stretch)).tobytes()
 
+    def _word(self, word: str) -> bytes:
+        """A word of simple letters is one pre-token, so the vocabulary's merges can be applied to it directly."""
+        word = word.lower() if self._lower else word
+        written = word if word.isascii() else "".join([self._letters[b] for b in word.encode()])
+        return array("I", [t.id for t in self._model.tokenize(self._space + written)]).tobytes()
+
     def _length_after_space(self, stretch: str) -> int | None:
         ids = self._ids_after_space(stretch)
         return None if ids is None else len(ids) // 4
