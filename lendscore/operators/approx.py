@@ -22,8 +22,9 @@ def approx_quantiles(df: DataFrame, col: str, probabilities=QUANTILE_PROBABILITI
     probs = [float(p) for p in probabilities]
     dtype = df.schema[col].dataType
     agg = df.agg(F.percentile_approx(F.col(col), probs, accuracy).alias("__q"))
+    found = F.coalesce(F.col("__q"), F.array(*[F.lit(None).cast(dtype) for _ in probs]))
     return agg.select(
-        F.inline(F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("probability"), F.col("__q").alias("value")))
+        F.inline(F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("probability"), found.alias("value")))
     ).select(F.col("probability").cast("double"), F.col("value").cast(dtype).alias(col))
 
 

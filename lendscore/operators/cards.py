@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from lendscore.operators.scoring import score_rows
 from lendscore.sources.tables import ServicedBook
 
-# A scorecards table is configuration; this bounds how many cards are applied at once.
-MAX_CARDS = 256
-
 
 def _checks() -> dict[str, F.Column]:
     weight_sum = (
@@ -38,24 +35,11 @@ def validate_scorecards(cards: DataFrame) -> DataFrame:
 def score_custom_cards(book: ServicedBook, cards: DataFrame) -> DataFrame:
     """Score the book under every valid card of a scorecards table, one row per card and score row.
 
-    The valid cards (at most ``MAX_CARDS``, checked) become a literal array
-    that each input row is paired with by a generator; the scoring joins
-    then run once for all cards, keyed by card and borrower.
+    The valid cards stay in the plan: gathered by a scalar subquery, each
+    input row is paired with them by a generator, and the scoring joins run
+    once for all cards, keyed by card and borrower.  Without valid cards there
+    are no rows.
     """
     valid = cards.where(_checks()["valid"])
-    rows = valid.limit(MAX_CARDS + 1).collect()
-    if len(rows) > MAX_CARDS:
-        raise ValueError(f"more than {MAX_CARDS} valid cards; score them in batches")
-    if not rows:
-        spark = cards.sparkSession
-        return spark.createDataFrame(
-            [],
-            "card string, member_id string, payment_history_pts decimal(18,4), "
-            "defaulters_history_pts decimal(18,4), financial_health_pts decimal(18,4), "
-            "loan_score decimal(18,4), loan_final_grade string",
-        )
-    fields = cards.columns
-    structs = [
-        F.struct(*[F.lit(r[f]).cast(cards.schema[f].dataType).alias(f) for f in fields]) for r in rows
-    ]
-    return score_rows(book, cards=F.array(*structs))
+    gathered = valid.agg(F.collect_list(F.struct(*cards.columns)).alias("cards"))
+    return score_rows(book, cards=gathered.scalar())

@@ -119,12 +119,14 @@ def replicate(df: DataFrame, count: Column | str, block: int = 1024) -> DataFram
     very large multiplicity is therefore generated by many tasks.
     """
     n = (F.col(count) if isinstance(count, str) else count).cast("bigint")
+    # A given number of partitions is kept: merged by their small size before the expansion, they would be one task.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = F.sequence(F.lit(0).cast("bigint"), F.ceil(n / F.lit(block)).cast("bigint") - 1)
     spread = (
         df.withColumn("__n", n)
         .where(F.col("__n") > 0)
         .withColumn("__b", F.explode(blocks))
-        .repartition(F.xxhash64(*[F.col(c) for c in df.columns], F.col("__b")))
+        .repartition(tasks, F.xxhash64(*[F.col(c) for c in df.columns], F.col("__b")))
     )
     size = F.least(F.lit(block).cast("bigint"), F.col("__n") - F.col("__b") * block).cast("int")
     return spread.withColumn("__r", F.explode(F.array_repeat(F.lit(1), size))).drop("__n", "__b", "__r")

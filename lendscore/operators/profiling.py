@@ -136,13 +136,10 @@ def value_frequency(df: DataFrame, cols: Iterable[str], top: int | None = None)
     return counts.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") <= top).drop("__rank")
 
 
-def predicate_counts(df: DataFrame, checks: Mapping[str, Column], only_violations: bool = True) -> DataFrame:
-    """Rows matching each named predicate, as (check_name, violations), in one aggregation."""
+def predicate_counts(df: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
+    """Rows matching each named predicate, 0 included, as (check_name, violations), in one aggregation."""
     agg = df.agg(*[F.count_if(F.coalesce(p, F.lit(False))).alias(n) for n, p in checks.items()])
-    out = agg.unpivot([], list(checks), "check_name", "violations")
-    if only_violations:
-        out = out.where(F.col("violations") > 0)
-    return out
+    return agg.unpivot([], list(checks), "check_name", "violations")
 
 
 def _mismatch(total: str, parts: Iterable[str], tolerance: float = 0.005) -> Column:
@@ -165,7 +162,7 @@ def total_mismatch() -> Column:
 
 
 def rule_violation_counts(customers: DataFrame, repayments: DataFrame) -> DataFrame:
-    """Cleaning-rule violations in the split extract, one row per check that has any."""
+    """Cleaning-rule violations in the split extract, one row per check."""
     state = predicate_counts(customers, {"overlong_state": F.length("addr_state") > 2})
     t = F.col("total_payment_received")
     rep = predicate_counts(

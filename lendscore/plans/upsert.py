@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscore.operators.keys import first_delivery, latest_distinct_row
@@ -86,13 +86,19 @@ def apply_summary(base: DataFrame, summary: DataFrame) -> DataFrame:
         F.col("latest.key.reported_at").alias("__at"),
     )
     j = base.join(s, "loan_id", "full_outer")
+    # Messages older than those merged before change nothing.
+    newer = F.col("updated_at").isNull() | (F.col("__at") >= F.col("updated_at"))
+
+    def latest(new: str, old: str) -> Column:
+        return F.coalesce(F.when(newer, F.col(new)), F.col(old)).alias(old)
+
     return j.select(
         "loan_id", "total_principal_received", "total_intrest_received", "total_late_fee_received",
-        F.coalesce(F.col("__total"), F.col("total_payment_received")).alias("total_payment_received"),
-        F.coalesce(F.col("__pay"), F.col("last_payment_amount")).alias("last_payment_amount"),
+        latest("__total", "total_payment_received"),
+        latest("__pay", "last_payment_amount"),
         "last_payment_date",
-        F.coalesce(F.col("__next"), F.col("next_payment_date")).alias("next_payment_date"),
-        F.coalesce(F.col("__at"), F.col("updated_at")).alias("updated_at"),
+        latest("__next", "next_payment_date"),
+        latest("__at", "updated_at"),
     )
 
 
@@ -131,12 +137,11 @@ def upsert_repayments(
     rewrites only the buckets of loans that have messages.  The merge is
     idempotent: running it again with the same messages yields the same rows.
     """
-    from lendscore.sources.bucketed import BUCKET, bucket_of, create_bucketed_table, read_bucketed, replace_keys
+    from lendscore.sources.bucketed import BUCKET, bucket_of, create_seeded_table, read_bucketed, replace_keys
 
     if not table_exists(spark, table_name):
-        create_bucketed_table(spark, table_name, root, UPSERTED_DDL)
         seed = base_repayments(repayments)
-        replace_keys(spark, table_name, root, "loan_id", seed.select("loan_id"), seed, buckets)
+        create_seeded_table(spark, table_name, root, UPSERTED_DDL, "loan_id", seed.select("loan_id"), seed, buckets)
     summary = message_summary(known_messages(updates, loans))
     touched = summary.select("loan_id")
     keyed = touched.withColumn(BUCKET, bucket_of("loan_id", buckets))

@@ -12,6 +12,7 @@ from lendscore.plans import zones as Z
 from lendscore.queries.common import database_name, run_root, table
 from lendscore.schemas import MEMBER_KEY_COLUMNS
 from lendscore.sources.files import read_csv_inferred, read_csv_typed, write_table
+from lendscore.sources.tables import read_as_stored
 
 CATEGORICAL = ("emp_length", "home_ownership", "addr_state", "term", "loan_status", "purpose")
 
@@ -252,9 +253,15 @@ def scan_csv_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_over_views(spark: SparkSession, data_dir: str, sql: str | None = None) -> DataFrame:
     """Run analyst SQL over stage outputs registered as temporary views under stable names.
 
-    Views: loan_extract, borrowers, loan_book, member_keys, split_customers,
-    split_loans.  The default query counts loans per borrower key.
+    Views: loan_extract, borrowers, loan_book, member_keys, split_customers and
+    split_loans; clean_ and the cleaned tables' names; quarantined_members;
+    scores.  All are lazy, so only those that the SQL names are computed.  The
+    default query counts each loan once, by the grade of its borrower, and
+    loans of repeated or unknown borrowers without one.
     """
+    from lendscore.operators.keys import duplicate_keys, union_keys
+    from lendscore.queries.serviced import portfolio_scores
+
     ext = extract(spark, data_dir)
     raw = split.split_extract(ext)
     frames = {
@@ -264,11 +271,16 @@ def sql_over_views(spark: SparkSession, data_dir: str, sql: str | None = None) -
         "member_keys": split.member_keys(ext),
         "split_customers": raw["customers"],
         "split_loans": raw["loans"],
+        "scores": portfolio_scores(spark, data_dir),
     }
+    cleaned = cleaned_tables(spark, data_dir)
+    frames |= {f"clean_{name}": df for name, df in cleaned.items()}
+    repeated = [duplicate_keys(cleaned[name], "member_id") for name in ("customers", "delinquencies", "record_details")]
+    frames["quarantined_members"] = union_keys(repeated, "member_id")
     sql = sql or (
         "SELECT b.grade, count(*) AS loans, count(DISTINCT l.member_id) AS borrowers, "
-        "avg(l.funded_amount) AS avg_funded FROM loan_book l JOIN borrowers b ON l.member_id = b.member_id "
-        "GROUP BY b.grade"
+        "avg(l.funded_amount) AS avg_funded FROM loan_book l LEFT JOIN (SELECT member_id, min(grade) AS grade "
+        "FROM borrowers GROUP BY member_id HAVING count(*) = 1) b ON l.member_id = b.member_id GROUP BY b.grade"
     )
     for name, df in frames.items():
         df.createOrReplaceTempView(name)
@@ -280,7 +292,7 @@ def sql_over_views(spark: SparkSession, data_dir: str, sql: str | None = None) -
 def _dataset(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     from lendscore.schemas import DATASET_TABLES
 
-    return {name: table(spark, data_dir, name) for name in DATASET_TABLES}
+    return {name: read_as_stored(spark, data_dir, name) for name in DATASET_TABLES}
 
 
 def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
--- Cleaning-rule violations in the split extract; checks without violations are left out.
+-- Cleaning-rule violations in the split extract, one row per check.
 WITH c AS (
     SELECT 'overlong_state' AS check_name, count(*) FILTER (WHERE length(addr_state) > 2) AS violations FROM loan_extract
     UNION ALL SELECT 'zero_total', count(*) FILTER (WHERE total_pymnt = 0) FROM loan_extract
@@ -12,4 +12,4 @@ WITH c AS (
     UNION ALL SELECT 'null_last_payment_date', count(*) FILTER (WHERE last_pymnt_d IS NULL) FROM loan_extract
     UNION ALL SELECT 'null_next_payment_date', count(*) FILTER (WHERE next_pymnt_d IS NULL) FROM loan_extract
 )
-SELECT * FROM c WHERE violations > 0
+SELECT * FROM c

@@ -13,7 +13,7 @@ from lendscore.operators.keys import key_counts
 from lendscore.plans import portfolio
 from lendscore.queries.common import run_root, table
 from lendscore.schemas import SERVICED_TABLES
-from lendscore.sources.tables import ServicedBook, load_serviced_book
+from lendscore.sources.tables import ServicedBook, load_serviced_book, read_as_stored
 
 
 def book(spark: SparkSession, data_dir: str) -> ServicedBook:
@@ -38,7 +38,7 @@ REQUIRED_COLUMNS = {
 
 def quality_gate(spark: SparkSession, data_dir: str, min_rows: int = 1) -> DataFrame:
     """Row-count and required-column checks of the five serviced tables."""
-    tables = {name: table(spark, data_dir, name) for name in SERVICED_TABLES.values()}
+    tables = {name: read_as_stored(spark, data_dir, name) for name in SERVICED_TABLES.values()}
     return profiling.quality_gate(tables, REQUIRED_COLUMNS, min_rows)
 
 

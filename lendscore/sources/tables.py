@@ -60,6 +60,11 @@ def read_dataset_table(spark: SparkSession, data_dir: str, name: str) -> DataFra
     return reader.parquet(path)
 
 
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table of a data folder with the columns its files really have, for checks of the data itself."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
 def load_serviced_book(spark: SparkSession, data_dir: str) -> ServicedBook:
     """The serviced book from a data folder of Parquet tables."""
     frames = {

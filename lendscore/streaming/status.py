@@ -12,7 +12,7 @@ from lendscore.operators.keys import first_delivery
 from lendscore.operators.scoring import score_rows
 from lendscore.plans import upsert as U
 from lendscore.sources import catalog
-from lendscore.sources.bucketed import BUCKET, bucket_of, create_bucketed_table, replace_keys
+from lendscore.sources.bucketed import BUCKET, bucket_of, create_bucketed_table, create_seeded_table, replace_keys
 from lendscore.sources.tables import ServicedBook
 from lendscore.session import shared_root
 
@@ -54,8 +54,9 @@ def fold_messages(batch: DataFrame, store_name: str, store_root: str, buckets: i
 
     Only the store buckets of the batch's update_ids are read and rewritten.
     The comparison of old and new rows is checkpointed before the store
-    changes, so a lost executor recomputes it from the same inputs, and a
-    replayed batch finds its messages already stored and changes nothing.
+    changes, so a lost executor recomputes it from the same inputs.  A batch
+    replayed after a stop finds its very messages stored; their loans are
+    listed for redo, so the tables that follow the store catch up with it.
     """
     spark = batch.sparkSession
     create_bucketed_table(spark, store_name, store_root, MESSAGE_DDL)
@@ -67,10 +68,11 @@ def fold_messages(batch: DataFrame, store_name: str, store_root: str, buckets: i
     delta = _materialize(
         merged.select("update_id", F.struct(*MESSAGE_COLUMNS).alias("__new"))
         .join(was, "update_id", "left")
-        .where(~F.col("__new").eqNullSafe(F.col("__old"))),
+        .join(first.select("update_id", F.struct(*MESSAGE_COLUMNS).alias("__sent")), "update_id")
+        .where(~F.col("__new").eqNullSafe(F.col("__old")) | F.col("__sent").eqNullSafe(F.col("__old"))),
         store_root,
     )
-    changed = delta.select("__new.*")
+    changed = delta.where(~F.col("__new").eqNullSafe(F.col("__old"))).select("__new.*")
     replace_keys(spark, store_name, store_root, "update_id", changed.select("update_id"), changed, buckets)
     new = delta.where(F.col("__old").isNull()).select("__new.*")
     replaced = delta.where(F.col("__old").isNotNull())
@@ -293,11 +295,10 @@ def run_score_refresh(
     spark = book.customers.sparkSession
     shared_root(spark)
     if not U.table_exists(spark, names["scores"]):
-        create_bucketed_table(spark, names["scores"], roots["scores"], SCORES_DDL)
         no_messages = spark.createDataFrame([], SUMMARY_DDL)
         seed = score_rows(current_book(book, no_messages))
         members = book.customers.select("member_id")
-        replace_keys(spark, names["scores"], roots["scores"], "member_id", members, seed, buckets)
+        create_seeded_table(spark, names["scores"], roots["scores"], SCORES_DDL, "member_id", members, seed, buckets)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         refresh_scores_batch(batch, book, names, roots, buckets)

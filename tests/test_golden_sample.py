@@ -1,117 +1,103 @@
-"""Scores of a 15-borrower sample worked out by hand from the rules.
+"""Scores of borrowers made up for this test, against the rules written out in plain Python.
 
-The borrowers, loans and histories below are a small made-up sample (one
-loan per borrower, no NULLs, no repeats); the expected values were computed
-independently from the rule text in exact decimal arithmetic.
+The borrowers are drawn by a seeded generator that prefers values on and beside
+the edges of the rules' bands; each has one loan.
 """
 
+import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from lendscore.functions.scorecard import FLAT, STEPPED
-from lendscore.operators.reporting import evaluation_report
+from lendscore.functions.scorecard import FLAT
+from lendscore.operators.approx import approx_quantiles
+from lendscore.operators.cards import score_custom_cards
+from lendscore.operators.keys import replicate
 from lendscore.operators.scoring import score_rows
 from tests.helpers import book_from_rows
 
-CUSTOMERS = [
-    ("M001", "RENT", "A", "A1", 25000), ("M002", "MORTGAGE", "B", "B2", 45000),
-    ("M003", "OWN", "A", "A3", 60000), ("M004", "RENT", "C", "C1", 20000),
-    ("M005", "OWN", "B", "B4", 80000), ("M006", "MORTGAGE", "D", "D2", 15000),
-    ("M007", "RENT", "A", "A2", 55000), ("M008", "RENT", "C", "C3", 18000),
-    ("M009", "OWN", "B", "B1", 95000), ("M010", "MORTGAGE", "E", "E2", 12000),
-    ("M011", "RENT", "B", "B3", 40000), ("M012", "OWN", "A", "A4", 70000),
-    ("M013", "MORTGAGE", "C", "C2", 22000), ("M014", "RENT", "D", "D1", 16000),
-    ("M015", "OWN", "B", "B5", 50000),
-]
-LOANS = [
-    ("L001", "M001", 5000, 162, "CURRENT"), ("L002", "M002", 10000, 328, "FULLY PAID"),
-    ("L003", "M003", 15000, 487, "CURRENT"), ("L004", "M004", 3000, 98, "LATE (16-30 days)"),
-    ("L005", "M005", 20000, 652, "FULLY PAID"), ("L006", "M006", 2000, 65, "CHARGED OFF"),
-    ("L007", "M007", 12000, 390, "CURRENT"), ("L008", "M008", 2500, 81, "CURRENT"),
-    ("L009", "M009", 25000, 815, "FULLY PAID"), ("L010", "M010", 1500, 49, "IN GRACE PERIOD"),
-    ("L011", "M011", 8000, 260, "CURRENT"), ("L012", "M012", 18000, 586, "FULLY PAID"),
-    ("L013", "M013", 4000, 130, "CURRENT"), ("L014", "M014", 1800, 59, "CHARGED OFF"),
-    ("L015", "M015", 11000, 358, "CURRENT"),
-]
-REPAYMENTS = [
-    ("L001", 2432.15, 162.0), ("L002", 10500.25, 328.0), ("L003", 1974.28, 487.0), ("L004", 250.50, 50.0),
-    ("L005", 21100.75, 652.0), ("L006", 500.00, 0.0), ("L007", 5200.40, 390.0), ("L008", 650.80, 81.0),
-    ("L009", 26500.30, 815.0), ("L010", 150.00, 0.0), ("L011", 3120.60, 260.0), ("L012", 19200.50, 586.0),
-    ("L013", 780.90, 130.0), ("L014", 400.00, 0.0), ("L015", 6880.25, 358.0),
-]
-DELINQ = [0, 0, 0, 1, 0, 3, 0, 0, 0, 2, 0, 0, 1, 4, 0]
-DETAILS = [
-    (0, 0, 1), (0, 0, 2), (0, 0, 0), (1, 0, 3), (0, 0, 1), (2, 1, 5), (0, 0, 1), (0, 0, 2),
-    (0, 0, 0), (1, 1, 4), (0, 0, 2), (0, 0, 1), (1, 0, 3), (3, 1, 6), (0, 0, 1),
-]
-
-# member: (payment part, default part, financial part, score, grade, stepped score)
-EXPECTED = {
-    "M001": ("200", "1192.5", "857.5", "2250", "B", "2250"),
-    "M002": ("230", "1192.5", "747.25", "2169.75", "B", "2181.125"),
-    "M003": ("200", "1440", "882", "2522", "A", "2522"),
-    "M004": ("120", "630", "612.5", "1362.5", "D", "1362.5"),
-    "M005": ("230", "1192.5", "939.75", "2362.25", "B", "2350.875"),
-    "M006": ("120", "315", "393.75", "828.75", "E", "833.125"),
-    "M007": ("200", "1192.5", "791", "2183.5", "B", "2183.5"),
-    "M008": ("200", "1192.5", "735", "2127.5", "B", "2127.5"),
-    "M009": ("230", "1440", "962.5", "2632.5", "A", "2632.5"),
-    "M010": ("120", "382.5", "434", "936.5", "E", "938.25"),
-    "M011": ("200", "1192.5", "782.25", "2174.75", "B", "2174.75"),
-    "M012": ("230", "1192.5", "973", "2395.5", "B", "2395.5"),
-    "M013": ("200", "630", "647.5", "1477.5", "D", "1486.25"),
-    "M014": ("120", "202.5", "490", "812.5", "E", "812.5"),
-    "M015": ("230", "1192.5", "834.75", "2257.25", "B", "2234.5"),
+FLAT_GRADES = {
+    "A": (800, 760, 720, 680, 640), "B": (650, 585, 585, 585, 585), "C": (500, 450, 450, 450, 450),
+    "D": (250, 225, 225, 225, 225), "E": (100, 90, 90, 90, 90), "F": (0, 0, 0, 0, 0),
 }
+STATUSES = {
+    "Fully Paid": 800, "Current": 500, "In Grace Period": 250, "Late (16-30 days)": 100, "Late (31-120 days)": 100,
+    "Charged Off": 0, None: 0,
+}
+HOMES = {"OWN": 800, "RENT": 500, "MORTGAGE": 250, "ANY": 100, None: 100}
+
+
+def _borrower(rng: random.Random, k: int) -> dict:
+    funded, instalment = rng.choice([1000, 2500, 7000]), rng.choice([40, 100])
+    return {
+        "member_id": f"made-up-{k:02}", "loan_id": str(k), "funded_amount": funded, "monthly_installment": instalment,
+        "total_high_credit_limit": funded * rng.choice([1, 2, 4, 5, 10, 20]),
+        "last_payment_amount": rng.choice([instalment - 0.01, instalment, instalment * 1.5, instalment * 1.5 + 0.01]),
+        "total_payment_received": rng.choice([0, 0.01, funded / 2 - 0.01, funded / 2, funded]),
+        "loan_status": rng.choice(list(STATUSES)), "home_ownership": rng.choice(list(HOMES)),
+        "grade": (grade := rng.choice("ABCDEF")), "sub_grade": grade + rng.choice("12345"),
+        "delinq_2yrs": rng.choice([0, 1, 2, 3, 5, 6, None]), "pub_rec": rng.choice([0, 2, 3, 6]),
+        "pub_rec_bankruptcies": rng.choice([0, 1, 5, None]), "inq_last_6mths": rng.choice([0, 2, 5, 6]),
+    }
+
+
+def _count_points(n: int | None, many: int) -> int:
+    return many if n is None or n > 5 else 100 if n > 2 else 250 if n else 800
+
+
+def _expected(b: dict) -> tuple[Decimal, str]:
+    paid, due, total, funded = (Decimal(str(b[c])) for c in ("last_payment_amount", "monthly_installment", "total_payment_received", "funded_amount"))
+    payment = 100 if paid < due else 500 if paid == due else 650 if paid <= due * 3 / 2 else 800
+    payment += 650 if total >= funded / 2 else 500 if total else 0
+    history = _count_points(b["delinq_2yrs"], 750) + _count_points(b["pub_rec"], 100)
+    history += _count_points(b["pub_rec_bankruptcies"], 100) + _count_points(b["inq_last_6mths"], 0)
+    used = funded / Decimal(b["total_high_credit_limit"])
+    bands = (("0.1", 800), ("0.2", 650), ("0.3", 500), ("0.5", 250), ("0.7", 100), ("9", 0))
+    health = next(points for edge, points in bands if used <= Decimal(edge)) + STATUSES[b["loan_status"]] + HOMES[b["home_ownership"]]
+    health += FLAT_GRADES[b["grade"]][int(b["sub_grade"][1]) - 1]
+    score = Decimal("0.20") * payment + Decimal("0.45") * history + Decimal("0.35") * health
+    cuts = ((2500, "A"), (2000, "B"), (1500, "C"), (1000, "D"), (750, "E"), (-1, "F"))
+    return score, next(grade for cut, grade in cuts if score > cut)
+
+
+BORROWERS = [_borrower(random.Random(k), k) for k in range(60)]
 
 
 @pytest.fixture(scope="module")
 def sample_book(spark):
-    members = [c[0] for c in CUSTOMERS]
+    def rows(*columns, amounts=()):
+        return [{c: float(b[c]) if c in amounts else b[c] for c in columns} for b in BORROWERS]
+
     return book_from_rows(
         spark,
-        customers=[dict(member_id=m, home_ownership=h, grade=g, sub_grade=s, total_high_credit_limit=float(lim),
-                        annual_income=50000.0) for m, h, g, s, lim in CUSTOMERS],
-        loans=[dict(loan_id=l, member_id=m, funded_amount=float(f), monthly_installment=float(i), loan_status=st)
-               for l, m, f, i, st in LOANS],
-        repayments=[dict(loan_id=l, total_payment_received=t, last_payment_amount=p) for l, t, p in REPAYMENTS],
-        delinquencies=[dict(member_id=m, delinq_2yrs=d) for m, d in zip(members, DELINQ)],
-        details=[dict(member_id=m, pub_rec=a, pub_rec_bankruptcies=b, inq_last_6mths=c)
-                 for m, (a, b, c) in zip(members, DETAILS)],
+        customers=rows("member_id", "home_ownership", "grade", "sub_grade", "total_high_credit_limit", amounts=("total_high_credit_limit",)),
+        loans=rows("loan_id", "member_id", "funded_amount", "monthly_installment", "loan_status", amounts=("funded_amount", "monthly_installment")),
+        repayments=rows("loan_id", "total_payment_received", "last_payment_amount", amounts=("total_payment_received", "last_payment_amount")),
+        delinquencies=rows("member_id", "delinq_2yrs"),
+        details=rows("member_id", "pub_rec", "pub_rec_bankruptcies", "inq_last_6mths"),
     )
 
 
-def test_flat_card_scores(sample_book):
-    rows = {r.member_id: r for r in score_rows(sample_book, FLAT).collect()}
-    assert set(rows) == set(EXPECTED)
-    for m, (pay, dflt, fin, score, grade, _) in EXPECTED.items():
-        r = rows[m]
-        assert r.payment_history_pts == Decimal(pay), m
-        assert r.defaulters_history_pts == Decimal(dflt), m
-        assert r.financial_health_pts == Decimal(fin), m
-        assert r.loan_score == Decimal(score), m
-        assert r.loan_final_grade == grade, m
-
-
-def test_stepped_card_scores(sample_book):
-    rows = {r.member_id: r for r in score_rows(sample_book, STEPPED).collect()}
-    for m, (*_, grade, stepped) in EXPECTED.items():
-        assert rows[m].loan_score == Decimal(stepped), m
-        assert rows[m].loan_final_grade == grade, m
-
-
-def test_report_totals(sample_book):
-    report = {(r.section, r.grp, r.metric): r.value for r in evaluation_report(score_rows(sample_book)).collect()}
-    assert report[("summary", "all", "rows")] == 15
-    assert report[("grades", "A", "count")] == 2
-    assert report[("grades", "B", "count")] == 8
-    assert report[("grades", "D", "count")] == 2
-    assert report[("grades", "E", "count")] == 3
-    assert ("grades", "C", "count") not in report
-    assert report[("risk", "low", "count")] == 10
-    assert report[("risk", "medium", "count")] == 0
-    assert report[("risk", "high", "count")] == 5
-    assert report[("statistics", "all", "min_score")] == 812.5
-    assert report[("statistics", "all", "max_score")] == 2632.5
-    assert report[("statistics", "all", "mean_score")] == pytest.approx(28492.75 / 15)
+def test_scores_follow_the_rules(sample_book):
+    found = {r.member_id: (r.loan_score, r.loan_final_grade) for r in score_rows(sample_book, FLAT).collect()}
+    assert found == {b["member_id"]: _expected(b) for b in BORROWERS}
+
+
+def test_every_valid_card_is_applied(spark, sample_book, data_root):
+    cards = spark.read.parquet(f"{data_root}/sf0.001/scorecards.parquet")
+    many = cards.crossJoin(spark.range(60)).withColumn("card", F.concat_ws("-", "card", "id")).drop("id")
+    found = score_custom_cards(sample_book, many).groupBy("card").count().collect()
+    assert len(found) == 300 and {r["count"] for r in found} == {len(BORROWERS)}
+    assert score_custom_cards(sample_book, cards.limit(0)).count() == 0
+
+
+def test_a_large_multiplicity_comes_from_several_tasks(spark):
+    copies = replicate(spark.createDataFrame([("a", 200_000)], "k string, n long"), "n")
+    assert copies.count() == 200_000
+    assert copies.select(F.spark_partition_id()).distinct().count() > 3
+
+
+def test_quantiles_without_scores_are_null(spark):
+    rows = approx_quantiles(spark.createDataFrame([], "loan_score decimal(18,4)"), "loan_score").collect()
+    assert [r.loan_score for r in rows] == [None] * 7

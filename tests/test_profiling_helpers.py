@@ -43,7 +43,7 @@ def test_quality_gate_counts_missing_columns(spark):
     }
 
 
-def test_predicate_counts_keeps_only_violations(spark):
+def test_predicate_counts_lists_every_check(spark):
     df = spark.createDataFrame([("CAL",), ("CA",), (None,)], "s string")
     out = profiling.predicate_counts(df, {"long": F.length("s") > 2, "never": F.lit(False)})
-    assert [(r.check_name, r.violations) for r in out.collect()] == [("long", 1)]
+    assert [(r.check_name, r.violations) for r in out.collect()] == [("long", 1), ("never", 0)]
