@@ -29,6 +29,7 @@ from lendscore.llm.shared import stored
 
 CHUNKS, CHUNK = 6, 4
 BLOCK = 256
+FILTER_BITS = 1 << 25
 _FACTORS = mix(np.arange(1, CHUNKS * CHUNK + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -90,11 +91,35 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "n_shingles", "whole", "keys"])
 
 
-def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = [shingle_set(text or b"").tobytes() for text in batch.column(4).to_pylist()]
-        names = ["component", "parts", "doc_id", "own", "shingles"]
-        yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(sets, pa.binary())], names=names)
+def _marked(nodes: DataFrame) -> np.ndarray:
+    """A bit for each hash of a node's id: FILTER_BITS bits, however many nodes there are."""
+    bit = _bit("node") + 1
+    found = nodes.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")
+    )
+    marked = np.zeros(FILTER_BITS, dtype=bool)
+    for row in found.collect():
+        bits = np.unpackbits(np.frombuffer(row["bits"], np.uint8), bitorder="little").astype(bool)
+        marked[(row["bucket"] - 1) * len(bits) : row["bucket"] * len(bits)] = bits
+    return marked
+
+
+def _bit(column: str):
+    return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+
+
+def _shingles_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """doc_id and shingles of the nodes' texts, and of few others: most are left out before anything is shuffled."""
+    marked = texts.sparkSession.sparkContext.broadcast(np.packbits(_marked(nodes)))
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.unpackbits(marked.value).astype(bool)
+        for batch in batches:
+            rows = batch.filter(pa.array(wanted[batch.column(1).to_numpy()]))
+            sets = [shingle_set(text or b"").tobytes() for text in rows.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
+
+    return texts.select("doc_id", _bit("doc_id").alias("bit"), "text").mapInArrow(shingles, "doc_id long, shingles binary")
 
 
 def _confirm(percent: int):
@@ -153,8 +178,6 @@ def _confirmed(texts: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     parts = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     members = groups.join(parts, "component").select(F.col("node").alias("doc_id"), "component", "parts", own.alias("own"))
-    sets = texts.join(members, "doc_id").select("component", "parts", "doc_id", "own", "text").mapInArrow(
-        _shingles, "component long, parts int, doc_id long, own int, shingles binary"
-    )
+    sets = _shingles_of(groups, texts).join(members, "doc_id").select("component", "parts", "doc_id", "own", "shingles")
     pieces = block_pairs(sets, ["component"], "parts", "own")
     return pieces.mapInArrow(each_piece(3, _confirm(percent)), "a long, b long")
