@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendscore.llm.shared import stored
+
 #: Shorter lines count as repeats only if they are equal.
 SHORTEST = 30
 
@@ -80,7 +82,7 @@ def without_repeated_lines(docs: DataFrame, edits: int = 2) -> DataFrame:
     """
     lines = document_lines(docs.select("doc_id", "text"))
     firsts = lines.groupBy("id").agg(F.min("place").alias("first"))
-    links = near_lines(lines, edits)
+    links = stored(near_lines(lines, edits), "line_links")
     links = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     nearest = links.join(firsts, links.b == firsts.id).groupBy("a").agg(F.min("first").alias("near"))
     earliest = firsts.join(nearest, firsts.id == nearest.a, "left").select("id", F.least("first", "near").alias("earliest"))
