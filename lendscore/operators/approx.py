@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 QUANTILE_PROBABILITIES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
@@ -28,6 +28,26 @@ def approx_quantiles(df: DataFrame, col: str, probabilities=QUANTILE_PROBABILITI
     ).select(F.col("probability").cast("double"), F.col("value").cast(dtype).alias(col))
 
 
+def counted_quantiles(df: DataFrame, col: str, copies: str, probabilities=QUANTILE_PROBABILITIES) -> DataFrame:
+    """Percentiles of ``col`` where each row stands for ``copies`` rows: one row per probability.
+
+    The value at rank ceil(probability x n), so exact; NULL without values.
+    For columns with few distinct values, such as scores made of rule points:
+    the running count over the distinct values is kept in one task.
+    """
+    probs = [float(p) for p in probabilities]
+    values = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.sum(copies).alias("__n"))
+    up_to = F.sum("__n").over(Window.partitionBy().orderBy(col).rowsBetween(Window.unboundedPreceding, 0))
+    ranked = values.select(col, up_to.alias("__upto"), F.sum("__n").over(Window.partitionBy()).alias("__all"))
+    found = ranked.agg(*[
+        F.min(F.when(F.col("__upto") >= F.ceil(F.col("__all") * p), F.col(col))).alias(f"__q{i}")
+        for i, p in enumerate(probs)
+    ])
+    return found.select(F.inline(F.array(*[
+        F.struct(F.lit(p).alias("probability"), F.col(f"__q{i}").alias(col)) for i, p in enumerate(probs)
+    ])))
+
+
 def top_values(df: DataFrame, col: str, k: int = 20, count_name: str = "approx_count") -> DataFrame:
     """The ``k`` most frequent non-NULL values of ``col``, ties by value.
 

@@ -17,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendscore.functions.cleaning import restrict_category
+from lendscore.session import fresh_path
 from lendscore.sources.tables import ServicedBook
 
 NUMERIC = (
@@ -25,14 +27,14 @@ NUMERIC = (
     "delinq_rows", "max_delinq_2yrs", "max_pub_rec", "max_bankruptcies", "max_inq_last_6mths",
 )
 CATEGORICAL = ("grade", "home_ownership", "loan_purpose")
+HOME_OWNERSHIP = ("MORTGAGE", "RENT", "OWN", "ANY", "OTHER", "NONE")
 
 
 def default_label(status: F.Column) -> F.Column:
-    """1 for charged-off or defaulted loans, 0 for other known statuses, NULL when unknown."""
+    """1 for charged-off or defaulted loans, 0 for fully paid ones, NULL while the outcome is open or unknown."""
     s = F.lower(status)
-    return F.when(s.isNull(), F.lit(None)).when(
-        s.contains("charged off") | s.contains("default"), F.lit(1.0)
-    ).otherwise(F.lit(0.0))
+    lost = s.contains("charged off") | s.contains("default")
+    return F.when(lost, F.lit(1.0)).when(s.contains("fully paid"), F.lit(0.0))
 
 
 def loan_features(book: ServicedBook) -> DataFrame:
@@ -42,7 +44,7 @@ def loan_features(book: ServicedBook) -> DataFrame:
         F.avg("emp_length").alias("emp_length"),
         F.avg("total_high_credit_limit").alias("total_high_credit_limit"),
         F.min("grade").alias("grade"),
-        F.min(F.upper(F.trim("home_ownership"))).alias("home_ownership"),
+        F.min(restrict_category(F.upper(F.trim("home_ownership")), HOME_OWNERSHIP, "OTHER")).alias("home_ownership"),
     )
     delinq = book.delinquencies.groupBy("member_id").agg(
         F.count(F.lit(1)).alias("delinq_rows"), F.max("delinq_2yrs").alias("max_delinq_2yrs")
@@ -54,7 +56,8 @@ def loan_features(book: ServicedBook) -> DataFrame:
     )
     loans = book.loans.select(
         "loan_id", "member_id", "loan_amount", "funded_amount", "loan_term_years", "intrest_rate",
-        "monthly_installment", "loan_purpose", default_label(F.col("loan_status")).alias("label"),
+        "monthly_installment", restrict_category(F.col("loan_purpose")).alias("loan_purpose"),
+        default_label(F.col("loan_status")).alias("label"),
     )
     out = loans.join(borrowers, "member_id", "left").join(delinq, "member_id", "left").join(details, "member_id", "left")
     out = out.withColumn("delinq_rows", F.coalesce(F.col("delinq_rows"), F.lit(0)))
@@ -97,5 +100,12 @@ def score_default_risk(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def default_risk(book: ServicedBook) -> DataFrame:
+    """Every loan's probability; the model learns from finished loans that aren't held out.
+
+    The features are written once: fitting reads them several times.
+    """
     features = loan_features(book)
+    path = fresh_path(features.sparkSession, "default_risk", "features")
+    features.write.parquet(path)
+    features = features.sparkSession.read.schema(features.schema).parquet(path)
     return score_default_risk(fit_default_model(features), features)

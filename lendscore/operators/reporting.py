@@ -5,6 +5,9 @@ over the scores that leaves at most seven rows (grades A-F and unscored).
 Shares, bands and per-grade averages are then computed on that tiny table,
 so a whole evaluation report costs one scan of the scores.
 Averages of decimals are exact (sum / count) before half-even rounding.
+
+Scores may come as full rows or as distinct rows with a ``copies`` column that
+says how many rows each stands for; both give the same report.
 """
 
 from __future__ import annotations
@@ -14,9 +17,14 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendscore.operators.scoring import COPIES
+
 GRADES = ("A", "B", "C", "D", "E", "F")
 UNSCORED = "unscored"
 
+# Type of exact sums of score parts.
+TOTAL = "decimal(28,4)"
+
 PARTS = {
     "avg_payment_history": "payment_history_pts",
     "avg_defaulter_history": "defaulters_history_pts",
@@ -35,11 +43,31 @@ def grade_label(c: Column) -> Column:
     return F.coalesce(c, F.lit(UNSCORED))
 
 
+def _rows(scores: DataFrame, having: str | None = None) -> Column:
+    """How many score rows there are, or how many with a value in the column ``having``."""
+    copies = F.col(COPIES) if COPIES in scores.columns else F.lit(1).cast("bigint")
+    if having is not None:
+        copies = F.when(F.col(having).isNotNull(), copies)
+    return F.coalesce(F.sum(copies), F.lit(0).cast("bigint"))
+
+
+def _total(scores: DataFrame, col: str) -> Column:
+    """Exact sum of a score column over all rows."""
+    if COPIES not in scores.columns:
+        return F.sum(col).cast(TOTAL)
+    return F.sum((F.col(col) * F.col(COPIES).cast("decimal(18,0)")).cast(TOTAL)).cast(TOTAL)
+
+
+def _mean(total: Column, n: Column) -> Column:
+    """sum / count to 8 places; NULL without values."""
+    return F.when(n > 0, (total / n.cast("decimal(20,0)")).cast("decimal(22,8)")).cast("double")
+
+
 def grade_rollup(scores: DataFrame) -> DataFrame:
     """Per final grade (NULL as 'unscored'): row count and exact sums, counts, min and max of the parts."""
-    aggs = [F.count(F.lit(1)).alias("row_count")]
-    for name, col in PARTS.items():
-        aggs += [F.sum(col).alias(f"sum_{col}"), F.count(col).alias(f"n_{col}")]
+    aggs = [_rows(scores).alias("row_count")]
+    for col in PARTS.values():
+        aggs += [_total(scores, col).alias(f"sum_{col}"), _rows(scores, col).alias(f"n_{col}")]
     aggs += [F.min("loan_score").alias("min_score"), F.max("loan_score").alias("max_score")]
     return scores.groupBy(grade_label(F.col("loan_final_grade")).alias("loan_final_grade")).agg(*aggs)
 
@@ -47,7 +75,7 @@ def grade_rollup(scores: DataFrame) -> DataFrame:
 def grade_counts(scores: DataFrame) -> DataFrame:
     """Rows per final grade, NULL as 'unscored' (needs only the grade column)."""
     return scores.groupBy(grade_label(F.col("loan_final_grade")).alias("loan_final_grade")).agg(
-        F.count(F.lit(1)).alias("row_count")
+        _rows(scores).alias("row_count")
     )
 
 
@@ -72,7 +100,7 @@ def grade_distribution(scores: DataFrame) -> DataFrame:
 def score_statistics(scores: DataFrame) -> DataFrame:
     """Mean, minimum and maximum of the non-NULL loan scores (NULL when there are none)."""
     return scores.agg(
-        F.avg("loan_score").cast("double").alias("mean_score"),
+        _mean(_total(scores, "loan_score"), _rows(scores, "loan_score")).alias("mean_score"),
         F.min("loan_score").alias("min_score"),
         F.max("loan_score").alias("max_score"),
     )
@@ -145,7 +173,7 @@ def member_summary(scores: DataFrame) -> DataFrame:
     """Per borrower: distinct scores, their average, min and max, and the sorted distinct grades."""
     return scores.groupBy("member_id").agg(
         F.count_distinct("loan_score").alias("total_loan_scores"),
-        F.avg("loan_score").cast("double").alias("avg_member_score"),
+        _mean(_total(scores, "loan_score"), _rows(scores, "loan_score")).alias("avg_member_score"),
         F.min("loan_score").alias("min_member_score"),
         F.max("loan_score").alias("max_member_score"),
         F.sort_array(F.collect_set("loan_final_grade")).alias("grades"),
@@ -186,14 +214,14 @@ def evaluation_report(scores: DataFrame) -> DataFrame:
 
     rows = total_of("row_count", "bigint")
     scored = total_of("n_loan_score", "bigint")
-    score_sum = total_of("sum_loan_score", "decimal(38,4)")
+    score_sum = total_of("sum_loan_score", TOTAL)
     summary = F.array(_metric("summary", "all", "rows", rows))
     grades = F.flatten(F.transform(g, lambda x: F.array(
         _metric("grades", x["loan_final_grade"], "count", x["row_count"]),
         _metric("grades", x["loan_final_grade"], "percent", _percent(x["row_count"], rows)),
     )))
     stats = F.array(
-        _metric("statistics", "all", "mean_score", F.when(scored > 0, score_sum / scored.cast("decimal(20,0)"))),
+        _metric("statistics", "all", "mean_score", _mean(score_sum, scored)),
         _metric("statistics", "all", "min_score", F.array_min(F.transform(g, lambda x: x["min_score"]))),
         _metric("statistics", "all", "max_score", F.array_max(F.transform(g, lambda x: x["max_score"]))),
     )

@@ -43,6 +43,9 @@ SCORE_COLUMNS = (
     "loan_final_grade",
 )
 
+# How many equal rows a row of score_groups stands for.
+COPIES = "copies"
+
 POINT_COLUMNS = (
     "last_payment_pts",
     "total_payment_pts",
@@ -217,12 +220,20 @@ def _multiset(df: DataFrame, keys: list[str], cols: list[str], weight: str | Non
 
 
 def score_rows(book: ServicedBook, card=FLAT, spotless: bool = False, cards: Column | None = None) -> DataFrame:
-    """Borrower-grain scores: one row per financial-health combination.
+    """Borrower-grain scores: one row per financial-health combination (see :func:`score_groups`)."""
+    groups = score_groups(book, card, spotless, cards)
+    return replicate(groups, COPIES).drop(COPIES)
+
+
+def score_groups(book: ServicedBook, card=FLAT, spotless: bool = False, cards: Column | None = None) -> DataFrame:
+    """The distinct rows of :func:`score_rows`, each with the number of its copies.
+
+    Reports aggregate these instead of the full rows.
 
     Borrowers repeated in the borrower table are excluded first.  Each part is
     weighted on its own stage's rows and reduced to (member_id, part,
     multiplicity); the per-borrower join then touches distinct values only,
-    and :func:`replicate` restores exactly the rows of the full combination
+    and the product of the multiplicities counts the rows of the full combination
     join.  A borrower with many loans therefore costs a few aggregate rows in
     the shuffles instead of the product of its row counts.
 
@@ -318,12 +329,12 @@ def score_rows(book: ServicedBook, card=FLAT, spotless: bool = False, cards: Col
         pay_ms.withColumnRenamed("__n", "__n_pay")
         .join(dflt_ms.withColumnRenamed("__n", "__n_dflt"), keys)
         .join(fin_ms.withColumnRenamed("__n", "__n_fin"), keys)
-        .withColumn("__count", F.col("__n_pay") * F.col("__n_dflt") * F.col("__n_fin"))
+        .withColumn(COPIES, F.col("__n_pay") * F.col("__n_dflt") * F.col("__n_fin"))
     )
-    scored = replicate(grade_scores(combos, p), "__count")
+    scored = grade_scores(combos, p)
     if cards is not None:
-        return scored.select(F.col(CARD_COL).getField("card").alias("card"), *SCORE_COLUMNS)
-    return scored.select(*SCORE_COLUMNS)
+        return scored.select(F.col(CARD_COL).getField("card").alias("card"), *SCORE_COLUMNS, COPIES)
+    return scored.select(*SCORE_COLUMNS, COPIES)
 
 
 # ---------------------------------------------------------------- loan-grain scores
@@ -341,7 +352,8 @@ def loan_grain_inputs(book: ServicedBook) -> DataFrame:
         ["home_ownership", "total_high_credit_limit", "grade", "sub_grade"],
     )
     keys = good.select("member_id")
-    loans = one_distinct_row(book.loans.join(keys, "member_id", "left_semi"), "loan_id")
+    # Differing rows of a loan are found among all its rows, whoever the borrower.
+    loans = one_distinct_row(book.loans, "loan_id").join(keys, "member_id", "left_semi")
     dq = one_distinct_row(book.delinquencies.join(keys, "member_id", "left_semi"), "member_id")
     det = one_distinct_row(book.details.join(keys, "member_id", "left_semi"), "member_id")
     rep = latest_distinct_row(book.repayments, "loan_id", "ingest_date")

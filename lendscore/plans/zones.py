@@ -121,8 +121,11 @@ def write_raw_zone(extract: DataFrame, zones: Zones, num_files: int | None = Non
 
 
 def read_raw(spark: SparkSession, zones: Zones, name: str) -> DataFrame:
-    """A raw table read back against its declared schema, bound by position."""
-    return read_csv_typed(spark, zones.raw(name), RAW_DDL[name])
+    """A raw table read back against its declared schema, bound by position.
+
+    Text may hold line breaks; the part files are small enough for a task each.
+    """
+    return read_csv_typed(spark, zones.raw(name), RAW_DDL[name], multi_line=True)
 
 
 # ---------------------------------------------------------------- clean

@@ -11,7 +11,7 @@ from lendscore.operators.keys import key_counts
 from lendscore.plans import zones as Z
 from lendscore.queries.common import database_name, run_root, table
 from lendscore.schemas import MEMBER_KEY_COLUMNS
-from lendscore.sources.files import read_csv_inferred, read_csv_typed, write_table
+from lendscore.sources.files import read_csv_inferred, write_table
 from lendscore.sources.tables import read_as_stored
 
 CATEGORICAL = ("emp_length", "home_ownership", "addr_state", "term", "loan_status", "purpose")
@@ -241,13 +241,13 @@ def scan_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract written as CSV with a header, read back with inferred column types."""
     path = run_root(spark, data_dir, "extract_csv")
     write_table(extract(spark, data_dir), path, "csv")
-    return read_csv_inferred(spark, path)
+    return read_csv_inferred(spark, path, multi_line=True)
 
 
 def scan_csv_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw loan table read back against its declared schema, renamed by position."""
     z = _raw_zone(spark, data_dir)
-    return read_csv_typed(spark, z.raw("loans"), Z.RAW_DDL["loans"])
+    return Z.read_raw(spark, z, "loans")
 
 
 def sql_over_views(spark: SparkSession, data_dir: str, sql: str | None = None) -> DataFrame:

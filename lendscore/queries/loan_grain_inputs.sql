@@ -2,7 +2,7 @@
 -- counted once, loans and borrowers with differing rows left out, latest repayment row per loan.
 WITH bad AS (SELECT member_id FROM borrowers GROUP BY member_id HAVING count(*) > 1),
 c AS (SELECT * FROM borrowers WHERE member_id NOT IN (SELECT member_id FROM bad)),
-lb AS (SELECT DISTINCT * FROM loan_book WHERE member_id IN (SELECT member_id FROM c)),
+lb AS (SELECT DISTINCT * FROM loan_book),
 lb1 AS (SELECT * FROM lb WHERE loan_id IN (SELECT loan_id FROM lb GROUP BY loan_id HAVING count(*) = 1)),
 dq AS (SELECT DISTINCT * FROM delinquency_records WHERE member_id IN (SELECT member_id FROM c)),
 dq1 AS (SELECT * FROM dq WHERE member_id IN (SELECT member_id FROM dq GROUP BY member_id HAVING count(*) = 1)),

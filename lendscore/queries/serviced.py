@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscore.functions.scorecard import FLAT
-from lendscore.operators import approx, cards, profiling, reporting, scoring
+from lendscore.operators import approx, cards, profiling, reporting, schedule, scoring, separation
 from lendscore.operators.clean import fill_zero as fill_zero_op
 from lendscore.operators.clean import forward_fill, impute_mean as impute_mean_op
 from lendscore.operators.keys import key_counts
@@ -25,6 +25,11 @@ def portfolio_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_rows(book(spark, data_dir), FLAT)
 
 
+def grouped_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct rows of :func:`portfolio_scores` with their number of copies, for reports."""
+    return scoring.score_groups(book(spark, data_dir), FLAT)
+
+
 # ---------------------------------------------------------------- quality
 
 REQUIRED_COLUMNS = {
@@ -163,15 +168,15 @@ def score_custom_card(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def grade_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reporting.grade_distribution(portfolio_scores(spark, data_dir))
+    return reporting.grade_distribution(grouped_scores(spark, data_dir))
 
 
 def score_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reporting.score_statistics(portfolio_scores(spark, data_dir))
+    return reporting.score_statistics(grouped_scores(spark, data_dir))
 
 
 def criteria_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reporting.criteria_by_grade(portfolio_scores(spark, data_dir))
+    return reporting.criteria_by_grade(grouped_scores(spark, data_dir))
 
 
 def high_risk_loans(spark: SparkSession, data_dir: str, threshold: str = "D") -> DataFrame:
@@ -187,19 +192,19 @@ def loans_by_grade(spark: SparkSession, data_dir: str, grades=("C",)) -> DataFra
 
 
 def risk_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reporting.risk_bands(portfolio_scores(spark, data_dir))
+    return reporting.risk_bands(grouped_scores(spark, data_dir))
 
 
 def member_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reporting.member_summary(portfolio_scores(spark, data_dir))
+    return reporting.member_summary(grouped_scores(spark, data_dir))
 
 
 def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reporting.evaluation_report(portfolio_scores(spark, data_dir))
+    return reporting.evaluation_report(grouped_scores(spark, data_dir))
 
 
 def export_metrics(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
-    report = reporting.evaluation_report(portfolio_scores(spark, data_dir))
+    report = reporting.evaluation_report(grouped_scores(spark, data_dir))
     return portfolio.export_metrics(report, run_root(spark, data_dir, f"metrics_{fmt}"), fmt)
 
 
@@ -217,7 +222,7 @@ def grade_by_issue_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_quantiles(portfolio_scores(spark, data_dir), "loan_score")
+    return approx.counted_quantiles(grouped_scores(spark, data_dir), "loan_score", scoring.COPIES)
 
 
 def repayment_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,6 +242,16 @@ def repayment_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cash_flow_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Principal and interest that the serviced loans owe by contract in each month."""
+    return schedule.cash_flow_schedule(table(spark, data_dir, "loan_book"))
+
+
+def rule_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each scoring rule's points tell repaid loans from lost ones."""
+    return separation.rule_separation(scoring.loan_grain_points(scoring.loan_grain_inputs(book(spark, data_dir))))
+
+
 def vintage_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort performance of the serviced loans by issue year."""
     return reporting.vintage_performance(table(spark, data_dir, "loan_book"))

@@ -10,6 +10,9 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Tables that this process registered, by folder.
+_registered: dict[str, set[str]] = {}
+
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -54,9 +57,17 @@ def register_external_table(spark: SparkSession, name: str, path: str, ddl: str)
     """(Re)register ``name`` as a typed Parquet table over ``path`` without copying data."""
     drop_table(spark, name)
     spark.sql(f"CREATE TABLE {_check(name)} ({ddl}) USING parquet LOCATION {_quote_path(path)}")
+    _registered.setdefault(path.rstrip("/"), set()).add(name)
     return read_current(spark, name)
 
 
+def refresh_tables_at(spark: SparkSession, path: str) -> None:
+    """After a folder's files were replaced: let the tables over it, and views over those, find the new ones."""
+    for name in _registered.get(path.rstrip("/"), ()):
+        if spark.catalog.tableExists(name):
+            spark.catalog.refreshTable(name)
+
+
 def publish_view(spark: SparkSession, name: str, select_sql: str) -> DataFrame:
     """Create or replace a permanent view; it is re-planned on every read, so always current."""
     spark.sql(f"CREATE OR REPLACE VIEW {_check(name)} AS {select_sql}")

@@ -11,12 +11,17 @@ RAW_TABLES = ("customers", "loans", "repayments", "defaulters")
 
 
 def extract_stream(spark: SparkSession, folder: str, fmt: str = "parquet", files_per_batch: int | None = None) -> DataFrame:
-    """New extract files of ``folder`` as a stream, read with the declared extract schema."""
+    """New extract files of ``folder`` as a stream, read with the declared extract schema.
+
+    CSV files must have exactly the declared columns in their order; others
+    fail the stream instead of giving shifted values.  Load them with
+    :func:`lendscore.sources.files.read_csv_by_name`.
+    """
     reader = spark.readStream.schema(EXTRACT_DDL)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if fmt == "csv":
-        return reader.options(header="true", multiLine="true", ignoreLeadingWhiteSpace="false",
+        return reader.options(header="true", enforceSchema="false", escape='"', ignoreLeadingWhiteSpace="false",
                               ignoreTrailingWhiteSpace="false").csv(folder)
     return reader.parquet(folder)
 

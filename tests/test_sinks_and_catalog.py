@@ -66,8 +66,7 @@ def test_view_follows_files_and_snapshot_stays(spark, tmp_path):
     snap = catalog.publish_snapshot(spark.sql(sql), "pub_test.s")
     assert view.count() == 2 and snap.count() == 2
     _tables(spark, root, 3)
-    spark.catalog.refreshTable("pub_test.l")
-    assert catalog.read_current(spark, "pub_test.v").count() == 4
+    assert spark.table("pub_test.v").count() == 4
     assert catalog.read_current(spark, "pub_test.s").count() == 2
     catalog.publish_snapshot(spark.sql(sql), "pub_test.s")
     assert catalog.read_current(spark, "pub_test.s").count() == 4
