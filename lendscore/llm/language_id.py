@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lendscore.llm.hashing import mix
 from lendscore.llm.samples import per_class
+from lendscore.llm.shared import tidy
 
 UNKNOWN = "und"
 #: Families of ISO 639-1 codes; a language that is not listed is a family of its own.
@@ -134,7 +135,7 @@ def train(docs: DataFrame, most: int = 400) -> LanguageModel:
             )
 
     sample = per_class(docs.where("lang is not null and text is not null").select("doc_id", "lang", "text"), "lang", most)
-    rows = sample.select("lang", "text").mapInArrow(profiles, "lang string, profile binary").collect()
+    rows = sample.select("lang", "text").mapInArrow(tidy(profiles), "lang string, profile binary").collect()
     if not rows:
         return LanguageModel(Votes([]), {})
     rows.sort(key=lambda r: (r["lang"], bytes(r["profile"])))
@@ -159,4 +160,4 @@ def identify_languages(docs: DataFrame, held_out: Column, most: int = 400) -> Da
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], names=["doc_id", "held_out", "lang_pred", "score"])
 
     rows = docs.select("doc_id", held_out.alias("held_out"), "text")
-    return rows.mapInArrow(predict, "doc_id long, held_out boolean, lang_pred string, score double")
+    return rows.mapInArrow(tidy(predict), "doc_id long, held_out boolean, lang_pred string, score double")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from lendscore.llm.blocks import block_pairs, each_piece
 from lendscore.llm.components import components
 from lendscore.llm.hashing import mix, shingle_set
-from lendscore.llm.shared import stored
+from lendscore.llm.shared import stored, tidy
 
 CHUNKS, CHUNK = 6, 4
 BLOCK = 256
@@ -119,7 +119,7 @@ def _shingles_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
             sets = [shingle_set(text or b"").tobytes() for text in rows.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
 
-    return texts.select("doc_id", _bit("doc_id").alias("bit"), "text").mapInArrow(shingles, "doc_id long, shingles binary")
+    return texts.select("doc_id", _bit("doc_id").alias("bit"), "text").mapInArrow(tidy(shingles), "doc_id long, shingles binary")
 
 
 def _confirm(percent: int):
@@ -152,7 +152,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     described = stored(
-        texts.mapInArrow(_describe, "doc_id long, n_shingles long, whole binary, keys array<long>"), "signatures"
+        texts.mapInArrow(tidy(_describe), "doc_id long, n_shingles long, whole binary, keys array<long>"), "signatures"
     )
     # Texts with equal sets are one node from here on.
     nodes = described.where("n_shingles > 0").groupBy("whole").agg(F.min("doc_id").alias("node"))
@@ -180,4 +180,4 @@ def _confirmed(texts: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     members = groups.join(parts, "component").select(F.col("node").alias("doc_id"), "component", "parts", own.alias("own"))
     sets = _shingles_of(groups, texts).join(members, "doc_id").select("component", "parts", "doc_id", "own", "shingles")
     pieces = block_pairs(sets, ["component"], "parts", "own")
-    return pieces.mapInArrow(each_piece(3, _confirm(percent)), "a long, b long")
+    return pieces.mapInArrow(tidy(each_piece(3, _confirm(percent))), "a long, b long")

@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendscore.llm.shared import tidy
 from lendscore.llm.tokens import text_encoder
 
 WINDOW = 1024
@@ -86,7 +87,7 @@ def step_groups(contexts: list[int], group_tokens: int) -> list[int]:
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: str, end_id: int = 0, block_tokens: int = 4 << 20, group_tokens: int = 256 << 10
+    docs: DataFrame, tokenizer: str, end_id: int = 0, block_tokens: int = 1 << 20, group_tokens: int = 256 << 10
 ) -> DataFrame:
     """Tokenize whole documents and pack them; one row per piece, with its ids (little-endian, 32 bits each).
 
@@ -130,4 +131,4 @@ def pack_documents(
         names = [x.split()[0] for x in SCHEMA.split(", ")]
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=names)
 
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(pack, SCHEMA)
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(tidy(pack), SCHEMA)
