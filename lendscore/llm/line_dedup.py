@@ -3,8 +3,8 @@
 A segment-partition edit join: a line is cut into one more segment than edits
 are allowed, so a line within that distance holds one of its segments unchanged,
 shifted by at most the edits.  Segments are looked up by a hash of their text,
-their number and the line's length; pairs found so are confirmed by their edit
-distance, computed in a band as wide as the allowed edits.
+their number and the line's length; lines that meet so are confirmed by their
+edit distance, computed in a band as wide as the allowed edits.
 """
 
 from __future__ import annotations
@@ -33,15 +33,16 @@ def own_keys(line: Column, length: Column, edits: int) -> list[Column]:
     return [_key(line, length, i, *_segment(i, edits + 1, length)) for i in range(edits + 1)]
 
 
-def probe_keys(line: Column, length: Column, edits: int) -> list[Column]:
-    """Keys under which equally long or shorter lines within ``edits`` of this one keep a segment."""
+def shifted_keys(line: Column, length: Column, edits: int) -> list[Column]:
+    """Further keys under which equally long or shorter lines within ``edits`` of this one keep a segment."""
     keys = []
     for shorter in range(edits + 1):
         for i in range(edits + 1):
             # Up to i edits lie before the segment and up to edits - i behind it.
             for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
-                start, size = _segment(i, edits + 1, length - shorter)
-                keys.append(_key(line, length - shorter, i, start + shift, size))
+                if shorter or shift:
+                    start, size = _segment(i, edits + 1, length - shorter)
+                    keys.append(_key(line, length - shorter, i, start + shift, size))
     return keys
 
 
@@ -54,21 +55,45 @@ def document_lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def near_lines(lines: DataFrame, edits: int) -> DataFrame:
-    """Pairs (a, b) of ids of different lines within ``edits`` of each other."""
-    length = F.char_length("line")
-    long = lines.where(length >= SHORTEST)
-    line = F.col("line")
-    own = long.select("id", F.explode(F.array(*own_keys(line, length, edits))).alias("key")).distinct()
-    probes = long.select("id", F.explode(F.array(*probe_keys(line, length, edits))).alias("key")).distinct()
-    pairs = own.withColumnRenamed("id", "a").join(probes.withColumnRenamed("id", "b"), "key").where("a <> b")
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = long.join(wanted, "id", "left_semi").groupBy("id").agg(F.first("line").alias("line"))
-    both = pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a").join(
-        texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b"
+def _live_keys(lines: DataFrame, edits: int) -> DataFrame:
+    """key, id, own: the keys that a line shares with another one, and whether it is under its own segments there.
+
+    Every line is looked up once, however often it repeats.  A key's holders
+    are met by their smallest and largest id only, so no pairs arise.
+    """
+    line, length = F.col("line"), F.char_length("line")
+    keys = own_keys(line, length, edits) + shifted_keys(line, length, edits)
+    names = [f"key_{i}" for i in range(len(keys))]
+    once = lines.where(length >= SHORTEST).groupBy("id").agg(*[F.min(k).alias(n) for k, n in zip(keys, names, strict=True)])
+    holders = once.select("id", F.explode(F.array(*names[: edits + 1])).alias("key"))
+    holders = holders.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    probes = once.select("id", F.posexplode(F.array(*names)).alias("at", "key"))
+    probes = probes.select("id", "key", (F.col("at") <= edits).alias("own"))
+    met = stored(probes.join(holders, "key").where("id <> low or id <> high"), "line_keys")
+    # A key's only holder doesn't meet itself: add it where others met it.
+    alone = met.where("low = high").select("key", F.col("low").alias("id"), F.lit(True).alias("own"))
+    return met.select("key", "id", "own").unionByName(alone.distinct())
+
+
+def near_repeats(lines: DataFrame, edits: int) -> DataFrame:
+    """id of every line that comes within ``edits`` of a different line whose first place is earlier.
+
+    Lines that share a key are compared inside a semi-join, which stops at a
+    line's first match and gives back the line, never its pairs.
+    """
+    live = _live_keys(lines, edits)
+    texts = lines.join(live.select("id").distinct(), "id", "left_semi").groupBy("id").agg(
+        F.min("place").alias("first"), F.min("line").alias("line")
     )
-    return both.where(F.levenshtein("line_a", "line_b", edits) >= 0).select("a", "b")
+    rows = live.join(texts, "id")
+    x, y = rows.alias("x"), rows.alias("y")
+    near = (
+        (F.col("x.key") == F.col("y.key"))
+        & (F.col("y.first") < F.col("x.first"))
+        & (F.col("x.own") | F.col("y.own"))
+        & (F.levenshtein(F.col("x.line"), F.col("y.line"), edits) >= 0)
+    )
+    return x.join(y, near, "left_semi").select("id").distinct()
 
 
 def without_repeated_lines(docs: DataFrame, edits: int = 2) -> DataFrame:
@@ -81,20 +106,16 @@ def without_repeated_lines(docs: DataFrame, edits: int = 2) -> DataFrame:
     null doc_id stay.  Other columns are ignored.
     """
     lines = document_lines(docs.select("doc_id", "text"))
-    firsts = lines.groupBy("id").agg(F.min("place").alias("first"))
-    links = stored(near_lines(lines, edits), "line_links")
-    links = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    nearest = links.join(firsts, links.b == firsts.id).groupBy("a").agg(F.min("first").alias("near"))
-    earliest = firsts.join(nearest, firsts.id == nearest.a, "left").select("id", F.least("first", "near").alias("earliest"))
-    placed = lines.select("doc_id", "number", "id", "place").join(earliest, "id")
-    repeated = F.col("place") > F.col("earliest")
-    found = placed.distinct().groupBy("doc_id").agg(
-        F.count("*").alias("n_lines"), F.collect_set(F.when(repeated, F.col("number"))).alias("dropped")
-    )
-    kept = F.filter(F.split("text", "\n"), lambda line, number: ~F.array_contains("dropped", number))
+    near = near_repeats(lines, edits).withColumn("near", F.lit(True))
+    firsts = lines.groupBy("id").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    repeats = stored(firsts.join(near, "id", "left").where("near or n > 1").select("id", "first", "near"), "repeated_lines")
+    dropped = lines.select("doc_id", "number", "id", "place").join(repeats, "id").where("near or place > first")
+    found = dropped.groupBy("doc_id").agg(F.collect_set("number").alias("dropped"))
+    parts = F.split("text", "\n")
+    kept = F.filter(parts, lambda line, number: ~F.array_contains("dropped", number))
     return docs.select("doc_id", "text").join(found, "doc_id", "left").select(
         "doc_id",
-        F.coalesce("n_lines", F.lit(0)).alias("n_lines"),
+        F.coalesce(F.size(F.filter(parts, lambda line: F.trim(line) != "")), F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
         F.when(F.size("dropped") > 0, F.array_join(kept, "\n")).otherwise(F.col("text")).alias("text"),
     )

@@ -218,6 +218,9 @@ def test_repeated_lines_equal_brute_force(spark):
         for _ in range(rng.randint(0, 3)):
             edited[rng.randrange(len(edited))] = rng.choice(["", "x", "yz"])
         lines.append("".join(edited))
+    # One long line with a word put in somewhere: alike, but further apart than two edits.
+    words = "la nomi stire go teno mira sola pente".split() * 2
+    lines += [" ".join([*words[:k], word, *words[k:]]) for k in range(0, 16, 3) for word in ("abcd", "abce", "wxyz")]
     texts = ["\n".join(lines[k : k + 4]) for k in range(0, len(lines), 4)] + [None, "", "\n\n", lines[0]]
     seen, expected = [], {}
     for k, text in enumerate(texts):
