@@ -83,7 +83,7 @@ def latest_distinct_row(df: DataFrame, key: str, order_col: str, cols: Iterable[
     """
     cols = [c for c in (cols if cols is not None else df.columns) if c not in (key, order_col)]
     payload = F.struct(F.col(order_col).alias(order_col), *[F.col(c) for c in cols])
-    neg_order = -F.unix_micros(F.col(order_col).cast("timestamp")) if _is_time(df, order_col) else -F.col(order_col)
+    neg_order = -_number(df, order_col)
     agg = df.groupBy(key).agg(
         F.max_by(payload, F.struct(F.col(order_col), *[F.col(c) for c in cols])).alias("__hi"),
         F.min_by(payload, F.struct(neg_order, *[F.col(c) for c in cols])).alias("__lo"),
@@ -92,8 +92,19 @@ def latest_distinct_row(df: DataFrame, key: str, order_col: str, cols: Iterable[
     return agg.where(F.col("__lo").eqNullSafe(F.col("__hi"))).select(key, *out_cols)
 
 
-def _is_time(df: DataFrame, name: str) -> bool:
-    return df.schema[name].dataType.typeName() in ("timestamp", "timestamp_ntz", "date")
+def _number(df: DataFrame, name: str) -> Column:
+    """The column as a number in the same order.
+
+    Local timestamps are counted by their own calendar and clock: in a time
+    zone with clock changes, two different ones can be the same instant.
+    """
+    column, kind = F.col(name), df.schema[name].dataType.typeName()
+    if kind == "timestamp_ntz":
+        seconds = F.hour(column) * 3600 + F.minute(column) * 60 + F.date_part(F.lit("SECOND"), column)
+        return F.unix_date(column.cast("date")).cast("long") * 86400 + seconds
+    if kind == "timestamp":
+        return F.unix_micros(column)
+    return F.unix_date(column) if kind == "date" else column
 
 
 def first_delivery(df: DataFrame, key: str, arrival: str) -> DataFrame:

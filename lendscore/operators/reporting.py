@@ -311,3 +311,20 @@ def status_transitions(messages: DataFrame, split_by: Column | None = None) -> D
     return moves.groupBy("from_status", F.col("loan_status").alias("to_status")).agg(
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("loan_id").alias("loans")
     )
+
+
+def grade_migration(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Loans per pair of grades in two loan-grain scorings, and their mean change of score.
+
+    A loan that one scoring leaves out, or gives no grade, is ``unscored`` there.
+    """
+    def graded(scores: DataFrame, when: str) -> DataFrame:
+        return scores.select(
+            "loan_id", F.col("loan_score").alias(f"score_{when}"), F.col("loan_final_grade").alias(f"grade_{when}")
+        )
+
+    both = graded(before, "before").join(graded(after, "after"), "loan_id", "full_outer")
+    change = F.col("score_after") - F.col("score_before")
+    return both.groupBy(
+        *[F.coalesce(F.col(c), F.lit("unscored")).alias(c) for c in ("grade_before", "grade_after")]
+    ).agg(F.count("*").alias("loans"), F.try_divide(F.sum(change).cast("double"), F.count(change)).alias("avg_change"))

@@ -10,12 +10,14 @@ pointing the catalog table at it; readers never see a half-written table.
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscore.operators.keys import first_delivery, latest_distinct_row
+from lendscore.operators.keys import first_delivery, latest_distinct_row, one_distinct_row
 from lendscore.sources import catalog
+from lendscore.sources.tables import ServicedBook
 
 REPAYMENT_COLUMNS = (
     "loan_id", "total_principal_received", "total_intrest_received", "total_late_fee_received",
@@ -110,6 +112,20 @@ def apply_status(loans: DataFrame, summary: DataFrame) -> DataFrame:
     ).select(*loans.columns)
 
 
+def book_after_messages(book: ServicedBook, updates: DataFrame) -> ServicedBook:
+    """The serviced book with the latest messages merged into its repayments and loan statuses, computed only.
+
+    Loans with differing rows are left out before their status is replaced.
+    """
+    summary = message_summary(known_messages(updates, book.loans))
+    repayments = apply_summary(base_repayments(book.repayments), summary)
+    return replace(
+        book,
+        loans=apply_status(one_distinct_row(book.loans, "loan_id"), summary),
+        repayments=repayments.withColumnRenamed("updated_at", "ingest_date"),
+    )
+
+
 def replace_table(df: DataFrame, name: str, root: str, ddl: str) -> DataFrame:
     """Write ``df`` as a new version under ``root`` and point table ``name`` at it."""
     path = f"{root.rstrip('/')}/v_{uuid.uuid4().hex}"

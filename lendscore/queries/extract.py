@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscore.operators import approx, clean, profiling, split
+from lendscore.operators import approx, clean, profiling, split, trace
 from lendscore.operators.joins import customer_loan_wide as wide_join
 from lendscore.operators.keys import key_counts
 from lendscore.plans import zones as Z
@@ -235,6 +235,11 @@ def raw_to_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return Z.raw_to_scores(spark, extract(spark, data_dir), zones(spark, data_dir), database_name(data_dir))
 
 
+def trace_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each loan of the extract, the stage where it drops out of scoring, or its number of score rows."""
+    return trace.trace_loans(split_tables(spark, data_dir)["loans"], cleaned_tables(spark, data_dir))
+
+
 # ---------------------------------------------------------------- file scans
 
 def scan_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:

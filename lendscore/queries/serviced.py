@@ -242,6 +242,15 @@ def repayment_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def grade_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many loans the status messages move from each grade to each other."""
+    from lendscore.plans import upsert
+
+    before = book(spark, data_dir)
+    after = upsert.book_after_messages(before, table(spark, data_dir, "status_updates"))
+    return reporting.grade_migration(scoring.score_loans(before), scoring.score_loans(after))
+
+
 def cash_flow_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Principal and interest that the serviced loans owe by contract in each month."""
     return schedule.cash_flow_schedule(table(spark, data_dir, "loan_book"))

@@ -197,3 +197,25 @@ def test_previous_value_across_segments(spark):
     out = previous_value(df, "s", ["loan"], ["at", "id"], F.to_date("at"), name="prev")
     got = {r.id: (r.prev, r.has_prev) for r in out.collect()}
     assert got == {1: (None, False), 2: ("a", True), 3: (None, True), 4: ("b", True), 5: (None, False)}
+
+
+def test_latest_row_tells_local_times_apart_in_any_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        # Clocks went from 02:00 to 03:00 on this day, so both times are the same instant there.
+        rows = spark.sql(
+            "SELECT 'a' AS k, v, t FROM VALUES (1, TIMESTAMP_NTZ'2019-03-10 02:30:00'), (2, TIMESTAMP_NTZ'2019-03-10 03:30:00') AS x(v, t)"
+        )
+        assert [r.v for r in keys.latest_distinct_row(rows, "k", "t").collect()] == [2]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_traced_loans_account_for_every_score(spark, data_root):
+    from lendscore.queries import extract
+
+    fates = extract.trace_loans(spark, f"{data_root}/sf0.01").groupBy("fate").agg(F.sum("score_rows").alias("n")).collect()
+    found = {r.fate: r.n for r in fates}
+    assert found["scored"] == extract.raw_to_scores(spark, f"{data_root}/sf0.01").count() > 0
+    assert not any(n for fate, n in found.items() if fate != "scored")
