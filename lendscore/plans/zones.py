@@ -105,8 +105,10 @@ def run_together(tasks: dict[str, Callable[[], object]], max_parallel: int = 4)
         return {name: f.result() for name, f in futures.items()}
 
 
-def write_raw_zone(extract: DataFrame, zones: Zones, num_files: int | None = None) -> dict[str, DataFrame]:
-    """Split the extract and write the four raw tables as CSV with a header.
+def write_raw_zone(
+    extract: DataFrame, zones: Zones, num_files: int | None = None, tables: tuple[str, ...] | None = None
+) -> dict[str, DataFrame]:
+    """Split the extract and write the four raw tables, or only ``tables``, as CSV with a header.
 
     ``num_files`` fixes the number of part files per table (1 gives one file
     each); by default Spark writes one file per partition, which keeps large
@@ -116,6 +118,7 @@ def write_raw_zone(extract: DataFrame, zones: Zones, num_files: int | None = Non
     run_together({
         name: (lambda df=df, name=name: write_table(df, zones.raw(name), "csv", num_files=num_files))
         for name, df in parts.items()
+        if tables is None or name in tables
     })
     return parts
 

@@ -130,27 +130,28 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.cleaning_audit(split_tables(spark, data_dir))
 
 
-def _raw_zone(spark: SparkSession, data_dir: str) -> Z.Zones:
+def _raw_zone(spark: SparkSession, data_dir: str, *tables: str) -> Z.Zones:
+    """The raw zone with the named tables freshly written, or all four."""
     z = zones(spark, data_dir)
-    Z.write_raw_zone(extract(spark, data_dir), z)
+    Z.write_raw_zone(extract(spark, data_dir), z, tables=tables or None)
     return z
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split, write the raw zone, clean the borrower table and write it as CSV and Parquet."""
-    return Z.clean_customers_zone(spark, _raw_zone(spark, data_dir))
+    """Split, write the raw borrower table, clean it and write it as CSV and Parquet."""
+    return Z.clean_customers_zone(spark, _raw_zone(spark, data_dir, "customers"))
 
 
 def clean_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Z.clean_loans_zone(spark, _raw_zone(spark, data_dir))
+    return Z.clean_loans_zone(spark, _raw_zone(spark, data_dir, "loans"))
 
 
 def clean_repayments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Z.clean_repayments_zone(spark, _raw_zone(spark, data_dir))
+    return Z.clean_repayments_zone(spark, _raw_zone(spark, data_dir, "repayments"))
 
 
 def clean_defaulters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Z.clean_defaulters_zone(spark, _raw_zone(spark, data_dir))["delinquencies"]
+    return Z.clean_defaulters_zone(spark, _raw_zone(spark, data_dir, "defaulters"))["delinquencies"]
 
 
 # ---------------------------------------------------------------- quarantine and publishing
@@ -251,7 +252,7 @@ def scan_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_csv_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw loan table read back against its declared schema, renamed by position."""
-    z = _raw_zone(spark, data_dir)
+    z = _raw_zone(spark, data_dir, "loans")
     return Z.read_raw(spark, z, "loans")
 
 
