@@ -3,8 +3,8 @@
 A signature is 24 MinHash components of 16 bits, split into 6 chunks of 4.  Two
 signatures that differ in at most 11 components have a chunk with at most one
 difference, so leaving out each component of each chunk in turn gives 24 keys,
-one of which such a pair must share.  At a similarity of 0.85 a pair shares
-none with a probability of two in a million.
+one of which such a pair must share.  A pair shares none with a probability of
+35 in a million at a similarity of 0.8, and of two in a million at 0.85.
 
 Texts that share keys, directly or through others, form a candidate group; each
 text's shingles are sent to its group once, where all pairs are compared.
@@ -139,7 +139,7 @@ def _confirm(percent: int):
     return compare
 
 
-def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
     Words are runs of anything but ASCII white space, with A-Z lower-cased; a

@@ -56,7 +56,7 @@ def store_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose word shingles are at least 85 percent alike."""
-    return near_dedup.near_duplicates(read(spark, data_dir, "documents"))
+    return near_dedup.near_duplicates(read(spark, data_dir, "documents"), percent=85)
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:

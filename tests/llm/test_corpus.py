@@ -120,15 +120,16 @@ def test_token_shards_round_trip(spark, odd, tmp_path):
         start += row.n_tokens
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_duplicates_equal_brute_force(spark, percent):
     texts = [*ODD_TEXTS, *made_up_texts()]
     sets = []
     for text in texts:
         words = (text or "").lower().split()
         sets.append({tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set())
-    links = [(a, b) for a, b in combinations(range(len(sets)), 2) if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and sets[b]]
+    links = [(a, b) for a, b in combinations(range(len(sets)), 2) if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) and sets[b]]
     expected = smallest_reachable(range(len(sets)), links)
-    found = {r.doc_id: r for r in near_dedup.near_duplicates(documents(spark, texts)).collect()}
+    found = {r.doc_id: r for r in near_dedup.near_duplicates(documents(spark, texts), percent).collect()}
     assert {k: r.component_id for k, r in found.items()} == expected
     assert {k: r.n_shingles for k, r in found.items()} == {k: len(s) for k, s in enumerate(sets)}
 
@@ -293,3 +294,13 @@ def test_pipeline(spark, odd):
         assert stage(spark, odd.limit(0), "").count() == 0
         docs = spark.createDataFrame(out.collect(), out.schema)
     assert docs.count() > 0
+
+
+def test_pipeline_drops_copies_from_a_similarity_of_four_fifths(spark):
+    import corpus_pipeline
+
+    words = [f"w{k}" for k in range(54)]
+    # 50 runs of five words each; one changed word alters five of them: 45 of 55 are common, 0.82.
+    changed = [*words[:20], "changed", *words[21:]]
+    docs = documents(spark, [" ".join(words), " ".join(changed), "another text"])
+    assert sorted(r.doc_id for r in corpus_pipeline.without_near_copies(spark, docs, "").collect()) == [0, 2]
