@@ -42,7 +42,7 @@ def letter_profile(text: str) -> np.ndarray | None:
     for at in range(0, len(text), _STRETCH):
         letters = _NO_LETTER.sub(" ", text[at : at + _STRETCH].lower())
         codes = np.frombuffer(f" {letters} ".encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
-        if len(codes) > 3:
+        if letters != " ":
             pairs = codes[:-1] * np.uint64(0x110000) + codes[1:]
             triples = pairs[:-1] * np.uint64(0x110000) + codes[2:]
             for grams in (pairs, triples):

@@ -304,3 +304,12 @@ def test_pipeline_drops_copies_from_a_similarity_of_four_fifths(spark):
     changed = [*words[:20], "changed", *words[21:]]
     docs = documents(spark, [" ".join(words), " ".join(changed), "another text"])
     assert sorted(r.doc_id for r in corpus_pipeline.without_near_copies(spark, docs, "").collect()) == [0, 2]
+
+
+def test_one_letter_text_among_languages(spark):
+    texts = {"en": "the cat and the dog", "de": "der hund und die katze", "fr": "le chien et le chat", "fi": "kissa ja koira"}
+    rows = [(k, text, lang) for k, (lang, text) in enumerate(texts.items())] + [(4, "a", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r for r in language_id.identify_languages(docs, F.lit(False)).collect()}
+    assert [found[k].lang_pred for k in range(4)] == list(texts)
+    assert all(0 <= r.score <= 1 for r in found.values())
