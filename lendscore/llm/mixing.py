@@ -55,7 +55,7 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS, most:
 
 def _cut_offs(measured: DataFrame, targets: DataFrame) -> DataFrame:
     """Per source: passes (whole rounds of its documents taken) and cut_off (further documents have smaller places)."""
-    passes = F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0)).cast("int")
+    passes = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("int")
     wanted = targets.withColumn("passes", passes).withColumn("extra", F.col("target") - F.col("passes") * F.col("source_size"))
     by_block = measured.groupBy("source", "block").agg(F.sum("size").alias("block_size"))
     so_far = F.sum("block_size").over(Window.partitionBy("source").orderBy("block"))

@@ -313,3 +313,11 @@ def test_one_letter_text_among_languages(spark):
     found = {r.doc_id: r for r in language_id.identify_languages(docs, F.lit(False)).collect()}
     assert [found[k].lang_pred for k in range(4)] == list(texts)
     assert all(0 <= r.score <= 1 for r in found.values())
+
+
+def test_source_without_words_in_a_mix(spark):
+    texts = [None, "some words here", "", "a few more words", " \n ", "and the last ones"]
+    docs = documents(spark, texts, sources=["blank", "full"])
+    rows = {r.doc_id: r for r in mixing.mix_report(docs).collect()}
+    assert [(rows[k].source_size, rows[k].target, rows[k].taken) for k in (0, 2, 4)] == [(0, 0.0, 0)] * 3
+    assert {rows[k].source_size for k in (1, 3, 5)} == {11} and sum(r.taken for r in rows.values()) > 0
