@@ -23,8 +23,7 @@ def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents whose text is in a language: null texts and texts without a letter go."""
-    found = language_id.identify_languages(docs, F.lit(False))
-    return _only(docs, found.where(F.col("lang_pred") != language_id.UNKNOWN))
+    return language_id.in_a_language(docs)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

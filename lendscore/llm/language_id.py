@@ -114,9 +114,12 @@ class LanguageModel:
         within = {g: Votes.fit(x[groups == g], labels[groups == g]) for g in sorted(set(groups))}
         return cls(Votes.fit(x, groups), within)
 
-    def predict(self, text: str | None) -> tuple[str, float]:
+    def predict(self, text: str | None) -> tuple[str | None, float]:
+        """The text's language, None without a letter, and its score."""
         profile = letter_profile(text) if text else None
-        if profile is None or not self.languages:
+        if profile is None:
+            return None, 0.0
+        if not self.languages:
             return UNKNOWN, 0.0
         group, sure = self.families.choose(profile)
         language, surer = self.languages[group].choose(profile)
@@ -156,8 +159,26 @@ def identify_languages(docs: DataFrame, held_out: Column, most: int = 400) -> Da
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [sent.value.predict(text) for text in batch.column(2).to_pylist()]
-            columns = [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
+            columns = [pa.array([f[0] or UNKNOWN for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], names=["doc_id", "held_out", "lang_pred", "score"])
 
     rows = docs.select("doc_id", held_out.alias("held_out"), "text")
     return rows.mapInArrow(tidy(predict), "doc_id long, held_out boolean, lang_pred string, score double")
+
+
+def in_a_language(docs: DataFrame, most: int = 400) -> DataFrame:
+    """The documents' rows without null texts and texts without a letter.
+
+    Other texts stay, also when there are no labels to learn from.  Each row is
+    judged by its text alone, so a doc_id may be null or repeat.
+    """
+    # The sample is drawn by doc_id, so each text gets one of its own.
+    model = train(docs.withColumn("doc_id", F.xxhash64("doc_id", "text")), most)
+    sent = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [sent.value.predict(text)[0] is not None for text in batch.column("text").to_pylist()]
+            yield batch.filter(pa.array(found, pa.bool_()))
+
+    return docs.mapInArrow(tidy(keep), docs.schema)

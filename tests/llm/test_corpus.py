@@ -321,3 +321,10 @@ def test_source_without_words_in_a_mix(spark):
     rows = {r.doc_id: r for r in mixing.mix_report(docs).collect()}
     assert [(rows[k].source_size, rows[k].target, rows[k].taken) for k in (0, 2, 4)] == [(0, 0.0, 0)] * 3
     assert {rows[k].source_size for k in (1, 3, 5)} == {11} and sum(r.taken for r in rows.values()) > 0
+
+
+def test_pipeline_keeps_texts_without_language_labels(spark):
+    import corpus_pipeline
+
+    docs = documents(spark, ["a clean text", None, "!!! 42", "another one"]).withColumn("lang", F.lit(None).cast("string"))
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [0, 3]
