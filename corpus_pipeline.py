@@ -2,8 +2,8 @@
 
 Each stage takes (spark, docs, data_dir) and returns a table, which is written to
 the shared folder and read back as the next stage's documents.  All but the last
-return the columns of their input.  Documents without a doc_id cannot be told
-apart and leave with the first stage.
+return the columns of their input.  Documents are told apart by doc_id and text,
+so a doc_id may be missing, or shared by different texts.
 """
 
 from __future__ import annotations
@@ -17,8 +17,13 @@ from lendscore.llm.shared import stored
 from lendscore.llm.tokens import tokenizer_path
 
 
-def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    return docs.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+def _own_ids(docs: DataFrame) -> DataFrame:
+    """The documents with a doc_id for each text; the given one is in ``given_id``."""
+    return docs.withColumns({"given_id": F.col("doc_id"), "doc_id": F.xxhash64("doc_id", "text")})
+
+
+def _given_ids(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.withColumn("doc_id", F.col("given_id")).select(*columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -27,18 +32,22 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each text, white space aside, and one row of each document."""
-    return _only(docs, exact_dedup.exact_duplicates(docs).where("kept")).dropDuplicates(["doc_id"])
+    """Keep one document of each text, white space aside."""
+    return exact_dedup.without_exact_duplicates(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return _only(docs, near_dedup.near_duplicates(docs).where("kept"))
+    """Keep one document of each group of near duplicates, the one with the smallest doc_id."""
+    own = _own_ids(docs)
+    groups = near_dedup.near_duplicates(own).select("doc_id", "component_id")
+    order = F.struct(F.col("given_id").isNull(), "given_id", "doc_id")
+    firsts = groups.join(own.select("doc_id", "given_id"), "doc_id").groupBy("component_id").agg(F.min_by("doc_id", order).alias("doc_id"))
+    return _given_ids(own.join(firsts, "doc_id", "left_semi"), docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source comes to its target weight."""
-    return mixing.mixed_documents(docs)
+    return _given_ids(mixing.mixed_documents(_own_ids(docs)), docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

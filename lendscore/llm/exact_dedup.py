@@ -21,7 +21,7 @@ def normalised(text: str = "text") -> Column:
     return F.translate(F.coalesce(text, F.lit("")), WHITE_SPACE, "")
 
 
-def _digests(content: str) -> list[Column]:
+def _digests(content: str | Column) -> list[Column]:
     return [F.sha2(content, 256).alias("digest"), F.xxhash64(content).alias("echo")]
 
 
@@ -60,3 +60,17 @@ def exact_duplicates(docs: DataFrame, salts: int = 32) -> DataFrame:
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.col("digest").alias("text_sha256"),
     )
+
+
+def without_exact_duplicates(docs: DataFrame, salts: int = 32) -> DataFrame:
+    """One row of each normalised text, with all its columns.
+
+    The row is chosen as in ``exact_groups``; a doc_id may be null, and may
+    repeat with other texts.
+    """
+    names = ["copy_id", "copy_digest", "copy_echo"]
+    kept = exact_groups(docs, salts).select("keep_id", "digest", "echo").toDF(*names)
+    own = [F.coalesce("doc_id", F.expr(f"cast({_TOP} as bigint)")), *_digests(normalised())]
+    rows = docs.select("*", *[c.alias(n) for c, n in zip(own, names, strict=True)])
+    # Rows that share both doc_id and text are left; one of them stays.
+    return rows.join(kept, names, "left_semi").dropDuplicates(names).select(*docs.columns)

@@ -328,3 +328,16 @@ def test_pipeline_keeps_texts_without_language_labels(spark):
 
     docs = documents(spark, ["a clean text", None, "!!! 42", "another one"]).withColumn("lang", F.lit(None).cast("string"))
     assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [0, 3]
+
+
+def test_pipeline_tells_documents_apart_by_text(spark):
+    import corpus_pipeline
+
+    texts = ["one text here", "quite another one", "a third of them", "one  text here", "the fourth and last"]
+    rows = [(k, t, "en", "s") for k, t in zip([7, 7, None, 7, None], texts, strict=True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, "")
+        found = sorted((r.doc_id or 0, "".join(r.text.split())) for r in docs.collect())
+        expected = [(k or 0, "".join(t.split())) for k, t, *_ in rows[: 3 if name != "language_id" else 4] + rows[4:]]
+        assert found == sorted(expected)
