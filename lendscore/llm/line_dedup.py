@@ -4,7 +4,8 @@ A segment-partition edit join: a line is cut into one more segment than edits
 are allowed, so a line within that distance holds one of its segments unchanged,
 shifted by at most the edits.  Segments are looked up by a hash of their text,
 their number and the line's length; lines that meet so are confirmed by their
-edit distance, computed in a band as wide as the allowed edits.
+edit distance, computed in a band as wide as the allowed edits.  Lines with fewer
+characters than segments have empty ones, which every line near them holds too.
 """
 
 from __future__ import annotations
@@ -14,9 +15,6 @@ from pyspark.sql import functions as F
 
 from lendscore.llm.shared import stored
 
-#: Shorter lines count as repeats only if they are equal.
-SHORTEST = 30
-
 
 def _segment(number: int, segments: int, length: Column) -> tuple[Column, Column]:
     """Start (from 0) and size of a line's segment, given the line's length."""
@@ -64,7 +62,7 @@ def _live_keys(lines: DataFrame, edits: int) -> DataFrame:
     line, length = F.col("line"), F.char_length("line")
     keys = own_keys(line, length, edits) + shifted_keys(line, length, edits)
     names = [f"key_{i}" for i in range(len(keys))]
-    once = lines.where(length >= SHORTEST).groupBy("id").agg(*[F.min(k).alias(n) for k, n in zip(keys, names, strict=True)])
+    once = lines.groupBy("id").agg(*[F.min(k).alias(n) for k, n in zip(keys, names, strict=True)])
     holders = once.select("id", F.explode(F.array(*names[: edits + 1])).alias("key"))
     holders = holders.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"))
     probes = once.select("id", F.posexplode(F.array(*names)).alias("at", "key"))

@@ -222,12 +222,13 @@ def test_repeated_lines_equal_brute_force(spark):
     # One long line with a word put in somewhere: alike, but further apart than two edits.
     words = "la nomi stire go teno mira sola pente".split() * 2
     lines += [" ".join([*words[:k], word, *words[k:]]) for k in range(0, 16, 3) for word in ("abcd", "abce", "wxyz")]
+    lines += ["Are is anwh reenen.", "Are. Is anwh reenen.", "stop", "stoop!", "q", "vwx", "zz"]
     texts = ["\n".join(lines[k : k + 4]) for k in range(0, len(lines), 4)] + [None, "", "\n\n", lines[0]]
     seen, expected = [], {}
     for k, text in enumerate(texts):
         kept = []
         for line in (text or "").split("\n"):
-            near = any(line == s or min(len(line), len(s)) >= line_dedup.SHORTEST and _distance(line, s) <= 2 for s in seen)
+            near = any(_distance(line, s) <= 2 for s in seen)
             if not line.strip(" ") or not near:
                 kept.append(line)
             if line.strip(" "):
