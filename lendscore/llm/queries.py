@@ -10,6 +10,7 @@ from lendscore.llm import (
     exact_dedup,
     language_id,
     line_dedup,
+    manifest,
     mixing,
     near_dedup,
     packing,
@@ -87,3 +88,17 @@ def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every document's tokens and mark those beyond a context of 2,048."""
     return token_counts.token_counts(read(spark, data_dir, "documents"), tokenizer_path(COUNT_TOKENIZER), 2048)
+
+
+def verify_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the documents' Merkle manifest and check every row against it, half of them after deleting their line ends.
+
+    The altered rows show that the manifest notices a change: ``verified`` is
+    false for them unless their text has no line end.
+    """
+    altered = F.when(fold(2) == 0, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    checked = {"checked_leaf": manifest.leaf_digest(text=altered)}
+    rows = manifest.dataset_manifest(read(spark, data_dir, "documents"), checked)
+    rows = rows.withColumn("folded_root", manifest.folded(F.col("path"), F.col("checked_leaf")))
+    proof = manifest.path_digest(F.col("path")).alias("proof_sha256")
+    return rows.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
