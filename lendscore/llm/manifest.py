@@ -62,65 +62,74 @@ def _numbered(nodes: DataFrame, *order: str) -> DataFrame:
     return rows.join(parts, ["group", "task"]).withColumn("position", F.expr("before + row - first")).drop("task", "row", "first", "before")
 
 
-def _level(level: int) -> dict[str, Column]:
-    """Where a row's node of this level stands: slot in its run, nodes of its run, and whether there are levels above."""
-    nodes = F.ceil(F.col("size") / FAN**level)
-    index = F.expr(f"position div {FAN**level}")
-    slot = index % FAN
+def _level(level: int) -> dict[str, str]:
+    """SQL for a row's place on a level: step (rows between nodes), slot in its run, whether it holds a node and whether there are levels above."""
+    step = FAN**level
     return {
-        "here": F.col("position") % FAN**level == 0,
-        "slot": slot,
-        "run": F.least(F.lit(FAN), nodes - (index - slot)),
-        "open": nodes > 1,
+        "step": step,
+        "slot": f"(position div {step} % {FAN})",
+        "last": f"((size - 1) div {step})",
+        "here": f"position % {step} = 0",
+        "open": f"size > {step}",
     }
 
 
+def _beside(value: str, rows: int) -> str:
+    """SQL for a value so many rows further on in the block, or behind if negative."""
+    function = "lead" if rows > 0 else "lag"
+    return f"{function}({value}, {abs(rows)}) over (partition by group, block order by position)"
+
+
 def _climbed(nodes: DataFrame, levels: int) -> DataFrame:
     """Add block, the digests d0, d1 ... of the row's nodes level by level, and their siblings s0, s1 ..."""
-    rows = nodes.withColumns({"block": F.expr(f"position div {FAN**levels}"), "d0": F.col("digest")})
-    block = Window.partitionBy("group", "block").orderBy("position")
+    rows = nodes.selectExpr("*", f"position div {FAN**levels} as block", "digest as d0")
     for level in range(levels):
-        at, digest = _level(level), F.col(f"d{level}")
-        before = [F.when(at["slot"] >= k, F.lag(digest, k * FAN**level).over(block)) for k in range(FAN - 1, 0, -1)]
-        behind = [F.when(at["slot"] + k < at["run"], F.lead(digest, k * FAN**level).over(block)) for k in range(1, FAN)]
-        before, behind = [F.concat(*[F.coalesce(x, F.lit("")) for x in side]) for side in (before, behind)]
-        rows = rows.withColumn(f"s{level}", F.when(at["here"] & at["open"], F.struct(before.alias("before"), behind.alias("behind"))))
-        parent = F.when(at["open"], F.sha2(F.concat(digest, F.col(f"s{level}.behind")), 256)).otherwise(digest)
-        rows = rows.withColumn(f"d{level + 1}", F.when(at["here"] & (at["slot"] == 0), parent))
+        at, digest = _level(level), f"d{level}"
+        before = [f"if({at['slot']} >= {k}, {_beside(digest, -k * at['step'])}, '')" for k in range(FAN - 1, 0, -1)]
+        behind = [
+            f"if({at['slot']} + {k} < {FAN} and position div {at['step']} + {k} <= {at['last']}, {_beside(digest, k * at['step'])}, '')"
+            for k in range(1, FAN)
+        ]
+        siblings = f"struct(concat({', '.join(before)}) as before, concat({', '.join(behind)}) as behind)"
+        rows = rows.selectExpr("*", f"if({at['here']} and {at['open']}, {siblings}, null) as s{level}")
+        parent = f"if({at['open']}, sha2(concat({digest}, s{level}.behind), 256), {digest})"
+        rows = rows.selectExpr("*", f"if({at['here']} and {at['slot']} = 0, {parent}, null) as d{level + 1}")
     return rows
 
 
 def _with_paths(nodes: DataFrame, levels: int) -> DataFrame:
     """Add block and path: the siblings of the row's node and of its ancestors within the block."""
-    rows = _climbed(nodes, levels).withColumn("path", F.expr(_NO_PATH))
-    block = Window.partitionBy("group", "block").orderBy("position")
+    rows = _climbed(nodes, levels).selectExpr("*", f"{_NO_PATH} as p{levels}")
     for level in reversed(range(levels)):
-        at = _level(level)
-        above = F.col("path")
-        for k in range(1, FAN):
-            above = F.when(at["slot"] == k, F.lag("path", k * FAN**level).over(block)).otherwise(above)
-        own = F.when(at["open"], F.array(f"s{level}")).otherwise(F.expr(_NO_PATH))
-        rows = rows.withColumn("above", above).withColumn("path", F.when(at["here"], F.concat(own, "above")))
-    return rows.drop("above", "digest", *[f"{c}{k}" for c in "ds" for k in range(levels + 1)])
-
-
-def _floors(leaves: DataFrame, levels: int) -> list[DataFrame]:
-    """The leaves, the top nodes of their blocks, the top nodes of those blocks ... down to one node per group."""
-    floors = [leaves]
-    while (floors[-1].agg(F.max("size")).first()[0] or 1) > 1:
-        tops = _climbed(floors[-1], levels).where(F.col("position") % FAN**levels == 0)
-        size = F.ceil(F.col("size") / FAN**levels).alias("size")
-        floors.append(stored(tops.select("group", F.col("block").alias("position"), size, F.col(f"d{levels}").alias("digest")), "tree"))
-    return floors
-
-
-def _descended(floors: list[DataFrame], tops: DataFrame, levels: int) -> DataFrame:
+        at, above = _level(level), f"p{level + 1}"
+        parents = " ".join(f"when {k} then {_beside(above, -k * at['step'])}" for k in range(1, FAN))
+        own = f"if({at['open']}, array(s{level}), {_NO_PATH})"
+        rows = rows.selectExpr("*", f"if({at['here']}, concat({own}, case {at['slot']} {parents} else {above} end), null) as p{level}")
+    return rows.selectExpr(*nodes.drop("digest").columns, "block", "p0 as path")
+
+
+def _floors(leaves: DataFrame, levels: int) -> list[tuple[DataFrame, int]]:
+    """The leaves, the top nodes of their blocks, the top nodes of those blocks ... down to one node per group.
+
+    Beside each floor stands the number of levels up to the next one.
+    """
+    floors, nodes = [], leaves
+    while (largest := nodes.agg(F.max("size")).first()[0] or 1) > 1:
+        climb = next(k for k in range(1, levels + 1) if FAN**k >= largest or k == levels)
+        floors.append((nodes, climb))
+        tops = _climbed(nodes, climb).where(F.col("position") % FAN**climb == 0)
+        size = F.ceil(F.col("size") / FAN**climb).alias("size")
+        nodes = stored(tops.select("group", F.col("block").alias("position"), size, F.col(f"d{climb}").alias("digest")), "tree")
+    return [*floors, (nodes, 0)]
+
+
+def _descended(floors: list[tuple[DataFrame, int]], tops: DataFrame) -> DataFrame:
     """The leaves with the columns of their group's row in ``tops``, whose path theirs is put before."""
-    rows = tops.withColumn("block", F.lit(0).cast("long")).withColumnRenamed("path", "upper")
     if len(floors) == 1:
-        return floors[0].drop("digest", "position", "size").join(rows.drop("block"), "group").withColumnRenamed("upper", "path")
-    for floor in reversed(floors[:-1]):
-        joined = _with_paths(floor, levels).join(rows, ["group", "block"]).withColumn("path", F.concat("path", "upper"))
+        return floors[0][0].drop("digest", "position", "size").join(tops, "group")
+    rows = tops.withColumn("block", F.lit(0).cast("long")).withColumnRenamed("path", "upper")
+    for nodes, levels in reversed(floors[:-1]):
+        joined = _with_paths(nodes, levels).join(rows, ["group", "block"]).withColumn("path", F.concat("path", "upper"))
         rows = joined.drop("upper", "block", "size").withColumnsRenamed({"position": "block", "path": "upper"})
     return rows.drop("block").withColumnRenamed("upper", "path")
 
@@ -138,8 +147,8 @@ def dataset_manifest(docs: DataFrame, carried: dict[str, Column] | None = None,
     rows = docs.select(key, "doc_id", leaf_digest().alias("digest"), *[c.alias(n) for n, c in carried.items()])
     rows = _numbered(stored(rows, "leaves"), "doc_id", "digest").withColumn("leaf", F.col("digest"))
     floors = _floors(rows, levels)
-    subroots = floors[-1].select(F.lit("").alias("group"), F.col("group").alias("source_key"), "digest", F.col("digest").alias("subroot"))
+    subroots = floors[-1][0].select(F.lit("").alias("group"), F.col("group").alias("source_key"), "digest", F.col("digest").alias("subroot"))
     upper = _floors(_numbered(subroots, "source_key"), levels)
-    root = upper[-1].select("group", F.col("digest").alias("root"), F.expr(_NO_PATH).alias("path"))
-    tops = stored(_descended(upper, root, levels).select(F.col("source_key").alias("group"), "subroot", "root", "path"), "subroots")
-    return _descended(floors, tops, levels).select("doc_id", "leaf", "path", "subroot", "root", *carried)
+    root = upper[-1][0].select("group", F.col("digest").alias("root"), F.expr(_NO_PATH).alias("path"))
+    tops = stored(_descended(upper, root).select(F.col("source_key").alias("group"), "subroot", "root", "path"), "subroots")
+    return _descended(floors, tops).select("doc_id", "leaf", "path", "subroot", "root", *carried)

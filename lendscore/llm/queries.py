@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscore.llm import (
+    alignment,
     embedding_dedup,
     exact_dedup,
     language_id,
@@ -23,6 +24,7 @@ from lendscore.session import fresh_path
 
 TEXT_TOKENIZER = "byte_bpe_50k.json"
 COUNT_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -102,3 +104,9 @@ def verify_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = rows.withColumn("folded_root", manifest.folded(F.col("path"), F.col("checked_leaf")))
     proof = manifest.path_digest(F.col("path")).alias("proof_sha256")
     return rows.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align two tokenizers over all documents and report how usual each document's pairs of ids are."""
+    docs = read(spark, data_dir, "documents")
+    return alignment.aligned_documents(docs, tokenizer_path(TEXT_TOKENIZER), tokenizer_path(PIECE_MODEL))

@@ -16,7 +16,7 @@ from functools import lru_cache
 _MARKS = "!\"#$%&'()*+,-./:;=?@[\\]^_`{}~"
 #: Latin letters below this one have a single form and a single lower case.
 _SIMPLE = "\u0130"
-_SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
 class _Memory(dict):
@@ -33,7 +33,7 @@ class _Memory(dict):
         return value
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The character that byte-level vocabularies write for each byte: itself if it prints, else the next from 256 on."""
     prints = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = iter(range(256, 512))
@@ -49,7 +49,7 @@ class TextEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._model = self._tokenizer.model
-        self._letters = _byte_letters()
+        self._letters = byte_letters()
         self._space = self._letters[32] if self._tokenizer.encode(" a", add_special_tokens=False).tokens[0][0] == self._letters[32] else ""
         self._lower = self._encode("A") == self._encode("a")
         self._marks = _Memory(lambda marks: array("I", self._encode(marks)).tobytes(), capacity // 10)
@@ -87,7 +87,7 @@ class TextEncoder:
                 raise TypeError
             return array("I", self._encode(first)).tobytes() + b"".join(map(self._after_space.__getitem__, rest))
         except TypeError:
-            first, *rest = _SINGLE_SPACE.split(text)
+            first, *rest = SINGLE_SPACE.split(text)
             return b"".join(array("I", self._encode(x)).tobytes() for x in (first, *(" " + r for r in rest)))
 
     def count(self, text: str) -> int:
@@ -98,7 +98,7 @@ class TextEncoder:
                 raise TypeError
             return len(self._encode(first)) + sum(map(self._lengths.__getitem__, rest))
         except TypeError:
-            first, *rest = _SINGLE_SPACE.split(text)
+            first, *rest = SINGLE_SPACE.split(text)
             return sum(len(self._encode(x)) for x in (first, *(" " + r for r in rest)))
 
 

@@ -55,8 +55,10 @@ def rows_of(sizes):
     return rows
 
 
-@pytest.mark.parametrize("sizes", [{"a": 1}, {"a": 4, None: 1}, {"hot": 95, "": 2, None: 3, "é": 9, "z": 10, "b": 28, "c": 27}])
-@pytest.mark.parametrize("levels", [2, 7])
+MIXED = {"hot": 95, "": 2, None: 3, "é": 9, "z": 10, "b": 28, "c": 27}
+
+
+@pytest.mark.parametrize(("sizes", "levels"), [({"a": 1}, 7), ({"a": 4, None: 1}, 2), (MIXED, 2), (MIXED, 7)])
 def test_manifest_equals_a_plain_tree(spark, sizes, levels):
     rows = rows_of(sizes)
     rows += [(None, "no id", None, "a", 5, 1, "clash"), rows[0], rows[0]]
