@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,19 @@ STRETCHES, TEXTS = 300_000, 256
 _B = np.int64(32)
 
 
-def _joined(parts: list, kind: type) -> np.ndarray:
-    return np.fromiter((x for part in parts for x in part), kind)
+#: White space other than a space, next to a space.
+_NOT_SINGLE = [x for c in "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f " for x in (f" {c}", f"{c} ")]
+
+
+def _cut(text: str) -> list[str]:
+    """The text's stretches between single spaces."""
+    if text.isascii() and text[:1] != " " != text[-1:] and not any(x in text for x in _NOT_SINGLE):
+        return text.split(" ")
+    return SINGLE_SPACE.split(text)
+
+
+def _flat(parts: list) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(parts), np.int64)
 
 
 class Aligner:
@@ -51,66 +63,95 @@ class Aligner:
         self._bytes_a = [bytes(byte.get(c, 0) for c in t) for t in tokens]
         pieces = enumerate(self._b.id_to_piece(list(range(self._b.get_piece_size()))))
         self._bytes_b = [bytes([int(p[3:5], 16)]) if self._b.is_byte(k) else p.replace("▁", " ").encode() for k, p in pieces]
+        self._labels = np.array([[f"{k}{mark}" for k in range(max(len(tokens), len(self._bytes_b)))] for mark in ",|;"], object)
         self._sizes_a, self._sizes_b = np.array([*map(len, self._bytes_a)]), np.array([*map(len, self._bytes_b)])
 
-    def align(self, stretches: list[str]) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    def _tokens(self, stretches: list[str]) -> tuple[list, list, np.ndarray]:
+        """Both sides' ids per stretch, and which stretches' bytes differ; these have no ids."""
+        all_a = [e.ids for e in self._a.encode_batch_fast([" " + s for s in stretches], add_special_tokens=False)]
+        all_b = self._b.encode(stretches)
+        own = [b" " + s.encode() for s in stretches]
+        differs = np.zeros(len(stretches), np.int64)
+        lengths, whole = np.array([*map(len, own)]), b"".join(own)
+        for found, known in ((all_a, self._bytes_a), (all_b, self._bytes_b)):
+            written = [*map(known.__getitem__, chain.from_iterable(found))]
+            ends = np.concatenate([[0], np.cumsum([*map(len, written)], dtype=np.int64)])[np.cumsum([0, *map(len, found)])]
+            if b"".join(written) != whole or (np.diff(ends) != lengths).any():
+                differs |= [b"".join(map(known.__getitem__, ids)) != x for ids, x in zip(found, own, strict=True)]
+        for k in np.flatnonzero(differs).tolist():
+            all_a[k] = all_b[k] = []
+        return all_a, all_b, differs
+
+    def align(self, stretches: list[str], write: bool) -> tuple[np.ndarray, np.ndarray, list[str]]:
         """Per stretch n_a, n_b, n_groups, n_links and whether its bytes differ; all links, as b id << 32 | a id; and the groups as text.
 
-        Each group is written ``a,a|b,b;``.  A stretch whose bytes differ has no tokens.
+        If asked to, each group is written ``a,a|b,b;``.  A stretch whose bytes differ has no tokens.
         """
-        all_a = [e.ids for e in self._a.encode_batch([" " + s for s in stretches], add_special_tokens=False)]
-        all_b = self._b.encode(stretches)
-        differs = np.zeros(len(stretches), np.int64)
-        for k, stretch in enumerate(stretches):
-            own = b" " + stretch.encode()
-            if b"".join([self._bytes_b[i] for i in all_b[k]]) != own or b"".join([self._bytes_a[i] for i in all_a[k]]) != own:
-                differs[k], all_a[k], all_b[k] = 1, [], []
+        all_a, all_b, differs = self._tokens(stretches)
         n_a, n_b = np.array([*map(len, all_a)], np.int64), np.array([*map(len, all_b)], np.int64)
-        a, b = _joined(all_a, np.int64), _joined(all_b, np.int64)
+        a, b = _flat(all_a), _flat(all_b)
         ends_a, ends_b = np.cumsum(self._sizes_a[a]), np.cumsum(self._sizes_b[b])
-        first = np.searchsorted(ends_b, ends_a - self._sizes_a[a], "right")
-        n_links = np.searchsorted(ends_b - self._sizes_b[b], ends_a, "left") - first
+        # A mark per byte shows where tokens of b end, so each token of a finds those it overlaps by counting.
+        marks = np.zeros(int(ends_b[-1]) + 1 if len(b) else 1, np.int64)
+        marks[ends_b] = 1
+        before = np.cumsum(marks)
+        first = before[ends_a - self._sizes_a[a]]
+        closes_a = marks[ends_a] == 1
+        n_links = before[ends_a] - first + ~closes_a
         linked_b = np.arange(n_links.sum()) + np.repeat(first - np.cumsum(n_links) + n_links, n_links)
         links = b[linked_b] << _B | np.repeat(a, n_links)
         owner = np.repeat(np.arange(len(stretches)), n_a)
-        closes_a, closes_b = np.isin(ends_a, ends_b, assume_unique=True), np.isin(ends_b, ends_a, assume_unique=True)
-        stats = [n_a, n_b]
-        stats += [np.bincount(owner, weights=x, minlength=len(stretches)).astype(np.int64) for x in (closes_a, n_links)]
-        # Write each group's a ids, then its b ids.
+        stats = [np.bincount(owner, weights=x, minlength=len(stretches)).astype(np.int64) for x in (closes_a, n_links)]
+        stats = np.stack([n_a, n_b, *stats, differs], axis=1)
+        return stats, links, self._written(a, b, ends_a, ends_b, closes_a, n_a + n_b) if write else []
+
+    def _written(self, a, b, ends_a, ends_b, closes_a, sizes) -> list[str]:
+        closes_b = np.isin(ends_b, ends_a, assume_unique=True)
         groups = np.concatenate([2 * (np.cumsum(closes_a) - closes_a), 2 * (np.cumsum(closes_b) - closes_b) + 1])
         order = np.argsort(groups, kind="stable")
-        marks = np.concatenate([np.where(closes_a, "|", ","), np.where(closes_b, ";", ",")])[order].tolist()
-        written = [f"{i}{mark}" for i, mark in zip(np.concatenate([a, b])[order].tolist(), marks, strict=True)]
-        bounds = [0, *np.cumsum(n_a + n_b).tolist()]
-        texts = ["".join(written[x:y]) for x, y in zip(bounds, bounds[1:])]
-        return np.stack([*stats, differs], axis=1), links, texts
+        marks = np.concatenate([np.where(closes_a, 1, 0), np.where(closes_b, 2, 0)])[order]
+        written = self._labels[marks, np.concatenate([a, b])[order]].tolist()
+        bounds = [0, *np.cumsum(sizes).tolist()]
+        return ["".join(written[x:y]) for x, y in zip(bounds, bounds[1:])]
+
+
+class _Numbers(dict):
+    """Numbers stretches as they come up, and lists the new ones."""
+
+    def __init__(self):
+        self.new: list[str] = []
+
+    def __missing__(self, stretch: str) -> int:
+        number = self[stretch] = len(self)
+        self.new.append(stretch)
+        return number
 
 
 class _Stretches:
     """Aligned stretches by number; forgotten once there are too many of them."""
 
-    def __init__(self, aligner: Aligner, learn):
-        self._aligner, self._learn = aligner, learn
+    def __init__(self, aligner: Aligner, learn, write: bool):
+        self._aligner, self._learn, self._write = aligner, learn, write
         self.forget()
 
     def forget(self) -> None:
-        self._numbers: dict[str, int] = {}
-        self.stats, self.texts, self.links, self.n = np.empty((0, 5), np.int64), [], [], 0
+        self._numbers = _Numbers()
+        self.stats, self.texts, self.links = [], [], []
 
     def full(self) -> bool:
         return len(self._numbers) > STRETCHES
 
+    def __len__(self) -> int:
+        return len(self._numbers)
+
     def of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all texts' stretches, and how many each text has."""
-        cut = [SINGLE_SPACE.split(text) for text in texts]
-        new = list({s for stretches in cut for s in stretches} - self._numbers.keys())
-        if new:
-            stats, links, written = self._aligner.align(new)
-            self._numbers.update(zip(new, range(self.n, self.n + len(new)), strict=True))
-            self.n += len(new)
-            self._learn(self, stats, links, written)
-        number = self._numbers.__getitem__
-        return np.array([number(s) for stretches in cut for s in stretches], np.int64), np.array([*map(len, cut)])
+        cut = [*map(_cut, texts)]
+        numbers = np.fromiter(map(self._numbers.__getitem__, chain.from_iterable(cut)), np.int64)
+        if new := self._numbers.new:
+            self._learn(self, *self._aligner.align(new, self._write))
+            self._numbers.new = []
+        return numbers, np.array([*map(len, cut)])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,17 +164,17 @@ def _counter(path_a: str, path_b: str):
     """Counts a task's linked pairs: pair, n."""
 
     def keep(memory: _Stretches, stats, links, written) -> None:
-        memory.stats = np.concatenate([memory.stats, stats])
+        memory.stats = np.concatenate([memory.stats, stats]) if len(memory.stats) else stats
         memory.links.append(links)
 
     def counted(memory: _Stretches, seen: np.ndarray) -> pa.RecordBatch:
         pairs, places = np.unique(np.concatenate([np.empty(0, np.int64), *memory.links]), return_inverse=True)
-        times = np.repeat(seen[: memory.n], memory.stats[:, 3])
+        times = np.repeat(seen, memory.stats[:, 3]) if len(memory) else []
         n = np.bincount(places, weights=times, minlength=len(pairs)).astype(np.int64)
         return pa.RecordBatch.from_pydict({"pair": pairs[n > 0], "n": n[n > 0]})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory, seen = _Stretches(Aligner(path_a, path_b), keep), np.empty(0, np.int64)
+        memory, seen = _Stretches(Aligner(path_a, path_b), keep, False), np.empty(0, np.int64)
         for batch in _texts(batches):
             texts = [text for text in batch.column(0).to_pylist() if text]
             if not texts:
@@ -141,8 +182,8 @@ def _counter(path_a: str, path_b: str):
             numbers, sizes = memory.of(texts)
             owners = np.repeat(np.arange(len(texts)), sizes)
             differs = np.bincount(owners, weights=memory.stats[numbers, 4]) > 0
-            seen = np.concatenate([seen, np.zeros(memory.n - len(seen), np.int64)])
-            seen += np.bincount(numbers[~differs[owners]], minlength=memory.n)
+            seen = np.concatenate([seen, np.zeros(len(memory) - len(seen), np.int64)])
+            seen += np.bincount(numbers[~differs[owners]], minlength=len(memory))
             if memory.full():
                 yield counted(memory, seen)
                 memory.forget()
@@ -242,7 +283,7 @@ def _reporter(path_a: str, path_b: str, table, keep_text: bool):
         memory.texts += written
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = _Stretches(Aligner(path_a, path_b), keep)
+        memory = _Stretches(Aligner(path_a, path_b), keep, True)
         for batch in _texts(batches):
             texts = [text or "" for text in batch.column(0).to_pylist()]
             numbers, sizes = memory.of(texts)

@@ -11,6 +11,7 @@ from lendscore.llm import (
     exact_dedup,
     language_id,
     line_dedup,
+    main_text,
     manifest,
     mixing,
     near_dedup,
@@ -110,3 +111,8 @@ def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Align two tokenizers over all documents and report how usual each document's pairs of ids are."""
     docs = read(spark, data_dir, "documents")
     return alignment.aligned_documents(docs, tokenizer_path(TEXT_TOKENIZER), tokenizer_path(PIECE_MODEL))
+
+
+def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of all web pages."""
+    return main_text.main_texts(read(spark, data_dir, "pages"))
