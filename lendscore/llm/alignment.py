@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import sha256
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +29,8 @@ from lendscore.llm.tokens import SINGLE_SPACE, byte_letters
 
 #: Pairs per hash and vector, rows of counts per leaf of the summing tree and its fan-in, pairs held at once in the second pass.
 PAIRS, ROWS, BRANCHES, HELD = 1 << 19, 1 << 22, 16, 1 << 23
-#: Distinct stretches remembered at a time, and texts handled at a time.
-STRETCHES, TEXTS = 300_000, 256
+#: Distinct stretches remembered at a time, stretches encoded together, and texts handled at a time.
+STRETCHES, TOGETHER, TEXTS = 500_000, 500, 256
 _B = np.int64(32)
 
 
@@ -66,31 +66,35 @@ class Aligner:
         self._labels = np.array([[f"{k}{mark}" for k in range(max(len(tokens), len(self._bytes_b)))] for mark in ",|;"], object)
         self._sizes_a, self._sizes_b = np.array([*map(len, self._bytes_a)]), np.array([*map(len, self._bytes_b)])
 
-    def _tokens(self, stretches: list[str]) -> tuple[list, list, np.ndarray]:
-        """Both sides' ids per stretch, and which stretches' bytes differ; these have no ids."""
-        all_a = [e.ids for e in self._a.encode_batch_fast([" " + s for s in stretches], add_special_tokens=False)]
-        all_b = self._b.encode(stretches)
-        own = [b" " + s.encode() for s in stretches]
-        differs = np.zeros(len(stretches), np.int64)
-        lengths, whole = np.array([*map(len, own)]), b"".join(own)
-        for found, known in ((all_a, self._bytes_a), (all_b, self._bytes_b)):
-            written = [*map(known.__getitem__, chain.from_iterable(found))]
-            ends = np.concatenate([[0], np.cumsum([*map(len, written)], dtype=np.int64)])[np.cumsum([0, *map(len, found)])]
-            if b"".join(written) != whole or (np.diff(ends) != lengths).any():
-                differs |= [b"".join(map(known.__getitem__, ids)) != x for ids, x in zip(found, own, strict=True)]
-        for k in np.flatnonzero(differs).tolist():
-            all_a[k] = all_b[k] = []
-        return all_a, all_b, differs
+    def _tokens(self, stretches: list[str], bounds: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Both sides' ids, and which stretches' bytes differ; these have no ids.
+
+        The stretches between two bounds are encoded as one text, unless their bytes differ.
+        """
+        parts = [" ".join(stretches[x:y]) for x, y in pairwise(bounds)]
+        all_a = [e.ids for e in self._a.encode_batch_fast([" " + part for part in parts], add_special_tokens=False)]
+        all_b, differs, mixed = self._b.encode(parts), np.zeros(len(stretches), bool), set()
+        for k, part in enumerate(parts):
+            own = b" " + part.encode()
+            if any(b"".join(map(known.__getitem__, ids)) != own for known, ids in ((self._bytes_a, all_a[k]), (self._bytes_b, all_b[k]))):
+                all_a[k] = all_b[k] = []
+                differs[bounds[k]] = True
+                mixed.update(range(bounds[k] + 1, bounds[k + 1]))
+        if mixed:
+            return self._tokens(stretches, sorted(mixed.union(bounds)))
+        return _flat(all_a), _flat(all_b), differs
 
     def align(self, stretches: list[str], write: bool) -> tuple[np.ndarray, np.ndarray, list[str]]:
         """Per stretch n_a, n_b, n_groups, n_links and whether its bytes differ; all links, as b id << 32 | a id; and the groups as text.
 
         If asked to, each group is written ``a,a|b,b;``.  A stretch whose bytes differ has no tokens.
         """
-        all_a, all_b, differs = self._tokens(stretches)
-        n_a, n_b = np.array([*map(len, all_a)], np.int64), np.array([*map(len, all_b)], np.int64)
-        a, b = _flat(all_a), _flat(all_b)
+        n = len(stretches)
+        alone = [k for k, s in enumerate(stretches) if not s or s[0].isspace() or s[-1].isspace()]
+        a, b, differs = self._tokens(stretches, sorted({*range(0, n, TOGETHER), n, *alone, *[k + 1 for k in alone]}))
         ends_a, ends_b = np.cumsum(self._sizes_a[a]), np.cumsum(self._sizes_b[b])
+        ends = np.cumsum(np.where(differs, 0, [1 + len(s.encode()) for s in stretches]))
+        n_a, n_b = [np.diff(np.searchsorted(x, ends, "right"), prepend=0) for x in (ends_a, ends_b)]
         # A mark per byte shows where tokens of b end, so each token of a finds those it overlaps by counting.
         marks = np.zeros(int(ends_b[-1]) + 1 if len(b) else 1, np.int64)
         marks[ends_b] = 1
