@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 #: A row's rank among its copies as one number: code points first, then the smaller doc_id.
-_SPAN = "18446744073709551616BD"
+_SPAN = "18446744073709551617BD"
 _TOP = "9223372036854775807BD"
 
 
@@ -29,10 +29,11 @@ def exact_groups(docs: DataFrame, salts: int = 32) -> DataFrame:
     """One row per distinct normalised text: digest, echo (a second hash), content, keep_id, group_size.
 
     The row with the most code points in its original text stays, then the
-    smallest doc_id.  A null doc_id loses to any other.
+    smallest doc_id.  A null doc_id loses to any other; where such a row stays,
+    keep_id is null.
     """
     rank = F.expr(
-        f"cast(char_length(coalesce(text, '')) as decimal(10,0)) * {_SPAN} + ({_TOP} - coalesce(doc_id, {_TOP}))"
+        f"cast(char_length(coalesce(text, '')) as decimal(10,0)) * {_SPAN} + coalesce({_TOP} - doc_id + 1, 0)"
     ).cast("decimal(38,0)")
     salt = F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("salt")
     rows = docs.select(normalised().alias("content"), rank.alias("rank"), salt)
@@ -41,7 +42,7 @@ def exact_groups(docs: DataFrame, salts: int = 32) -> DataFrame:
         rows.select("*", *_digests("content")).groupBy(*same, "salt").agg(F.max("rank").alias("rank"), F.count("*").alias("n"))
     )
     groups = merged.groupBy(*same).agg(F.max("rank").alias("rank"), F.sum("n").alias("group_size"))
-    keep_id = F.expr(f"cast({_TOP} - (rank % {_SPAN}) as bigint)")
+    keep_id = F.expr(f"cast({_TOP} + 1 - nullif(rank % {_SPAN}, 0) as bigint)")
     return groups.select(*same, keep_id.alias("keep_id"), "group_size")
 
 
@@ -68,9 +69,8 @@ def without_exact_duplicates(docs: DataFrame, salts: int = 32) -> DataFrame:
     The row is chosen as in ``exact_groups``; a doc_id may be null, and may
     repeat with other texts.
     """
-    names = ["copy_id", "copy_digest", "copy_echo"]
-    kept = exact_groups(docs, salts).select("keep_id", "digest", "echo").toDF(*names)
-    own = [F.coalesce("doc_id", F.expr(f"cast({_TOP} as bigint)")), *_digests(normalised())]
-    rows = docs.select("*", *[c.alias(n) for c, n in zip(own, names, strict=True)])
+    same, last = ["doc_id", "digest", "echo"], F.expr(f"cast({_TOP} as bigint)")
+    kept = exact_groups(docs, salts).select(F.coalesce("keep_id", last).alias("doc_id"), "digest", "echo")
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce("doc_id", last).alias("doc_id"), *_digests(normalised()))
     # Rows that share both doc_id and text are left; one of them stays.
-    return rows.join(kept, names, "left_semi").dropDuplicates(names).select(*docs.columns)
+    return rows.join(kept, same, "left_semi").dropDuplicates(same).select("row.*")

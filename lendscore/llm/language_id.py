@@ -13,6 +13,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -167,7 +168,7 @@ def identify_languages(docs: DataFrame, held_out: Column, most: int = 400) -> Da
 
 
 def in_a_language(docs: DataFrame, most: int = 400) -> DataFrame:
-    """The documents' rows without null texts and texts without a letter.
+    """The documents' rows without null texts and texts without a letter; a missing ``lang`` becomes the predicted one.
 
     Other texts stay, also when there are no labels to learn from.  Each row is
     judged by its text alone, so a doc_id may be null or repeat.
@@ -178,7 +179,10 @@ def in_a_language(docs: DataFrame, most: int = 400) -> DataFrame:
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [sent.value.predict(text)[0] is not None for text in batch.column("text").to_pylist()]
-            yield batch.filter(pa.array(found, pa.bool_()))
+            found = pa.array([sent.value.predict(text)[0] for text in batch.column("text").to_pylist()], pa.string())
+            at = batch.schema.get_field_index("lang")
+            known = pc.if_else(pc.equal(found, UNKNOWN), None, found)
+            filled = batch.set_column(at, batch.schema.field(at), pc.coalesce(batch.column(at).cast(pa.string()), known))
+            yield filled.filter(found.is_valid())
 
     return docs.mapInArrow(tidy(keep), docs.schema)

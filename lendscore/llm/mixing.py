@@ -196,7 +196,8 @@ def mix_report(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST, seed: int = 1) -> DataFrame:
     """The mix itself: each taken document's row, once per copy, dealt to its output shard and shuffled there."""
-    mixed = with_shards(docs, plan_mix(docs, weights, most, seed=seed), seed)
+    rows = docs.select("doc_id", "source", F.struct("*").alias("row"))
+    mixed = with_shards(rows, plan_mix(docs, weights, most, seed=seed), seed)
     copies = mixed.select("*", F.posexplode("mix_shards").alias("mix_copy", "mix_shard"))
     shuffled = copies.repartition("mix_shard").sortWithinPartitions("mix_shard", F.xxhash64(F.lit(seed), "doc_id", "mix_copy"))
-    return shuffled.select(*docs.columns)
+    return shuffled.select("row.*")

@@ -228,7 +228,7 @@ def test_repeated_lines_equal_brute_force(spark):
     for k, text in enumerate(texts):
         kept = []
         for line in (text or "").split("\n"):
-            near = any(_distance(line, s) <= 2 for s in seen)
+            near = any(_distance(line, s) <= min(2, len(line) // 12, len(s) // 12) for s in seen)
             if not line.strip(" ") or not near:
                 kept.append(line)
             if line.strip(" "):
@@ -342,3 +342,47 @@ def test_pipeline_tells_documents_apart_by_text(spark):
         found = sorted((r.doc_id or 0, "".join(r.text.split())) for r in docs.collect())
         expected = [(k or 0, "".join(t.split())) for k, t, *_ in rows[: 3 if name != "language_id" else 4] + rows[4:]]
         assert found == sorted(expected)
+
+
+def test_short_lines_and_line_ends_stay(spark):
+    lines = ["10", "42", "2018", "2019", "yes", "yet", "", "2019-01-02", "2019-01-03"]
+    texts = ["\r\n".join(lines), "one\r\n\r\ntwo\r\n\r\nthree"]
+    found = line_dedup.without_repeated_lines(documents(spark, texts)).collect()
+    assert {r.doc_id: r.text for r in found} == dict(enumerate(texts))
+    assert {r.doc_id: r.n_lines for r in found} == {0: 8, 1: 3}
+
+
+def test_lines_with_equal_hashes_are_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "line_id", lambda line: F.lit(7).cast("long"))
+    texts = ["a first line of some length", "quite another line of text", "a first line of some length"]
+    found = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(documents(spark, texts)).collect()}
+    assert found == {0: texts[0], 1: texts[1], 2: ""}
+
+
+def test_copies_without_doc_id(spark):
+    docs = spark.createDataFrame([(None, "a  b"), (4, "ab"), (None, "c"), (None, "c"), (5, "c"), (None, "d")], "doc_id long, text string")
+    found = {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact_dedup.exact_duplicates(docs).collect()}
+    assert found == {(None, None, 2, True), (4, None, 2, False), (None, 5, 3, False), (5, 5, 3, True), (None, None, 1, True)}
+    stay = exact_dedup.without_exact_duplicates(docs).collect()
+    assert sorted(map(tuple, stay), key=str) == [(5, "c"), (None, "a  b"), (None, "d")]
+
+
+def test_pipeline_keeps_columns_of_any_name(spark):
+    import corpus_pipeline
+
+    names = ["given_id", "copy_id", "mix_shards", "row", "digest", "size", "place", "component_id"]
+    docs = documents(spark, made_up_texts(6)).select("doc_id", "text", "lang", "source", *[F.lit(n).alias(n) for n in names])
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, "")
+        rows = docs.collect()
+        assert rows and all([r[n] for n in names] == names for r in rows)
+
+
+def test_pipeline_names_missing_languages(spark):
+    import corpus_pipeline
+
+    texts = [f"{w} der und die ist" if k % 2 else f"{w} the and of is" for k, w in enumerate(["haus", "house", "baum", "tree"] * 5)]
+    rows = [(k, t, None if k > 15 else ["en", "de"][k % 2], "s") for k, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = corpus_pipeline.known_language(spark, docs, "").collect()
+    assert [r.lang for r in sorted(found)] == ["en", "de"] * 10
