@@ -18,16 +18,13 @@ from lendscore.llm.tokens import tokenizer_path
 
 
 def _own_ids(docs: DataFrame) -> DataFrame:
-    """The documents with a doc_id for each text; the given one is in ``given_id``."""
-    return docs.withColumns({"given_id": F.col("doc_id"), "doc_id": F.xxhash64("doc_id", "text")})
-
-
-def _given_ids(docs: DataFrame, columns: list[str]) -> DataFrame:
-    return docs.withColumn("doc_id", F.col("given_id")).select(*columns)
+    """A doc_id for each text, with the whole given document as ``row``."""
+    own_id = F.xxhash64("doc_id", "text").alias("doc_id")
+    return docs.select(own_id, "text", "source", F.col("doc_id").alias("given_id"), F.struct("*").alias("row"))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents whose text is in a language: null texts and texts without a letter go."""
+    """Keep documents whose text is in a language, and name it where ``lang`` is missing: null texts and texts without a letter go."""
     return language_id.in_a_language(docs)
 
 
@@ -42,12 +39,12 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     groups = near_dedup.near_duplicates(own).select("doc_id", "component_id")
     order = F.struct(F.col("given_id").isNull(), "given_id", "doc_id")
     firsts = groups.join(own.select("doc_id", "given_id"), "doc_id").groupBy("component_id").agg(F.min_by("doc_id", order).alias("doc_id"))
-    return _given_ids(own.join(firsts, "doc_id", "left_semi"), docs.columns)
+    return own.join(firsts, "doc_id", "left_semi").select("row.*")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source comes to its target weight."""
-    return _given_ids(mixing.mixed_documents(_own_ids(docs)), docs.columns)
+    return mixing.mixed_documents(_own_ids(docs)).select("row.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
