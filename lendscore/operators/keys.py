@@ -35,6 +35,28 @@ def exclude_keys(df: DataFrame, bad: DataFrame, key: str, null_aware: bool = Fal
     return df.join(listed, on=key, how="left_anti")
 
 
+def hot_keys(df: DataFrame, key: str, most: int = 1000) -> DataFrame:
+    """The ``most`` keys with the most rows: few enough to broadcast however large the table is."""
+    counts = key_counts(df.where(F.col(key).isNotNull()), key)
+    return counts.orderBy(F.desc("row_count"), key).limit(most).select(key)
+
+
+def drop_hot_misses(df: DataFrame, listed: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """Remove the rows of hot keys that aren't in ``listed``, before a join would gather them in one task.
+
+    Adaptive execution can't split a join whose other side comes out of an
+    aggregation, so a key that is going to find nothing there goes first.
+    """
+    return df.join(F.broadcast(hot.join(listed.select(key), key, "left_anti")), key, "left_anti")
+
+
+def exclude_keys_spread(df: DataFrame, bad: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """As :func:`exclude_keys`; the rows of hot keys are decided where they lie, without a shuffle."""
+    listed = bad.select(key).where(F.col(key).isNotNull())
+    of_hot = df.join(F.broadcast(hot), key, "left_semi").join(F.broadcast(hot.join(listed, key, "left_semi")), key, "left_anti")
+    return df.join(F.broadcast(hot), key, "left_anti").join(listed, key, "left_anti").unionByName(of_hot)
+
+
 def union_keys(frames: Iterable[DataFrame], key: str) -> DataFrame:
     """Distinct union of the key columns of several frames."""
     frames = list(frames)

@@ -26,7 +26,10 @@ from lendscore.functions import rules as R
 from lendscore.functions.scorecard import FLAT, card_params_from_struct, resolve
 from lendscore.operators.keys import (
     duplicate_keys,
+    drop_hot_misses,
     exclude_keys,
+    exclude_keys_spread,
+    hot_keys,
     latest_distinct_row,
     one_distinct_row,
     replicate,
@@ -161,13 +164,13 @@ def exclude_duplicate_members(book: ServicedBook) -> tuple[ServicedBook, DataFra
     Every copy goes.  Repayment totals carry no borrower key and pass unchanged.
     Returns the filtered book and the bad-borrower list.
     """
-    bad = duplicate_keys(book.customers, "member_id")
+    bad, hot = duplicate_keys(book.customers, "member_id"), hot_keys(book.loans, "member_id")
     filtered = ServicedBook(
         customers=exclude_keys(book.customers, bad, "member_id"),
-        loans=exclude_keys(book.loans, bad, "member_id"),
+        loans=exclude_keys_spread(book.loans, bad, "member_id", hot),
         repayments=book.repayments,
-        delinquencies=exclude_keys(book.delinquencies, bad, "member_id"),
-        details=exclude_keys(book.details, bad, "member_id"),
+        delinquencies=exclude_keys_spread(book.delinquencies, bad, "member_id", hot),
+        details=exclude_keys_spread(book.details, bad, "member_id", hot),
     )
     return filtered, bad
 
@@ -262,9 +265,9 @@ def score_groups(book: ServicedBook, card=FLAT, spotless: bool = False, cards: C
         book.customers, "member_id",
         ["home_ownership", "total_high_credit_limit", "grade", "sub_grade"],
     )
-    good_keys = good.select("member_id")
-    loans = book.loans.join(good_keys, "member_id", "left_semi")
-
+    # Every table is reduced per borrower before it meets another one by member_id, which folds a hot
+    # borrower's rows where they lie; the last joins leave the excluded borrowers out.
+    loans = book.loans
     ph_in = attach(repayment_inputs(book.repayments, loans))
     pay = ph_in.select(
         *keys,
@@ -276,7 +279,7 @@ def score_groups(book: ServicedBook, card=FLAT, spotless: bool = False, cards: C
     )
     pay_ms = _multiset(pay, keys, ["payment_history_pts"])
 
-    det = attach(book.details.join(good_keys, "member_id", "left_semi"))
+    det = attach(book.details)
     det_ms = _multiset(
         det.select(
             *keys,
@@ -286,9 +289,9 @@ def score_groups(book: ServicedBook, card=FLAT, spotless: bool = False, cards: C
         ),
         keys, ["public_records_pts", "bankruptcies_pts", "enq_pts"],
     ).withColumnRenamed("__n", "__n_det")
-    dq_rows = book.delinquencies.join(good_keys, "member_id", "left_semi").select("member_id", "delinq_2yrs")
+    dq_rows = book.delinquencies.select("member_id", "delinq_2yrs")
     if spotless:
-        missing = good_keys.join(book.delinquencies.select("member_id"), "member_id", "left_anti")
+        missing = good.join(dq_rows.select("member_id").distinct(), "member_id", "left_anti")
         dq_rows = dq_rows.unionByName(missing.select("member_id", F.lit(0).alias("delinq_2yrs")))
     dq = attach(dq_rows)
     dq_ms = _multiset(
@@ -353,9 +356,8 @@ def loan_grain_inputs(book: ServicedBook) -> DataFrame:
     )
     keys = good.select("member_id")
     # Differing rows of a loan are found among all its rows, whoever the borrower.
-    loans = one_distinct_row(book.loans, "loan_id").join(keys, "member_id", "left_semi")
-    dq = one_distinct_row(book.delinquencies.join(keys, "member_id", "left_semi"), "member_id")
-    det = one_distinct_row(book.details.join(keys, "member_id", "left_semi"), "member_id")
+    loans = drop_hot_misses(one_distinct_row(book.loans, "loan_id"), keys, "member_id", hot_keys(book.loans, "member_id"))
+    dq, det = one_distinct_row(book.delinquencies, "member_id"), one_distinct_row(book.details, "member_id")
     rep = latest_distinct_row(book.repayments, "loan_id", "ingest_date")
     loan_side = loans.select(
         "loan_id", "member_id", "funded_amount", "monthly_installment", "loan_status",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscore.functions.scorecard import FLAT
-from lendscore.operators import approx, cards, profiling, reporting, schedule, scoring, separation
+from lendscore.operators import approx, cards, drift, profiling, reporting, rolls, schedule, scoring, separation
 from lendscore.operators.clean import fill_zero as fill_zero_op
 from lendscore.operators.clean import forward_fill, impute_mean as impute_mean_op
 from lendscore.operators.keys import key_counts
@@ -271,3 +271,20 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     from lendscore.plans.upsert import distinct_messages
 
     return reporting.status_transitions(distinct_messages(table(spark, data_dir, "status_updates")))
+
+
+def roll_rate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many serviced loans will be current, late, repaid or lost in each of the next twelve months."""
+    from lendscore.plans.upsert import distinct_messages
+
+    messages = distinct_messages(table(spark, data_dir, "status_updates"))
+    return rolls.roll_rate_forecast(table(spark, data_dir, "loan_book"), messages)
+
+
+def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far a year of status messages shifts the portfolio's score distribution."""
+    from lendscore.plans import upsert
+
+    before = book(spark, data_dir)
+    after = upsert.book_after_messages(before, table(spark, data_dir, "status_updates"))
+    return drift.score_drift(scoring.score_loans(before), scoring.score_loans(after))

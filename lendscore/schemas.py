@@ -87,6 +87,15 @@ SCORECARDS_DDL = (
 )
 
 # The five serviced tables that scoring reads, by role.
+CLOSED_LOANS_DDL = (
+    "loan_id string, member_id string, loan_amount double, funded_amount double, loan_term_years int, "
+    "intrest_rate double, monthly_installment double, issue_date string, loan_purpose string, emp_length int, "
+    "home_ownership string, annual_income double, grade string, sub_grade string, total_high_credit_limit double, "
+    "delinq_2yrs int, pub_rec int, pub_rec_bankruptcies int, inq_last_6mths int, outcome string, outcome_date date"
+)
+
+LOAN_PAYMENTS_DDL = "payment_id bigint, loan_id string, paid_on date, amount double"
+
 SERVICED_TABLES = {
     "customers": "borrowers",
     "loans": "loan_book",
@@ -139,6 +148,8 @@ DATASET_DDL = {
     "public_record_details": RECORD_DETAILS_DDL,
     "status_updates": STATUS_UPDATES_DDL,
     "scorecards": SCORECARDS_DDL,
+    "closed_loans": CLOSED_LOANS_DDL,
+    "loan_payments": LOAN_PAYMENTS_DDL,
 }
 
 

@@ -11,6 +11,7 @@ import duckdb
 DATASET = (
     "loan_extract", "borrowers", "loan_book", "repayment_totals", "delinquency_records",
     "public_record_details", "status_updates", "scorecards",
+    "closed_loans", "loan_payments",
 )
 
 
