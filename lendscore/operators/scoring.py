@@ -244,19 +244,22 @@ def score_groups(book: ServicedBook, card=FLAT, spotless: bool = False, cards: C
     it had one row with no delinquencies, instead of being dropped.
 
     ``cards`` (an array of scorecards-table structs) scores under every card at
-    once: each input row is paired with each card by a generator, the card
-    becomes part of every grouping and join key, and the output gains a
-    ``card`` column.
+    once: each distinct row of rule inputs is paired with each card by a
+    generator, the card becomes part of every grouping and join key, and the
+    output gains a ``card`` column.
     """
     if cards is not None:
         p = card_params_from_struct(F.col(CARD_COL))
         keys = [CARD_COL, "member_id"]
 
+        weight = "__copies"
+
         def attach(df: DataFrame) -> DataFrame:
-            return df.withColumn(CARD_COL, F.explode(cards))
+            """Each distinct row of rule inputs, with the number of its copies, under every card."""
+            return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(weight)).withColumn(CARD_COL, F.explode(cards))
     else:
         p = resolve(card)
-        keys = ["member_id"]
+        keys, weight = ["member_id"], None
 
         def attach(df: DataFrame) -> DataFrame:
             return df
@@ -268,26 +271,27 @@ def score_groups(book: ServicedBook, card=FLAT, spotless: bool = False, cards: C
     # Every table is reduced per borrower before it meets another one by member_id, which folds a hot
     # borrower's rows where they lie; the last joins leave the excluded borrowers out.
     loans = book.loans
-    ph_in = attach(repayment_inputs(book.repayments, loans))
+    ph_in = attach(repayment_inputs(book.repayments, loans).drop("loan_id"))
+    copies = [weight] if weight else []
     pay = ph_in.select(
-        *keys,
+        *keys, *copies,
         R.weighted(
             p["payment_weight"],
             R.last_payment_pts(F.col("last_payment_amount"), F.col("monthly_installment"), p),
             R.total_payment_pts(F.col("total_payment_received"), F.col("funded_amount"), p),
         ).alias("payment_history_pts"),
     )
-    pay_ms = _multiset(pay, keys, ["payment_history_pts"])
+    pay_ms = _multiset(pay, keys, ["payment_history_pts"], weight)
 
-    det = attach(book.details)
+    det = attach(book.details.select("member_id", "pub_rec", "pub_rec_bankruptcies", "inq_last_6mths"))
     det_ms = _multiset(
         det.select(
-            *keys,
+            *keys, *copies,
             R.public_records_pts(F.col("pub_rec"), p).cast("int").alias("public_records_pts"),
             R.bankruptcies_pts(F.col("pub_rec_bankruptcies"), p).cast("int").alias("bankruptcies_pts"),
             R.enq_pts(F.col("inq_last_6mths"), p).cast("int").alias("enq_pts"),
         ),
-        keys, ["public_records_pts", "bankruptcies_pts", "enq_pts"],
+        keys, ["public_records_pts", "bankruptcies_pts", "enq_pts"], weight,
     ).withColumnRenamed("__n", "__n_det")
     dq_rows = book.delinquencies.select("member_id", "delinq_2yrs")
     if spotless:
@@ -295,8 +299,8 @@ def score_groups(book: ServicedBook, card=FLAT, spotless: bool = False, cards: C
         dq_rows = dq_rows.unionByName(missing.select("member_id", F.lit(0).alias("delinq_2yrs")))
     dq = attach(dq_rows)
     dq_ms = _multiset(
-        dq.select(*keys, R.delinq_pts(F.col("delinq_2yrs"), p).cast("int").alias("delinq_pts")),
-        keys, ["delinq_pts"],
+        dq.select(*keys, *copies, R.delinq_pts(F.col("delinq_2yrs"), p).cast("int").alias("delinq_pts")),
+        keys, ["delinq_pts"], weight,
     ).withColumnRenamed("__n", "__n_dq")
     dflt = det_ms.join(dq_ms, keys).select(
         *keys,
@@ -309,11 +313,11 @@ def score_groups(book: ServicedBook, card=FLAT, spotless: bool = False, cards: C
     dflt_ms = _multiset(dflt, keys, ["defaulters_history_pts"], weight="__w")
 
     loan_ms = _multiset(
-        attach(loans).select(
-            *keys, "funded_amount",
+        attach(loans.select("member_id", "funded_amount", "loan_status")).select(
+            *keys, *copies, "funded_amount",
             R.loan_status_pts(F.col("loan_status"), p).cast("int").alias("loan_status_pts"),
         ),
-        keys, ["funded_amount", "loan_status_pts"],
+        keys, ["funded_amount", "loan_status_pts"], weight,
     )
     fin = attach(good).join(loan_ms, keys).select(
         *keys,

@@ -27,7 +27,8 @@ REPAYMENT_COLUMNS = (
 UPSERTED_DDL = (
     "loan_id string, total_principal_received double, total_intrest_received double, "
     "total_late_fee_received double, total_payment_received double, last_payment_amount double, "
-    "last_payment_date string, next_payment_date string, updated_at timestamp_ntz"
+    "last_payment_date string, next_payment_date string, updated_at timestamp_ntz, "
+    "payment_key struct<reported_at: timestamp_ntz, update_id: bigint>"
 )
 
 SUMMARY_COLUMNS = ("loan_id", "latest", "latest_payment")
@@ -74,17 +75,23 @@ def merge_summaries(old: DataFrame, new: DataFrame) -> DataFrame:
 def base_repayments(repayments: DataFrame) -> DataFrame:
     """Per loan, the repayment row with the latest ingest_date (ties between differing rows leave it out)."""
     return latest_distinct_row(repayments.select(*REPAYMENT_COLUMNS, "ingest_date"), "loan_id", "ingest_date").select(
-        *REPAYMENT_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("updated_at")
+        *REPAYMENT_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("updated_at"),
+        F.lit(None).cast("struct<reported_at: timestamp_ntz, update_id: bigint>").alias("payment_key"),
     )
 
 
 def apply_summary(base: DataFrame, summary: DataFrame) -> DataFrame:
-    """Update matched loans and insert new ones; loans without messages keep their values."""
+    """Update matched loans and insert new ones; loans without messages keep their values.
+
+    ``payment_key`` remembers the message that reported the last payment, so
+    merging messages in several calls, in any order, comes to the same.
+    """
     s = summary.select(
         "loan_id",
         F.col("latest.total_payment_received").alias("__total"),
         F.col("latest.next_payment_date").alias("__next"),
         F.col("latest_payment.payment_amount").alias("__pay"),
+        F.col("latest_payment.key").alias("__pay_key"),
         F.col("latest.key.reported_at").alias("__at"),
     )
     j = base.join(s, "loan_id", "full_outer")
@@ -94,13 +101,15 @@ def apply_summary(base: DataFrame, summary: DataFrame) -> DataFrame:
     def latest(new: str, old: str) -> Column:
         return F.coalesce(F.when(newer, F.col(new)), F.col(old)).alias(old)
 
+    paid_later = F.col("__pay_key").isNotNull() & (F.col("payment_key").isNull() | (F.col("__pay_key") >= F.col("payment_key")))
     return j.select(
         "loan_id", "total_principal_received", "total_intrest_received", "total_late_fee_received",
         latest("__total", "total_payment_received"),
-        latest("__pay", "last_payment_amount"),
+        F.when(paid_later, F.col("__pay")).otherwise(F.col("last_payment_amount")).alias("last_payment_amount"),
         "last_payment_date",
         latest("__next", "next_payment_date"),
         latest("__at", "updated_at"),
+        F.when(paid_later, F.col("__pay_key")).otherwise(F.col("payment_key")).alias("payment_key"),
     )
 
 
@@ -122,7 +131,7 @@ def book_after_messages(book: ServicedBook, updates: DataFrame) -> ServicedBook:
     return replace(
         book,
         loans=apply_status(one_distinct_row(book.loans, "loan_id"), summary),
-        repayments=repayments.withColumnRenamed("updated_at", "ingest_date"),
+        repayments=repayments.drop("payment_key").withColumnRenamed("updated_at", "ingest_date"),
     )
 
 
@@ -164,4 +173,4 @@ def upsert_repayments(
     base = catalog.read_current(spark, table_name).join(keyed, [BUCKET, "loan_id"], "left_semi").drop(BUCKET)
     merged = apply_summary(base, summary)
     replace_keys(spark, table_name, root, "loan_id", touched, merged, buckets)
-    return read_bucketed(spark, table_name)
+    return read_bucketed(spark, table_name).drop("payment_key")

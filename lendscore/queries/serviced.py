@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from calendar import monthrange
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +15,8 @@ from lendscore.operators.clean import forward_fill, impute_mean as impute_mean_o
 from lendscore.operators.keys import key_counts
 from lendscore.plans import portfolio
 from lendscore.queries.common import run_root, table
-from lendscore.schemas import SERVICED_TABLES
+from lendscore.schemas import REQUIRED_COLUMNS, SERVICED_TABLES
+from lendscore.session import fresh_path
 from lendscore.sources.tables import ServicedBook, load_serviced_book, read_as_stored
 
 
@@ -32,15 +36,6 @@ def grouped_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- quality
 
-REQUIRED_COLUMNS = {
-    "borrowers": ("member_id", "home_ownership", "grade", "sub_grade", "total_high_credit_limit"),
-    "loan_book": ("loan_id", "member_id", "funded_amount", "monthly_installment", "loan_status"),
-    "repayment_totals": ("loan_id", "total_payment_received", "last_payment_amount"),
-    "delinquency_records": ("member_id", "delinq_2yrs"),
-    "public_record_details": ("member_id", "pub_rec", "pub_rec_bankruptcies", "inq_last_6mths"),
-}
-
-
 def quality_gate(spark: SparkSession, data_dir: str, min_rows: int = 1) -> DataFrame:
     """Row-count and required-column checks of the five serviced tables."""
     tables = {name: read_as_stored(spark, data_dir, name) for name in SERVICED_TABLES.values()}
@@ -288,3 +283,15 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     before = book(spark, data_dir)
     after = upsert.book_after_messages(before, table(spark, data_dir, "status_updates"))
     return drift.score_drift(scoring.score_loans(before), scoring.score_loans(after))
+
+
+MONTH_ENDS = tuple(date(2019, month, monthrange(2019, month)[1]) for month in range(1, 13))
+
+
+def portfolio_history(spark: SparkSession, data_dir: str, days: tuple[date, ...] = MONTH_ENDS) -> DataFrame:
+    """The portfolio's grades on past days, from a stored history of each loan's reported states."""
+    from lendscore.plans import history
+
+    b, path = book(spark, data_dir), fresh_path(spark, "status_history")
+    history.status_history(table(spark, data_dir, "status_updates"), b.loans).write.parquet(path)
+    return history.portfolio_on(b, spark.read.schema(history.HISTORY_DDL).parquet(path), days)

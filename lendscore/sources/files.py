@@ -11,6 +11,7 @@ each file in one task; without it a large file is read by many.
 from __future__ import annotations
 
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,7 +81,7 @@ def read_csv_by_name(spark: SparkSession, path: str, schema: str | StructType) -
     declared = schema if isinstance(schema, StructType) else struct_of(schema)
     reader = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     layouts: dict[tuple[str, ...], list[str]] = {}
-    for file in sorted(spark.read.text(path).inputFiles()):
+    for file in sorted(map(unquote, spark.read.text(path).inputFiles())):
         header = tuple(spark.read.options(**reader).csv(file).columns)
         missing = [f.name for f in declared.fields if f.name not in header]
         if missing:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscore.schemas import DATASET_DDL, SERVICED_DDL, SERVICED_TABLES, struct_of
+from lendscore.schemas import DATASET_DDL, REQUIRED_COLUMNS, SERVICED_DDL, SERVICED_TABLES, struct_of
 from lendscore.sources.files import read_table
 
 
@@ -83,8 +83,8 @@ def load_table_set(
 
     Keys are the roles customers, loans, repayments, delinquencies and details
     (or the table names borrowers, loan_book, ...).  Catalog input wins when
-    both are given; neither is an error, and so is an incomplete set, before
-    any data is read.
+    both are given; neither is an error, and so is an incomplete set or a table
+    without a column that scoring needs, before any data is read.
     """
     source = tables if tables else paths
     if not source:
@@ -100,5 +100,8 @@ def load_table_set(
     for role in SERVICED_TABLES:
         ref = by_role[role]
         df = spark.table(ref) if tables else read_table(spark, ref)
+        absent = [name for name in REQUIRED_COLUMNS[SERVICED_TABLES[role]] if name not in df.columns]
+        if absent:
+            raise ValueError(f"{ref} lacks the required column {', '.join(absent)}")
         frames[role] = conform(df, SERVICED_DDL[role])
     return ServicedBook(**frames)

@@ -5,7 +5,8 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscore.operators.keys import first_delivery
@@ -49,14 +50,17 @@ class Fold:
     redo: DataFrame
 
 
-def fold_messages(batch: DataFrame, store_name: str, store_root: str, buckets: int = DEFAULT_BUCKETS) -> Fold:
+def fold_messages(
+    batch: DataFrame, store_name: str, store_root: str, buckets: int = DEFAULT_BUCKETS, changes: str | None = None
+) -> Fold:
     """Fold a micro-batch into the message store (one row per update_id, its first delivery).
 
     Only the store buckets of the batch's update_ids are read and rewritten.
-    The comparison of old and new rows is checkpointed before the store
-    changes, so a lost executor recomputes it from the same inputs.  A batch
-    replayed after a stop finds its very messages stored; their loans are
-    listed for redo, so the tables that follow the store catch up with it.
+    The comparison of old and new rows is written before the store changes, so
+    a lost executor recomputes it from the same inputs.  With ``changes``, a
+    folder of the batch's own, a batch replayed after a stop takes up that
+    comparison again, and all loans in it, those that messages left included,
+    are listed for redo: the tables that follow the store catch up with it.
     """
     spark = batch.sparkSession
     create_bucketed_table(spark, store_name, store_root, MESSAGE_DDL)
@@ -65,34 +69,48 @@ def fold_messages(batch: DataFrame, store_name: str, store_root: str, buckets: i
     stored = catalog.read_current(spark, store_name).join(ids, [BUCKET, "update_id"], "left_semi").drop(BUCKET)
     merged = first_delivery(stored.unionByName(first), "update_id", "received_at")
     was = stored.select("update_id", F.struct(*MESSAGE_COLUMNS).alias("__old"))
-    delta = _materialize(
+    compared = (
         merged.select("update_id", F.struct(*MESSAGE_COLUMNS).alias("__new"))
         .join(was, "update_id", "left")
         .join(first.select("update_id", F.struct(*MESSAGE_COLUMNS).alias("__sent")), "update_id")
-        .where(~F.col("__new").eqNullSafe(F.col("__old")) | F.col("__sent").eqNullSafe(F.col("__old"))),
-        store_root,
+        .where(~F.col("__new").eqNullSafe(F.col("__old")) | F.col("__sent").eqNullSafe(F.col("__old")))
     )
+    replayed = changes is not None and _is_written(spark, changes)
+    delta = spark.read.schema(compared.schema).parquet(changes) if replayed else _materialize(compared, store_root, changes)
     changed = delta.where(~F.col("__new").eqNullSafe(F.col("__old"))).select("__new.*")
     replace_keys(spark, store_name, store_root, "update_id", changed.select("update_id"), changed, buckets)
-    new = delta.where(F.col("__old").isNull()).select("__new.*")
-    replaced = delta.where(F.col("__old").isNotNull())
-    redo = replaced.select(F.col("__new.loan_id").alias("loan_id")).unionByName(
-        replaced.select(F.col("__old.loan_id").alias("loan_id"))
-    ).distinct()
-    return Fold(new=new, redo=redo)
+    is_new = F.lit(False) if replayed else F.col("__old").isNull()
+    new, again = delta.where(is_new).select("__new.*"), delta.where(~is_new)
+    redo = again.select(F.explode(F.array("__new.loan_id", "__old.loan_id")).alias("loan_id")).where("loan_id is not null")
+    return Fold(new=new, redo=redo.distinct())
 
 
-def _materialize(df: DataFrame, root: str) -> DataFrame:
-    """Write ``df`` once to a fresh folder under ``root`` and read it back, cutting its lineage.
+def _is_written(spark: SparkSession, path: str) -> bool:
+    """Whether :func:`_materialize` has finished writing to ``path``."""
+    try:
+        return not spark.read.schema("written boolean").parquet(f"{path}_written").isEmpty()
+    except AnalysisException:
+        return False
+
+
+def _materialize(df: DataFrame, root: str, path: str | None = None) -> DataFrame:
+    """Write ``df`` once to ``path``, or a fresh folder under ``root``, and read it back, cutting its lineage.
 
     Later steps then see the same rows even after the tables it was computed
     from change, and even if an executor holding cached blocks is lost.
     """
-    path = f"{root.rstrip('/')}/scratch/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    if path is None:
+        path = f"{root.rstrip('/')}/scratch/{uuid.uuid4().hex}"
+    df.write.mode("overwrite").parquet(path)
+    df.sparkSession.range(1).selectExpr("true as written").write.mode("overwrite").parquet(f"{path}_written")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _changes(checkpoint: str, batch_id: int) -> str:
+    """Where a stream keeps what a micro-batch changes: with its progress, so both are lost or kept together."""
+    return f"{checkpoint.rstrip('/')}/changes/{batch_id}"
+
+
 def latest_status(messages: DataFrame) -> DataFrame:
     """Per loan: the latest message's status, reported_at and update_id, and the distinct messages."""
     order = F.struct(F.col("reported_at"), F.col("update_id"))
@@ -156,7 +174,8 @@ def run_latest_status(
     shared_root(stream.sparkSession)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        update_latest_status(fold_messages(batch, names["messages"], roots["messages"], buckets), names, roots, buckets)
+        fold = fold_messages(batch, names["messages"], roots["messages"], buckets, _changes(checkpoint, batch_id))
+        update_latest_status(fold, names, roots, buckets)
 
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -215,7 +234,7 @@ SCORES_DDL = (
 
 def current_book(book: ServicedBook, summary: DataFrame) -> ServicedBook:
     """The book with repayments upserted from the message summary and loan statuses updated."""
-    repayments = U.apply_summary(U.base_repayments(book.repayments), summary).withColumn(
+    repayments = U.apply_summary(U.base_repayments(book.repayments), summary).drop("payment_key").withColumn(
         "ingest_date", F.lit(None).cast("timestamp_ntz")
     )
     return ServicedBook(
@@ -245,6 +264,7 @@ def refresh_scores_batch(
     names: dict[str, str],
     roots: dict[str, str],
     buckets: int = DEFAULT_BUCKETS,
+    changes: str | None = None,
 ) -> None:
     """Fold one batch of messages in and rescore only the borrowers it touches.
 
@@ -255,7 +275,7 @@ def refresh_scores_batch(
     stored table is rewritten only in the buckets the batch touches.
     """
     spark = batch.sparkSession
-    fold = fold_messages(batch, names["messages"], roots["messages"], buckets)
+    fold = fold_messages(batch, names["messages"], roots["messages"], buckets, changes)
     known = book.loans.select("loan_id")
     create_bucketed_table(spark, names["summary"], roots["summary"], SUMMARY_DDL)
     delta = U.message_summary(fold.new.join(known, "loan_id", "left_semi")).join(fold.redo, "loan_id", "left_anti")
@@ -301,7 +321,7 @@ def run_score_refresh(
         create_seeded_table(spark, names["scores"], roots["scores"], SCORES_DDL, "member_id", members, seed, buckets)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        refresh_scores_batch(batch, book, names, roots, buckets)
+        refresh_scores_batch(batch, book, names, roots, buckets, _changes(checkpoint, batch_id))
 
     return (
         stream.writeStream.foreachBatch(sink)
