@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lendscore.operators import approx, clean, profiling, split, trace
 from lendscore.operators.joins import customer_loan_wide as wide_join
 from lendscore.operators.keys import key_counts
+from lendscore.plans import refresh
 from lendscore.plans import zones as Z
 from lendscore.queries.common import database_name, run_root, table
 from lendscore.schemas import MEMBER_KEY_COLUMNS
@@ -214,6 +215,11 @@ def register_external_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return Z.register_external_tables(spark, z, db)
 
 
+def refresh_customer_loan_snapshot(spark: SparkSession, delivery: DataFrame, database: str) -> DataFrame:
+    """Bring the stored snapshot up to date with a new extract; one row per borrower whose rows changed."""
+    return refresh.refresh_snapshot(spark, refresh.wide_from_extract(delivery), f"{database}.customers_loan_table")
+
+
 def customer_loan_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     c = cleaned_tables(spark, data_dir)
     return wide_join(c["customers"], c["loans"], c["repayments"], c["delinquencies"], c["record_details"])
