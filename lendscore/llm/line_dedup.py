@@ -25,7 +25,7 @@ def line_id(line: Column) -> Column:
 
 def _filled(line: Column) -> Column:
     """Whether a line has more than white space; a carriage return before the line's end is white space."""
-    return F.translate(line, " \t\r\x0b\f", "") != ""
+    return F.trim(line, F.lit(" \t\r\x0b\f")) != ""
 
 
 def _segment(number: int, segments: int, length: Column) -> tuple[Column, Column]:
