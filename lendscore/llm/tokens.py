@@ -54,7 +54,6 @@ class TextEncoder:
         self._lower = self._encode("A") == self._encode("a")
         self._marks = _Memory(lambda marks: array("I", self._encode(marks)).tobytes(), capacity // 10)
         self._after_space = _Memory(self._ids_after_space, capacity)
-        self._lengths = _Memory(self._length_after_space, capacity)
 
     def _encode(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -75,10 +74,6 @@ class TextEncoder:
         written = word if word.isascii() else "".join([self._letters[b] for b in word.encode()])
         return array("I", [t.id for t in self._model.tokenize(self._space + written)]).tobytes()
 
-    def _length_after_space(self, stretch: str) -> int | None:
-        ids = self._ids_after_space(stretch)
-        return None if ids is None else len(ids) // 4
-
     def ids(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
         first, *rest = text.split(" ")
@@ -92,14 +87,7 @@ class TextEncoder:
 
     def count(self, text: str) -> int:
         """How many ids the text has."""
-        first, *rest = text.split(" ")
-        try:
-            if first[-1:].isspace():
-                raise TypeError
-            return len(self._encode(first)) + sum(map(self._lengths.__getitem__, rest))
-        except TypeError:
-            first, *rest = SINGLE_SPACE.split(text)
-            return sum(len(self._encode(x)) for x in (first, *(" " + r for r in rest)))
+        return len(self.ids(text)) // 4
 
 
 @lru_cache(maxsize=4)

@@ -238,10 +238,17 @@ def test_repeated_lines_equal_brute_force(spark):
     assert found == expected
 
 
-def test_token_counts(spark, odd):
-    encoder = TextEncoder(tokenizer_path("word_bpe_49k.json"))
-    found = sorted(tuple(r) for r in token_counts.token_counts(odd, tokenizer_path("word_bpe_49k.json"), 2048).collect())
-    counts = [(r.doc_id, len((r.text or "").encode()), encoder.count(r.text or "")) for r in odd.collect()]
+@pytest.mark.parametrize("common", [0, 100, token_counts.COMMON])
+def test_token_counts_equal_the_library(spark, odd, common):
+    """With any number of common stretches: the others' frequencies are joined."""
+    from tokenizers import Tokenizer
+
+    path = tokenizer_path("word_bpe_49k.json")
+    plain = Tokenizer.from_file(path)
+    docs = odd.unionByName(documents(spark, [" a", "a ", "a\n b", "don't. Stop!'s", "x <|startoftext|> A", "y" * 150 + " " + "z" * 150]))
+    found = sorted(tuple(r) for r in token_counts.token_counts(docs, path, 2048, common).collect())
+    texts = [(r.doc_id, r.text or "") for r in docs.collect()]
+    counts = [(k, len(text.encode()), len(plain.encode(text, add_special_tokens=False).ids)) for k, text in texts]
     assert found == sorted((*c, c[2] > 2048) for c in counts)
 
 
