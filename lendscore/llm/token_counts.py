@@ -22,7 +22,7 @@ from lendscore.llm.shared import stored, tidy
 from lendscore.llm.tokens import SINGLE_SPACE, text_encoder
 
 #: A stretch is common if it is at least one in this many occurrences; so there are no more common ones than this.
-COMMON = 100_000
+COMMON = 1_000_000
 #: Longer stretches hardly ever repeat, and are counted where they stand.
 LONGEST = 100
 #: Distinct stretches a task holds before it passes their frequencies on.
