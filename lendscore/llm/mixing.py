@@ -1,11 +1,12 @@
 """Mixing sources to target weights, with exact quotas for every output shard.
 
-Each source's documents are permuted by a hash and cut into blocks.  A mix takes
-every block of a source as often as its target holds the whole source, and a
-further run of blocks for the rest, cut to the document.  The taken blocks are
-dealt to the output shards down a splitting tree: a node's quota of each source
-is divided between its two halves by multivariate hypergeometric draws, as if
-all its blocks had been shuffled.
+Each source's documents are permuted by a hash and cut into blocks.  A source's
+quota is the number of block draws that come to its target: every block once per
+whole pass, then a further run of blocks, the last one cut to the document.  Down
+a splitting tree, a node's quotas are divided between its two halves by
+multivariate hypergeometric draws, as if all draws had been shuffled.  Each shard
+then takes its quota of every source's blocks; a document is in the mix once per
+draw that covers its place.
 """
 
 from __future__ import annotations
@@ -18,7 +19,9 @@ from lendscore.llm.shared import stored
 WEIGHTS = (5, 2, 1)
 MOST = 3
 WORD = r"[^\x20\x09-\x0D]+"
-BLOCKS = 256
+#: An output shard holds about this many words, but a small mix has ``LEAST_SHARDS``.
+SHARD_WORDS = 100_000_000
+LEAST_SHARDS = 64
 #: Places of a document in its source's permutation; a block is a run of them.
 PLACES = 1 << 40
 
@@ -53,7 +56,7 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS, most:
     return levels.withColumn("target", target).drop("level", "weight")
 
 
-def _cut_offs(measured: DataFrame, targets: DataFrame) -> DataFrame:
+def _cut_offs(measured: DataFrame, targets: DataFrame, width: int) -> DataFrame:
     """Per source: passes (whole rounds of its documents taken) and cut_off (further documents have smaller places)."""
     passes = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("int")
     wanted = targets.withColumn("passes", passes).withColumn("extra", F.col("target") - F.col("passes") * F.col("source_size"))
@@ -71,8 +74,7 @@ def _cut_offs(measured: DataFrame, targets: DataFrame) -> DataFrame:
     inside = measured.alias("b").join(edge.alias("w"), same & (F.col("b.block") == F.col("w.block")))
     reached = F.col("before") + F.sum("size").over(Window.partitionBy("b.source").orderBy("place"))
     cuts = inside.select("b.source", "b.block", "place", "before", "extra", reached.alias("reached"))
-    start = F.col("block").cast("long") * (PLACES // BLOCKS)
-    start = F.col("block").cast("long") * (PLACES // BLOCKS)
+    start = F.col("block") * width
     fits = F.col("reached") <= F.col("extra")
     cuts = cuts.groupBy("source").agg(
         F.coalesce(F.max(F.when(fits, F.col("place") + 1)), F.first(start)).alias("cut_off"),
@@ -108,12 +110,13 @@ aggregate(
 
 
 def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
-    """Divide ``quotas`` (one row: array of blocks per source) among output shards of equal size.
+    """Divide ``quotas`` (one row: array of draws per source) among output shards of equal size.
 
-    Returns a row per shard: low (the shard), quotas.
+    Returns a row per shard: low (the shard), quotas, and any other columns given.
     """
+    rest = [c for c in quotas.columns if c != "quotas"]
     blocks = F.aggregate("quotas", F.lit(0).cast("long"), lambda a, q: a + q)
-    nodes = quotas.select(F.lit(0).alias("low"), F.lit(shards).alias("high"), "quotas")
+    nodes = quotas.select(F.lit(0).alias("low"), F.lit(shards).alias("high"), "quotas", *rest)
     for _ in range((shards - 1).bit_length()):
         middle = F.expr("low + (high - low + 1) div 2").cast("int")
         sized = nodes.withColumns({"middle": middle, "blocks": blocks})
@@ -124,80 +127,86 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
                     "filter(array(named_struct('low', low, 'high', middle, 'quotas', left), named_struct('low', middle, "
                     "'high', high, 'quotas', zip_with(quotas, left, (q, l) -> q - l))), half -> half.low < half.high)"
                 )
-            ).alias("half")
+            ).alias("half"),
+            *rest,
         )
-        nodes = halves.select("half.*")
-    return nodes.select("low", "quotas")
-
-
-def plan_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST, shards: int = 64, seed: int = 1) -> DataFrame:
-    """The plan per source: source, source_size, target, passes, cut_off, last_place, block_shards (the shard of each taken block)."""
-    measured = stored(
-        docs.select("source", word_count().alias("size"), place(seed).alias("place")).withColumn(
-            "block", (F.col("place") / (PLACES // BLOCKS)).cast("int")
-        ),
-        "sizes",
+        nodes = halves.select("half.*", *rest)
+    return nodes.select("low", "quotas", *rest)
+
+
+def _draws(cuts: DataFrame, blocks: int, shards: int, seed: int) -> DataFrame:
+    """Per source and block: draws, an array of (shard, low, high), each taking the documents at places from low to below high."""
+    width = PLACES // blocks
+    whole = F.col("passes") * blocks + F.ceil(F.col("cut_off") / width).cast("int")
+    # The one document beyond the cut-off is a draw of its own.
+    listed = cuts.select("source", "passes", "cut_off", "last_place", whole.alias("whole"))
+    listed = listed.withColumn("quota", F.col("whole") + (F.col("last_place") >= 0).cast("int"))
+    fields = ["source", "quota", "passes", "cut_off", "last_place", "whole"]
+    in_order = F.array_sort(F.collect_list(F.struct(F.col("source").isNull().alias("last"), *fields)))
+    quotas = listed.agg(in_order.alias("sources")).select(F.col("sources.quota").alias("quotas"), "sources")
+    dealt = split_quotas(quotas, shards, seed).select(F.col("low").alias("shard"), F.explode(F.arrays_zip("sources", "quotas")).alias("x"))
+    dealt = dealt.select("shard", F.col("x.quotas").alias("n"), "x.sources.*")
+    # Shards take a source's blocks in turn, so no two take the same draw.
+    end = F.sum("n").over(Window.partitionBy("source").orderBy("shard"))
+    drawn = dealt.withColumn("end", end).where("n > 0").withColumn("draw", F.explode(F.expr("sequence(end - n, end - 1)")))
+    alone = F.col("draw") == F.col("whole")
+    low = F.when(alone, F.col("last_place")).otherwise(F.col("draw") % blocks * width)
+    high = F.when(alone, low + 1).when(F.col("draw") >= F.col("passes") * blocks, F.least(low + width, "cut_off")).otherwise(low + width)
+    ranged = drawn.select("source", "draw", "shard", low.alias("low"), high.alias("high"))
+    return ranged.groupBy("source", F.expr(f"low div {width}").alias("block")).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("draw", "shard", "low", "high"))), lambda d: d.dropFields("draw")).alias("draws")
     )
-    sources = measured.groupBy("source").agg(F.sum("size").alias("source_size"))
-    cuts = stored(_cut_offs(measured, source_targets(sources, weights, most)), "cut_offs")
-    taken = F.col("passes") * BLOCKS + F.ceil(F.col("cut_off") / (PLACES // BLOCKS)).cast("int")
-    listed = cuts.select("source", taken.alias("quota"))
-    in_order = F.array_sort(F.collect_list(F.struct(F.col("source").isNull().alias("last"), "source", "quota")))
-    quotas = listed.agg(in_order.alias("listed")).select(F.col("listed.quota").alias("quotas"), F.col("listed.source").alias("sources"))
-    dealt = (
-        split_quotas(quotas, shards, seed)
-        .crossJoin(F.broadcast(quotas.select("sources")))
-        .select("low", F.explode(F.arrays_zip("sources", "quotas")).alias("x"))
-        .groupBy(F.col("x.sources").alias("source"))
-        .agg(F.array_sort(F.collect_list(F.struct("low", F.col("x.quotas").alias("n")))).alias("runs"))
-        .select("source", F.expr("flatten(transform(runs, r -> array_repeat(r.low, r.n)))").alias("block_shards"))
-    )
-    same = F.col("c.source").eqNullSafe(F.col("d.source"))
-    return stored(cuts.alias("c").join(dealt.alias("d"), same).select("c.*", "block_shards"), "mix")
-
 
-def with_shards(docs: DataFrame, plan: DataFrame, seed: int = 1) -> DataFrame:
-    """Add to each document the plan's columns and ``mix_shards``: the output shard of each copy the mix takes.
 
-    The plan has a row per source, so Spark broadcasts it unless it is large.
-    """
+def plan_mix(
+    docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST, seed: int = 1, shard_words: int = SHARD_WORDS
+) -> tuple[DataFrame, DataFrame, int]:
+    """The mix's sources (source, source_size, target), its draws per source and block, and the number of blocks of a source."""
+    measured = stored(docs.select("source", word_count().alias("size"), place(seed).alias("place")), "sizes")
+    sources = stored(measured.groupBy("source").agg(F.sum("size").alias("source_size")), "sources")
+    words = sources.agg(F.sum("source_size")).first()[0] or 0
+    shards = max(LEAST_SHARDS, -(-words // shard_words))
+    # Several blocks of each source for every shard; a power of two divides the places evenly.
+    blocks = 1 << (4 * shards - 1).bit_length()
+    width = PLACES // blocks
+    blocked = measured.withColumn("block", F.expr(f"place div {width}"))
+    cuts = stored(_cut_offs(blocked, source_targets(sources, weights, most), width), "cut_offs")
+    return cuts.select("source", "source_size", "target"), stored(_draws(cuts, blocks, shards, seed), "draws"), blocks
+
+
+def with_shards(docs: DataFrame, draws: DataFrame, blocks: int, seed: int = 1) -> DataFrame:
+    """Add ``mix_shards`` to each document: the output shards of the draws that cover it, none if the mix leaves it out."""
     at = place(seed)
-    copies = F.col("plan.passes") + ((at < F.col("plan.cut_off")) | (at == F.col("plan.last_place"))).cast("int")
-    block = (at / (PLACES // BLOCKS)).cast("int")
-    shards = F.transform(
-        F.sequence(F.lit(1), copies),
-        # The one document taken beyond the cut-off goes with its source's last block.
-        lambda k: F.coalesce(
-            F.get(F.col("plan.block_shards"), (k - 1) * BLOCKS + block),
-            F.get(F.col("plan.block_shards"), F.size("plan.block_shards") - 1),
-            F.lit(0),
-        ),
-    )
-    found = F.when(copies > 0, shards).otherwise(F.array().cast("array<int>"))
-    return docs.alias("docs").join(plan.alias("plan"), F.col("docs.source").eqNullSafe(F.col("plan.source"))).select(
-        "docs.*", found.alias("mix_shards"), F.col("plan.source_size").alias("mix_source_size"), F.col("plan.target").alias("mix_target")
-    )
+    same = F.col("docs.source").eqNullSafe(F.col("drawn.source")) & (F.expr(f"docs.mix_place div {PLACES // blocks}") == F.col("drawn.block"))
+    covering = F.filter("drawn.draws", lambda d: (d.low <= F.col("docs.mix_place")) & (F.col("docs.mix_place") < d.high))
+    shards = F.coalesce(F.transform(covering, lambda d: d.shard), F.array().cast("array<int>"))
+    placed = docs.withColumn("mix_place", at).alias("docs")
+    return placed.join(draws.alias("drawn"), same, "left").select("docs.*", shards.alias("mix_shards")).drop("mix_place")
 
 
-def mix_report(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST, seed: int = 1) -> DataFrame:
-    """One row per document: doc_id, size, source_size, target, taken (its words in the mix, repeats counted).
+def mix_report(
+    docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST, seed: int = 1, shard_words: int = SHARD_WORDS
+) -> DataFrame:
+    """One row per document: doc_id, size, source_size, target, taken (its words in the mix, repeats counted), shards (where its copies go).
 
     Sizes are words.  A source's taken words differ from its target by less
     than a document.  Null texts have size 0; a null source is a source.  Rows
     that repeat a doc_id share their decision.  Other columns are ignored.
     """
-    sized = docs.select("doc_id", "source", word_count().alias("size"))
-    mixed = with_shards(sized, plan_mix(docs, weights, most, seed=seed), seed)
+    sources, draws, blocks = plan_mix(docs, weights, most, seed, shard_words)
+    mixed = with_shards(docs.select("doc_id", "source", word_count().alias("size")), draws, blocks, seed)
     taken = F.col("size") * F.size("mix_shards")
-    return mixed.select(
-        "doc_id", "size", F.col("mix_source_size").alias("source_size"), F.col("mix_target").alias("target"), taken.alias("taken")
+    return mixed.alias("m").join(sources.alias("s"), F.col("m.source").eqNullSafe(F.col("s.source"))).select(
+        "doc_id", "size", "source_size", "target", taken.alias("taken"), F.col("mix_shards").alias("shards")
     )
 
 
-def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST, seed: int = 1) -> DataFrame:
+def mixed_documents(
+    docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST, seed: int = 1, shard_words: int = SHARD_WORDS
+) -> DataFrame:
     """The mix itself: each taken document's row, once per copy, dealt to its output shard and shuffled there."""
     rows = docs.select("doc_id", "source", F.struct("*").alias("row"))
-    mixed = with_shards(rows, plan_mix(docs, weights, most, seed=seed), seed)
-    copies = mixed.select("*", F.posexplode("mix_shards").alias("mix_copy", "mix_shard"))
+    _, draws, blocks = plan_mix(docs, weights, most, seed, shard_words)
+    copies = with_shards(rows, draws, blocks, seed).select("*", F.posexplode("mix_shards").alias("mix_copy", "mix_shard"))
     shuffled = copies.repartition("mix_shard").sortWithinPartitions("mix_shard", F.xxhash64(F.lit(seed), "doc_id", "mix_copy"))
     return shuffled.select("row.*")

@@ -178,6 +178,19 @@ def test_mix_comes_near_its_targets(spark):
     }
 
 
+def test_a_large_mix_has_more_shards(spark):
+    docs = documents(spark, made_up_texts(400), sources=["a", "b", "b"])
+    few, many = (mixing.mix_report(docs, shard_words=n).collect() for n in (10**9, 100))
+    assert {s for r in few for s in r.shards} <= set(range(64))
+    words = sum(r.size for r in many)
+    shards = [s for r in many for s in r.shards]
+    assert 64 < len(set(shards)) and max(shards) < -(-words // 100)
+    for rows in (few, many):
+        assert all(r.taken == r.size * len(r.shards) for r in rows)
+        for target in {r.target for r in rows}:
+            assert abs(sum(r.taken for r in rows if r.target == target) - target) <= 80
+
+
 def test_split_quotas_fill_every_shard_alike(spark):
     quotas = [10, 0, 333, 57]
     shards = mixing.split_quotas(spark.createDataFrame([(quotas,)], "quotas array<int>"), 8, 1).collect()
