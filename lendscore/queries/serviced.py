@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscore.functions.scorecard import FLAT
-from lendscore.operators import approx, cards, drift, profiling, reporting, rolls, schedule, scoring, separation
+from lendscore.operators import approx, cards, dependencies, drift, profiling, reporting, rolls, schedule, scoring, separation
 from lendscore.operators.clean import fill_zero as fill_zero_op
 from lendscore.operators.clean import forward_fill, impute_mean as impute_mean_op
 from lendscore.operators.keys import key_counts
@@ -295,3 +295,12 @@ def portfolio_history(spark: SparkSession, data_dir: str, days: tuple[date, ...]
     b, path = book(spark, data_dir), fresh_path(spark, "status_history")
     history.status_history(table(spark, data_dir, "status_updates"), b.loans).write.parquet(path)
     return history.portfolio_on(b, spark.read.schema(history.HISTORY_DDL).parquet(path), days)
+
+
+def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of the loan and borrower tables determine others, and how many rows break each rule."""
+    found = [
+        dependencies.column_dependencies(table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
+        for name in ("loan_book", "borrowers")
+    ]
+    return found[0].unionByName(found[1])
