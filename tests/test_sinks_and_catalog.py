@@ -48,6 +48,16 @@ def test_external_table_survives_drop_and_rerun(spark, tmp_path):
     assert read_table(spark, path, "parquet").count() == 2
 
 
+def test_snapshot_beside_files_of_an_earlier_catalog(spark):
+    rows = spark.createDataFrame([("m1",)], "member_id string")
+    left = f"{spark.conf.get('spark.sql.warehouse.dir')}/left_test.db/snap"
+    rows.write.parquet(left)
+    catalog.ensure_database(spark, "left_test")
+    for _ in range(2):
+        assert catalog.publish_snapshot(rows, "left_test.snap").count() == 1
+    assert spark.read.parquet(left).count() == 1
+
+
 def _tables(spark, root, n_loans):
     cust = spark.createDataFrame([("m1",), ("m2",)], "member_id string")
     loans = spark.createDataFrame([(f"l{i}", "m1") for i in range(n_loans)], "loan_id string, member_id string")
