@@ -1,5 +1,6 @@
-"""What the zones store: bounded CSV files."""
+"""What the zones store: bounded and compressed files."""
 
+from lendscore.plans import zones as Z
 from lendscore.sources import files
 
 
@@ -10,3 +11,13 @@ def test_csv_files_are_bounded_however_large_a_task(spark, tmp_path, monkeypatch
     back = files.read_csv_typed(spark, path, "id long, note string", multi_line=True)
     assert len(back.inputFiles()) == 10
     assert sorted(back.collect()) == sorted(rows.collect())
+
+
+def test_quarantine_lists_are_compressed_and_complete(spark, tmp_path):
+    zones = Z.Zones(str(tmp_path))
+    members = {"customers": ["a", "a", "b", None, None], "delinquencies": ["b", "c", "c"], "record_details": ["d"]}
+    cleaned = {name: spark.createDataFrame([(m,) for m in found], "member_id string") for name, found in members.items()}
+    listed = Z.quarantine_zone(spark, zones, cleaned, "stored_size_test")
+    assert {r[0] for r in listed.collect()} == {"a", "c", None} and listed.count() == 3
+    assert all(f.endswith(".csv.gz") for f in listed.inputFiles())
+    assert sorted(str(r[0]) for r in spark.read.parquet(zones.cleaned_new("customers")).collect()) == ["None", "None", "b"]
