@@ -1,5 +1,6 @@
-"""What the zones store: bounded and compressed files."""
+"""What the zones store and shuffle: bounded CSV files, compressed tables, and no second shuffle of wide rows."""
 
+from lendscore.operators.joins import WIDE_VIEW_SQL
 from lendscore.plans import zones as Z
 from lendscore.sources import files
 
@@ -21,3 +22,33 @@ def test_quarantine_lists_are_compressed_and_complete(spark, tmp_path):
     assert {r[0] for r in listed.collect()} == {"a", "c", None} and listed.count() == 3
     assert all(f.endswith(".csv.gz") for f in listed.inputFiles())
     assert sorted(str(r[0]) for r in spark.read.parquet(zones.cleaned_new("customers")).collect()) == ["None", "None", "b"]
+
+
+def test_wide_rows_of_the_view_are_joined_by_borrower_only(spark):
+    tables = {
+        "customers": "member_id emp_title emp_length home_ownership annual_income address_state address_zipcode address_country grade "
+        "sub_grade verification_status total_high_credit_limit application_type join_annual_income verification_status_joint",
+        "loans": "loan_id member_id loan_amount funded_amount loan_term_years intrest_rate monthly_installment issue_date loan_status loan_purpose",
+        "repayments": "loan_id total_principal_received total_intrest_received total_late_fee_received last_payment_date next_payment_date",
+        "delinquencies": "member_id delinq_2yrs delinq_amnt mths_since_last_delinq",
+        "details": "member_id pub_rec pub_rec_bankruptcies inq_last_6mths",
+    }
+    for name, columns in tables.items():
+        rows = [tuple(f"{k}" for _ in columns.split()) for k in range(9)]
+        spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns.split())).createOrReplaceTempView(f"size_{name}")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        view = spark.sql(WIDE_VIEW_SQL.format(**{name: f"size_{name}" for name in tables}))
+        plan = view._jdf.queryExecution().executedPlan().toString().splitlines()
+        assert view.count() == 9
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    by_loan = [k for k, line in enumerate(plan) if "Exchange hashpartitioning(loan_id" in line]
+    assert by_loan
+    for k in by_loan:
+        depth, below = plan[k].index("- "), plan[k + 1:]
+        end = next((n for n, line in enumerate(below) if "- " not in line or line.index("- ") <= depth), len(below))
+        assert "LeftOuter" not in "".join(below[:end])  # only loans of known borrowers, not yet joined to their columns
