@@ -14,6 +14,7 @@ from lendscore.operators.scoring import score_rows
 from lendscore.plans import upsert as U
 from lendscore.sources import catalog
 from lendscore.sources.bucketed import BUCKET, bucket_of, create_bucketed_table, create_seeded_table, replace_keys
+from lendscore.sources.files import PARQUET_WRITE_OPTIONS
 from lendscore.sources.tables import ServicedBook
 from lendscore.session import shared_root
 
@@ -101,7 +102,7 @@ def _materialize(df: DataFrame, root: str, path: str | None = None) -> DataFrame
     """
     if path is None:
         path = f"{root.rstrip('/')}/scratch/{uuid.uuid4().hex}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").options(**PARQUET_WRITE_OPTIONS).parquet(path)
     df.sparkSession.range(1).selectExpr("true as written").write.mode("overwrite").parquet(f"{path}_written")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
