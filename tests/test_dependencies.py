@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from lendscore.operators import dependencies
 from lendscore.operators.dependencies import column_dependencies
 from lendscore.queries import serviced
 
@@ -47,6 +48,29 @@ def test_rules_equal_a_plain_search(spark, seed):
         assert found == plain_rules(rows, names, 3, 50, percent) and found
 
 
+@pytest.mark.parametrize("frequent_rows", [20, 90, 250])
+def test_frequent_values_are_counted_apart(spark, frequent_rows):
+    rng = random.Random(frequent_rows)
+    rows = []
+    for k in range(900):
+        a = 0 if rng.random() < 0.5 else rng.randrange(1, 300)
+        b = rng.choice([None, 1, 1, 1, 2, k])
+        rows.append((k, a, b, None if b is None else a * 1000 + b if rng.random() > 0.01 else -k, a % 7, rng.randrange(2)))
+    names = ["k", "a", "b", "ab", "m", "x"]
+    df = spark.createDataFrame(rows, "k int, a int, b int, ab int, m int, x int")
+    found = sorted(tuple(r) for r in column_dependencies(df, 3, 50, 2, frequent_rows).collect())
+    assert found == plain_rules(rows, names, 3, 50, 2)
+    assert {r[:2] for r in found} >= {("a", "m"), ("a, b", "ab")}
+
+
+def test_rules_that_fail_where_rows_lie_are_not_counted_over_the_whole_table(spark, monkeypatch):
+    rng = random.Random(1)
+    df = spark.createDataFrame([[rng.randrange(5) for _ in range(7)] for _ in range(3000)], ", ".join(f"c{c} int" for c in range(7)))
+    shuffled, tried = [], dependencies._tried
+    monkeypatch.setattr(dependencies, "_tried", lambda rows, rules, *rest: shuffled.extend(rules) or tried(rows, rules, *rest))
+    assert column_dependencies(df).collect() == [] == shuffled
+
+
 def test_tables_without_rows_or_with_one_column(spark):
     df = spark.createDataFrame([(1,)] * 3, "a int")
     assert [tuple(r) for r in column_dependencies(df, least_rows=1).collect()] == [("", "a", 1, 0)]
