@@ -1,5 +1,9 @@
 """What the zones store and shuffle: bounded CSV files, compressed tables, and no second shuffle of wide rows."""
 
+from pyspark.sql import functions as F
+
+from lendscore.functions.keys import packed_key, unpacked_key
+from lendscore.operators.clean import clean_customers
 from lendscore.operators.joins import WIDE_VIEW_SQL
 from lendscore.plans import zones as Z
 from lendscore.sources import files
@@ -52,3 +56,20 @@ def test_wide_rows_of_the_view_are_joined_by_borrower_only(spark):
         depth, below = plan[k].index("- "), plan[k + 1:]
         end = next((n for n, line in enumerate(below) if "- " not in line or line.index("- ") <= depth), len(below))
         assert "LeftOuter" not in "".join(below[:end])  # only loans of known borrowers, not yet joined to their columns
+
+
+def test_packed_keys_stand_for_any_text(spark):
+    texts = ["ab" * 32, "AB" * 32, "abc", "", "ab\n", "\x01ab", "é", "0", "00", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "k string").select("k", packed_key(F.col("k")).alias("p"))
+    found = rows.select("k", unpacked_key(F.col("p")), F.octet_length("p")).collect()
+    assert [r[1] for r in found] == texts and found[0][2] == 33
+    assert rows.select("p").distinct().count() == len(texts)
+
+
+def test_borrower_rows_are_shuffled_with_packed_keys(spark):
+    columns = "member_id emp_title emp_length home_ownership annual_inc addr_state zip_code country grade sub_grade verification_status " \
+        "tot_hi_cred_lim application_type annual_inc_joint verification_status_joint"
+    raw = spark.createDataFrame([("ab" * 32, *["1"] * 14)] * 2, ", ".join(f"{c} string" for c in columns.split()))
+    cleaned = clean_customers(raw)
+    assert [r.member_id for r in cleaned.collect()] == ["ab" * 32]
+    assert "unhex" in cleaned._jdf.queryExecution().optimizedPlan().toString()
