@@ -6,7 +6,7 @@ from lendscore.functions.keys import packed_key, unpacked_key
 from lendscore.operators.clean import clean_customers
 from lendscore.operators.joins import WIDE_VIEW_SQL
 from lendscore.plans import zones as Z
-from lendscore.sources import files
+from lendscore.sources import catalog, files
 
 
 def test_csv_files_are_bounded_however_large_a_task(spark, tmp_path, monkeypatch):
@@ -73,3 +73,9 @@ def test_borrower_rows_are_shuffled_with_packed_keys(spark):
     cleaned = clean_customers(raw)
     assert [r.member_id for r in cleaned.collect()] == ["ab" * 32]
     assert "unhex" in cleaned._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_snapshots_are_compressed_as_other_tables_are(spark):
+    catalog.ensure_database(spark, "stored_size_test")
+    saved = catalog.publish_snapshot(spark.range(9), "stored_size_test.snapshot")
+    assert saved.count() == 9 and all(".zstd." in f for f in saved.inputFiles())
