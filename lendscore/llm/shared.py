@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame
 from lendscore.session import fresh_path
 
 
-def stored(frame: DataFrame, name: str) -> DataFrame:
+def stored(frame: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write a table to a fresh shared folder and read it back.
 
     This cuts its lineage, so a lost executor costs no recomputation, and lets
     Spark know its size, so joins broadcast it only if it is small.
     """
     path = fresh_path(frame.sparkSession, "corpus", name)
-    frame.write.parquet(path)
+    frame.write.option("compression", compression).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

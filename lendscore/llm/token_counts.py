@@ -68,7 +68,7 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int, common: int = COMM
     A null text counts as empty.  Repeated rows give repeated rows; other
     columns are ignored.
     """
-    lengths = stored(stretch_lengths(docs, tokenizer), "stretch_lengths")
+    lengths = stored(stretch_lengths(docs, tokenizer), "stretch_lengths", "zstd")
     occurrences = lengths.agg(F.sum("n")).first()[0] or 0
     often = lengths.where(F.col("n") * common >= occurrences).select("stretch", "tokens")
     known = docs.sparkSession.sparkContext.broadcast({r.stretch: r.tokens for r in often.collect()})
@@ -97,7 +97,7 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int, common: int = COMM
         tidy(count), "doc_id long, n_bytes long, known long, rare map<string, long>"
     )
     # Rows are told apart by a number, as a doc_id may repeat or be missing; storing them makes it lasting.
-    counted = stored(counted.withColumn("row", F.monotonically_increasing_id()), "stretch_frequencies")
+    counted = stored(counted.withColumn("row", F.monotonically_increasing_id()), "stretch_frequencies", "zstd")
     pairs = counted.select("row", F.explode("rare").alias("stretch", "times"))
     joined = pairs.join(lengths, "stretch").groupBy("row").agg(F.sum(F.col("times") * F.col("tokens")).alias("joined"))
     n_tokens = F.col("known") + F.coalesce("joined", F.lit(0))
