@@ -14,6 +14,7 @@ counts, checking the key that the table holds under a pair's number.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from hashlib import sha256
 from itertools import chain, pairwise
@@ -29,8 +30,8 @@ from lendscore.llm.tokens import SINGLE_SPACE, byte_letters
 
 #: Pairs per hash and vector, rows of counts per leaf of the summing tree and its fan-in, pairs held at once in the second pass.
 PAIRS, ROWS, BRANCHES, HELD = 1 << 19, 1 << 22, 16, 1 << 23
-#: Distinct stretches remembered at a time, stretches encoded together, and texts handled at a time.
-STRETCHES, TOGETHER, TEXTS = 500_000, 500, 256
+#: Distinct stretches and their links remembered at a time, stretches encoded together, and texts handled at a time.
+STRETCHES, LINKS, TOGETHER, TEXTS = 500_000, 1 << 21, 500, 256
 _B = np.int64(32)
 
 
@@ -53,10 +54,12 @@ class Aligner:
     """Aligns the tokens of a ``tokenizers`` file (a) and of a ``sentencepiece`` model (b)."""
 
     def __init__(self, path_a: str, path_b: str):
+        # One thread each: tasks share the cores already, and every further thread holds memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
-        self._a, self._b = Tokenizer.from_file(path_a), SentencePieceProcessor(model_file=path_b)
+        self._a, self._b = Tokenizer.from_file(path_a), SentencePieceProcessor(model_file=path_b, num_threads=1)
         self._a.encode_special_tokens = True
         byte = {letter: k for k, letter in enumerate(byte_letters())}
         tokens = [self._a.id_to_token(k) or "" for k in range(self._a.get_vocab_size())]
@@ -132,18 +135,18 @@ class _Numbers(dict):
 
 
 class _Stretches:
-    """Aligned stretches by number; forgotten once there are too many of them."""
+    """Aligned stretches by number; forgotten once there are too many of them, or of their links."""
 
     def __init__(self, aligner: Aligner, learn, write: bool):
         self._aligner, self._learn, self._write = aligner, learn, write
         self.forget()
 
     def forget(self) -> None:
-        self._numbers = _Numbers()
+        self._numbers, self._n_links = _Numbers(), 0
         self.stats, self.texts, self.links = [], [], []
 
     def full(self) -> bool:
-        return len(self._numbers) > STRETCHES
+        return len(self._numbers) > STRETCHES or self._n_links > LINKS
 
     def __len__(self) -> int:
         return len(self._numbers)
@@ -153,8 +156,10 @@ class _Stretches:
         cut = [*map(_cut, texts)]
         numbers = np.fromiter(map(self._numbers.__getitem__, chain.from_iterable(cut)), np.int64)
         if new := self._numbers.new:
-            self._learn(self, *self._aligner.align(new, self._write))
             self._numbers.new = []
+            stats, links, written = self._aligner.align(new, self._write)
+            self._n_links += len(links)
+            self._learn(self, stats, links, written)
         return numbers, np.array([*map(len, cut)])
 
 
@@ -168,13 +173,20 @@ def _counter(path_a: str, path_b: str):
     """Counts a task's linked pairs: pair, n."""
 
     def keep(memory: _Stretches, stats, links, written) -> None:
-        memory.stats = np.concatenate([memory.stats, stats]) if len(memory.stats) else stats
-        memory.links.append(links)
+        memory.stats = np.concatenate([memory.stats, stats[:, 4] > 0]) if len(memory.stats) else stats[:, 4] > 0
+        pairs, places = np.unique(links, return_inverse=True)
+        memory.links.append((pairs, places.astype(np.int32), stats[:, 3].astype(np.int32)))
 
     def counted(memory: _Stretches, seen: np.ndarray) -> pa.RecordBatch:
-        pairs, places = np.unique(np.concatenate([np.empty(0, np.int64), *memory.links]), return_inverse=True)
-        times = np.repeat(seen, memory.stats[:, 3]) if len(memory) else []
-        n = np.bincount(places, weights=times, minlength=len(pairs)).astype(np.int64)
+        """Sums each lot of stretches that were learnt together, then the sums."""
+        found, sums, start = [np.empty(0, np.int64)], [np.empty(0)], 0
+        for pairs, places, n_links in memory.links:
+            times = np.repeat(seen[start : start + len(n_links)], n_links)
+            found.append(pairs)
+            sums.append(np.bincount(places, weights=times, minlength=len(pairs)))
+            start += len(n_links)
+        pairs, places = np.unique(np.concatenate(found), return_inverse=True)
+        n = np.bincount(places, weights=np.concatenate(sums), minlength=len(pairs)).astype(np.int64)
         return pa.RecordBatch.from_pydict({"pair": pairs[n > 0], "n": n[n > 0]})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,7 +197,7 @@ def _counter(path_a: str, path_b: str):
                 continue
             numbers, sizes = memory.of(texts)
             owners = np.repeat(np.arange(len(texts)), sizes)
-            differs = np.bincount(owners, weights=memory.stats[numbers, 4]) > 0
+            differs = np.bincount(owners, weights=memory.stats[numbers]) > 0
             seen = np.concatenate([seen, np.zeros(len(memory) - len(seen), np.int64)])
             seen += np.bincount(numbers[~differs[owners]], minlength=len(memory))
             if memory.full():

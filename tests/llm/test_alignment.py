@@ -1,9 +1,11 @@
 """Tokenizer alignment against a plain version over whole texts, on texts made up for the tests."""
 
+import tracemalloc
 from collections import Counter, defaultdict
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lendscore.llm import alignment
@@ -67,6 +69,19 @@ def test_alignment_equals_a_plain_version(spark, monkeypatch, small):
     assert sorted(map(tuple, found)) == plain_alignment(texts)
 
 
+def test_counting_holds_few_links_however_many_texts_a_task_has():
+    letters = np.random.default_rng(1).integers(97, 123, (6000, 600), np.uint8)  # made-up texts without spaces
+    batch = pa.RecordBatch.from_pydict({"text": [row.tobytes().decode() for row in letters]})
+    count = alignment._counter(*map(tokenizer_path, PATHS))
+    tracemalloc.start()
+    try:
+        n_links = sum(int(found["n"].to_numpy().sum()) for found in count(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n_links > 2_000_000 and peak < 80e6
+
+
 def test_no_documents(spark):
     empty = documents(spark, ["x"]).where("false")
     assert alignment.aligned_documents(empty, *map(tokenizer_path, PATHS)).count() == 0
