@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from lendscore.functions.keys import packed_key, unpacked_key
 from lendscore.operators.clean import clean_customers
 from lendscore.operators.joins import WIDE_VIEW_SQL
+from lendscore.operators.keys import exclude_keys_in_place
 from lendscore.plans import zones as Z
 from lendscore.sources import catalog, files
 
@@ -79,3 +80,22 @@ def test_snapshots_are_compressed_as_other_tables_are(spark):
     catalog.ensure_database(spark, "stored_size_test")
     saved = catalog.publish_snapshot(spark.range(9), "stored_size_test.snapshot")
     assert saved.count() == 9 and all(".zstd." in f for f in saved.inputFiles())
+
+
+def test_only_rows_that_may_be_listed_are_shuffled(spark):
+    rows = spark.range(20_000).selectExpr("id", "if(id % 7 = 0, null, sha2(cast(id % 9000 as string), 256)) as k")
+    bad = spark.range(0, 9000, 10).selectExpr("sha2(cast(id as string), 256) as k").unionByName(rows.where("k is null").select("k").limit(1))
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        kept = exclude_keys_in_place(rows, bad, "k")
+        assert sorted(r.id for r in kept.collect()) == [k for k in range(20_000) if k % 7 == 0 or k % 9000 % 10]
+        sides = kept._jdf.queryExecution().executedPlan().children()
+        compared, in_place = sides.apply(0).toString(), sides.apply(1).toString()
+        assert "SortMergeJoin" in compared and "BroadcastHashJoin" in compared
+        assert "SortMergeJoin" not in in_place and "BroadcastHashJoin" in in_place
+        assert exclude_keys_in_place(rows, bad.limit(0), "k").count() == 20_000
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
